@@ -48,7 +48,7 @@ def text_length(c: str | Column) -> Column:
 def parse_iso_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text to a date; '' or unreadable text gives NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(c, "yyyy-MM-dd")
 
 
 def matches(c: str | Column, pattern: str, like: bool = True) -> Column:

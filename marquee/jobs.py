@@ -9,8 +9,11 @@ folder and never into the input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.operators import questions
+from marquee.operators import flatten, questions
+from marquee.sources import responses
+from marquee.sources.quarantine import write_quarantine
 from marquee.sources.tables import read_table
 
 
@@ -58,3 +61,74 @@ def movie_popularity(
 ) -> DataFrame:
     np_, movie, tracked = _t(spark, folder, "now_playing", "movie", "tracked_country_list")
     return questions.movie_popularity(np_, movie, tracked, title, date, country, like)
+
+
+# ---------------------------------------------------------- landed responses
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed response with accepted/reason; rejected ones are written to quarantine."""
+    marked = responses.read_responses(read_table(spark, folder, "landed_responses"))
+    write_quarantine(spark, marked.filter(~F.col("accepted")), "responses")
+    return marked
+
+
+def current_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.current_responses(read_table(spark, folder, "landed_responses"))
+
+
+def listing_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    landed, tracked = _t(spark, folder, "landed_responses", "tracked_country_list")
+    return responses.listing_completeness(landed, tracked)
+
+
+def flatten_genre_types(spark: SparkSession, folder: str) -> DataFrame:
+    landed = read_table(spark, folder, "landed_responses")
+    return flatten.flatten_genre_types(responses.current(landed, "genres"))
+
+
+def flatten_now_playing(spark: SparkSession, folder: str) -> DataFrame:
+    landed, tracked = _t(spark, folder, "landed_responses", "tracked_country_list")
+    rows, rejected = flatten.flatten_now_playing(responses.current(landed, "now_playing"), tracked)
+    write_quarantine(spark, rejected, "now_playing")
+    return rows
+
+
+def explode_genres(spark: SparkSession, folder: str) -> DataFrame:
+    landed = read_table(spark, folder, "landed_responses")
+    return flatten.explode_genres(responses.current(landed, "now_playing"))
+
+
+def flatten_movies(spark: SparkSession, folder: str) -> DataFrame:
+    landed = read_table(spark, folder, "landed_responses")
+    rows, rejects = flatten.flatten_movies(flatten.latest_details(responses.accepted(landed, "details")))
+    write_quarantine(spark, rejects, "movie")
+    return rows
+
+
+def flatten_companies(spark: SparkSession, folder: str) -> DataFrame:
+    landed = read_table(spark, folder, "landed_responses")
+    rows, rejected = flatten.flatten_companies(flatten.latest_details(responses.accepted(landed, "details")))
+    write_quarantine(spark, rejected, "production_company")
+    return rows
+
+
+def flatten_cast(spark: SparkSession, folder: str) -> DataFrame:
+    landed = read_table(spark, folder, "landed_responses")
+    rows, rejected = flatten.flatten_cast(flatten.latest_credits(responses.accepted(landed, "credits")))
+    write_quarantine(spark, rejected, "movie_cast")
+    return rows
+
+
+def flatten_crew(spark: SparkSession, folder: str) -> DataFrame:
+    landed = read_table(spark, folder, "landed_responses")
+    rows, rejected = flatten.flatten_crew(flatten.latest_credits(responses.accepted(landed, "credits")))
+    write_quarantine(spark, rejected, "crew")
+    return rows
+
+
+def flatten_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    landed = read_table(spark, folder, "landed_responses")
+    rows, rejected = flatten.flatten_reviews(responses.complete_review_fetches(landed))
+    write_quarantine(spark, rejected, "reviews")
+    return rows

@@ -19,7 +19,7 @@ DOUBLE = T.DoubleType()
 STRING = T.StringType()
 BOOL = T.BooleanType()
 DATE = T.DateType()
-TIMESTAMP = T.TimestampType()
+TIMESTAMP = T.TimestampNTZType()
 
 
 @dataclass(frozen=True)
