@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import flatten, questions
+from marquee.operators import checks, flatten, maintain, questions
+from marquee.plans import daily
+from marquee.plans.warehouse import Warehouse, copy_warehouse
+from marquee.schemas import CHECKED_TABLES, WAREHOUSE_TABLES
+from marquee.session import new_run_dir
 from marquee.sources import responses
 from marquee.sources.quarantine import write_quarantine
 from marquee.sources.tables import read_table
@@ -132,3 +136,174 @@ def flatten_reviews(spark: SparkSession, folder: str) -> DataFrame:
     rows, rejected = flatten.flatten_reviews(responses.complete_review_fetches(landed))
     write_quarantine(spark, rejected, "reviews")
     return rows
+
+
+# ---------------------------------------------------------- constraint checks
+
+
+def _checked(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, folder, n) for n in CHECKED_TABLES}
+
+
+def check_primary_key(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    report = checks.check_primary_key(_checked(spark, folder))
+    if strict:
+        checks.assert_no_rows(report, "duplicate keys")
+    return report
+
+
+def check_not_null(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    report = checks.check_not_null(_checked(spark, folder))
+    if strict:
+        checks.assert_no_rows(report, "NULL in required columns")
+    return report
+
+
+def check_length(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Over-long text per table and column; ``strict`` fails instead of reporting."""
+    report = checks.check_length(_checked(spark, folder))
+    if strict:
+        checks.assert_no_rows(report, "text longer than declared")
+    return report
+
+
+def clean_now_playing(spark: SparkSession, folder: str) -> DataFrame:
+    kept, rejected = checks.clean_now_playing(read_table(spark, folder, "now_playing"))
+    write_quarantine(spark, rejected, "now_playing")
+    return kept
+
+
+# ---------------------------------------------------------- table maintenance
+
+
+def _warehouse_copy(spark: SparkSession, folder: str, label: str, names: list[str]) -> Warehouse:
+    return copy_warehouse(spark, folder, new_run_dir(spark, label), names)
+
+
+def missing_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed movies with no details, materialised before anything changes."""
+    np_, movie = _t(spark, folder, "now_playing", "movie")
+    path = new_run_dir(spark, "missing-movies")
+    maintain.missing_movies(np_, movie).write.parquet(path)
+    return spark.read.schema("movie_id bigint").parquet(path)
+
+
+def _append_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    wh = _warehouse_copy(spark, folder, f"append-{table}", ["movie", "production_company", "movie_cast", "crew"])
+    landed = read_table(spark, folder, "landed_responses")
+    added_path = f"{wh.root}/_work/added_movie_ids.parquet"
+    maintain.added_movie_ids(wh.read("movie"), landed).write.parquet(added_path)
+    daily.append_new_movies(wh, landed, spark.read.schema("movie_id bigint").parquet(added_path))
+    return wh.read(table)
+
+
+def append_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_job(spark, folder, "movie")
+
+
+def append_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_job(spark, folder, "production_company")
+
+
+def append_cast(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_job(spark, folder, "movie_cast")
+
+
+def append_crew(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_job(spark, folder, "crew")
+
+
+def refresh_genres(spark: SparkSession, folder: str, run_date: str = "2021-06-03") -> DataFrame:
+    """Genre sets of the run date's listed movies replaced; staged before the swap."""
+    wh = _warehouse_copy(spark, folder, "refresh-genres", ["genre"])
+    landed = read_table(spark, folder, "landed_responses")
+    wh.stage("genre", maintain.refresh_genres(wh.read("genre"), landed, run_date))
+    wh.swap_in("genre")
+    return wh.read("genre")
+
+
+def refresh_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of completely fetched movies replaced; staged before the swap."""
+    wh = _warehouse_copy(spark, folder, "refresh-reviews", ["reviews"])
+    landed = read_table(spark, folder, "landed_responses")
+    fetches = responses.complete_review_fetches(landed)
+    fetched = flatten.review_elements(fetches).distinct()
+    wh.stage("reviews", maintain.replace_by_scope(wh.read("reviews"), fetched, fetches.select("movie_id")))
+    wh.swap_in("reviews")
+    return wh.read("reviews")
+
+
+def reload_genre_types(spark: SparkSession, folder: str, run_date: str = "2021-06-03") -> DataFrame:
+    """The whole genre name table replaced by the latest genre list landed by ``run_date``."""
+    wh = _warehouse_copy(spark, folder, "reload-genre-types", ["genre_type"])
+    landed = read_table(spark, folder, "landed_responses")
+    wh.stage("genre_type", maintain.reload_genre_types(wh.read("genre_type"), landed, run_date))
+    wh.swap_in("genre_type")
+    return wh.read("genre_type")
+
+
+def replace_daily_snapshot(spark: SparkSession, folder: str, run_date: str = "2021-05-30") -> DataFrame:
+    """One run date of the listing history replaced by its landed listings, if all arrived."""
+    wh = _warehouse_copy(spark, folder, "replace-daily-snapshot", ["now_playing"])
+    landed, tracked = _t(spark, folder, "landed_responses", "tracked_country_list")
+    if maintain.incomplete_listings(landed, tracked, run_date).isEmpty():
+        batch, rejected = maintain.listing_batch(landed, tracked, run_date)
+        write_quarantine(spark, rejected, "now_playing", f"{wh.root}/_quarantine/now_playing.parquet")
+        wh.overwrite_partition("now_playing", run_date, batch)
+    return wh.read("now_playing")
+
+
+def seed_tracked_countries(spark: SparkSession, folder: str, run_date: str = "2019-06-01") -> DataFrame:
+    wh = Warehouse(spark, new_run_dir(spark, "seed-tracked"))
+    wh.write("tracked_country_list", maintain.seed_tracked_countries(read_table(spark, folder, "full_country_list"), run_date))
+    return wh.read("tracked_country_list")
+
+
+def monthly_movie_count(spark: SparkSession, folder: str) -> DataFrame:
+    np_, tracked = _t(spark, folder, "now_playing", "tracked_country_list")
+    return maintain.monthly_movie_count(np_, tracked)
+
+
+def monthly_close(spark: SparkSession, folder: str, run_date: str = "2021-06-01") -> DataFrame:
+    """Store the previous month's rollup in the monthly table; returns that month's stored rows."""
+    wh = _warehouse_copy(spark, folder, "monthly-close", ["now_playing", "tracked_country_list", "monthly_country_movie_count"])
+    daily.store_month(wh, run_date)
+    month = maintain.year_month_of(run_date)
+    return wh.read("monthly_country_movie_count").filter(F.col("year_month") == month)
+
+
+def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
+    tabs = _t(spark, folder, "tracked_country_list", "current_language", "now_playing", "movie", "genre_type")
+    return maintain.plan_requests(*tabs)
+
+
+# ---------------------------------------------------------- set-up and daily runs
+
+
+def initialize_warehouse(spark: SparkSession, folder: str, run_date: str = "2021-05-27") -> DataFrame:
+    """A new empty warehouse seeded from the country list and the landed genre list."""
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    full, landed = _t(spark, folder, "full_country_list", "landed_responses")
+    return daily.initialize_warehouse(wh, full, landed, run_date)
+
+
+def _run_dates(landed: DataFrame) -> list:
+    return [r.run_date for r in landed.select("run_date").distinct().orderBy("run_date").collect()]
+
+
+def daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed run date loaded in order into a copy of the stored warehouse; row counts after."""
+    wh = _warehouse_copy(spark, folder, "daily-load", WAREHOUSE_TABLES)
+    landed = read_table(spark, folder, "landed_responses")
+    daily.load_days(wh, landed, _run_dates(landed))
+    return daily.table_summary(spark, wh)
+
+
+def rerun_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run date loaded, then each rerun from its log; the tables end as one clean run leaves them."""
+    wh = _warehouse_copy(spark, folder, "rerun-daily-load", WAREHOUSE_TABLES)
+    landed = read_table(spark, folder, "landed_responses")
+    days = _run_dates(landed)
+    daily.load_days(wh, landed, days)
+    daily.load_days(wh, landed, days)
+    return daily.table_summary(spark, wh)

@@ -234,7 +234,7 @@ from current_responses c, unnest(json_extract(c.body, '$.genres[*]')) as t(g)
 where c.endpoint = 'genres' and (g ->> 'id') is not null
 """
 
-_LISTING_ROWS = ACCEPTED_CTE + """,
+LISTING_ROWS_CTE = ACCEPTED_CTE + """,
 elements as (
   select c.run_date, c.region, e
   from current_responses c, unnest(json_extract(c.body, '$.results[*]')) as t(e)
@@ -253,7 +253,7 @@ single_keys as (
 )
 """
 
-FLATTEN_NOW_PLAYING_SQL = _LISTING_ROWS + """
+FLATTEN_NOW_PLAYING_SQL = LISTING_ROWS_CTE + """
 select distinct r.* from listing_rows r join single_keys k using (movie_id, country_id, now_playing_date)
 """
 
@@ -265,57 +265,68 @@ from current_responses c,
 where c.endpoint = 'now_playing' and (e ->> 'id') is not null and json_extract_string(g, '$') is not null
 """
 
-_LATEST_DETAILS = ACCEPTED_CTE + """,
+LATEST_DETAILS_CTE = ACCEPTED_CTE + """,
 details as (
   select *, (body ->> 'id')::bigint as body_id from accepted_responses where endpoint = 'details'
   qualify row_number() over (partition by (body ->> 'id')::bigint order by fetched_at desc, response_id desc) = 1
 )
 """
 
-FLATTEN_MOVIES_SQL = _LATEST_DETAILS + """
-select body_id as movie_id, body ->> 'title' as title, body ->> 'overview' as overview,
-       (body ->> 'adult')::boolean as adult, (body ->> 'budget')::bigint as budget,
-       body ->> 'homepage' as homepage, body ->> 'imdb_id' as imdb_id, body ->> 'status' as status,
-       try_strptime(body ->> 'release_date', '%Y-%m-%d')::date as release_date,
-       body ->> 'tagline' as tagline, (body ->> 'video')::boolean as video
-from details
+MOVIE_ROWS_CTE = """,
+movie_rows as (
+  select body_id as movie_id, body ->> 'title' as title, body ->> 'overview' as overview,
+         (body ->> 'adult')::boolean as adult, (body ->> 'budget')::bigint as budget,
+         body ->> 'homepage' as homepage, body ->> 'imdb_id' as imdb_id, body ->> 'status' as status,
+         try_strptime(body ->> 'release_date', '%Y-%m-%d')::date as release_date,
+         body ->> 'tagline' as tagline, (body ->> 'video')::boolean as video
+  from details
+)
 """
 
-FLATTEN_COMPANIES_SQL = _LATEST_DETAILS + """,
+FLATTEN_MOVIES_SQL = LATEST_DETAILS_CTE + MOVIE_ROWS_CTE + "select * from movie_rows"
+
+COMPANY_ROWS_CTE = """,
 company_rows as (
   select d.body_id as movie_id, (e ->> 'id')::bigint as company_id,
          nullif(e ->> 'name', '') as name, nullif(e ->> 'origin_country', '') as origin_country
   from details d, unnest(json_extract(d.body, '$.production_companies[*]')) as t(e)
   where (e ->> 'id') is not null
 ),
-single_keys as (
+company_keys as (
   select movie_id, company_id from (select distinct * from company_rows) group by all having count(*) = 1
-)
-select distinct r.* from company_rows r join single_keys using (movie_id, company_id)
+),
+companies as (select distinct r.* from company_rows r join company_keys using (movie_id, company_id))
 """
 
-_LATEST_CREDITS = ACCEPTED_CTE + """,
+FLATTEN_COMPANIES_SQL = LATEST_DETAILS_CTE + COMPANY_ROWS_CTE + "select * from companies"
+
+LATEST_CREDITS_CTE = ACCEPTED_CTE + """,
 credits as (
   select * from accepted_responses where endpoint = 'credits'
   qualify row_number() over (partition by movie_id order by fetched_at desc, response_id desc) = 1
 )
 """
 
-FLATTEN_CAST_SQL = _LATEST_CREDITS + """
-select c.movie_id, (e ->> 'cast_id')::bigint as cast_id, (e ->> 'id')::bigint as person_id,
-       e ->> 'credit_id' as credit_id, (e ->> 'gender')::int as gender, e ->> 'name' as name,
-       (e ->> 'order')::int as cast_order, e ->> 'character' as character_name
-from credits c, unnest(json_extract(c.body, '$.cast[*]')) as t(e)
-where (e ->> 'cast_id') is not null
+CREDIT_ROWS_CTE = """,
+cast_rows as (
+  select c.movie_id, (e ->> 'cast_id')::bigint as cast_id, (e ->> 'id')::bigint as person_id,
+         e ->> 'credit_id' as credit_id, (e ->> 'gender')::int as gender, e ->> 'name' as name,
+         (e ->> 'order')::int as cast_order, e ->> 'character' as character_name
+  from credits c, unnest(json_extract(c.body, '$.cast[*]')) as t(e)
+  where (e ->> 'cast_id') is not null
+),
+crew_rows as (
+  select c.movie_id, e ->> 'credit_id' as credit_id, (e ->> 'id')::bigint as person_id,
+         (e ->> 'gender')::int as gender, e ->> 'department' as department, e ->> 'job' as job,
+         e ->> 'name' as name
+  from credits c, unnest(json_extract(c.body, '$.crew[*]')) as t(e)
+  where (e ->> 'credit_id') is not null
+)
 """
 
-FLATTEN_CREW_SQL = _LATEST_CREDITS + """
-select c.movie_id, e ->> 'credit_id' as credit_id, (e ->> 'id')::bigint as person_id,
-       (e ->> 'gender')::int as gender, e ->> 'department' as department, e ->> 'job' as job,
-       e ->> 'name' as name
-from credits c, unnest(json_extract(c.body, '$.crew[*]')) as t(e)
-where (e ->> 'credit_id') is not null
-"""
+FLATTEN_CAST_SQL = LATEST_CREDITS_CTE + CREDIT_ROWS_CTE + "select * from cast_rows"
+
+FLATTEN_CREW_SQL = LATEST_CREDITS_CTE + CREDIT_ROWS_CTE + "select * from crew_rows"
 
 COMPLETE_REVIEW_FETCHES_CTE = ACCEPTED_CTE + """,
 cur as (select * from current_responses where endpoint = 'reviews'),

@@ -140,14 +140,18 @@ def batch_pages(responses: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def listing_completeness(landed: DataFrame, tracked: DataFrame) -> DataFrame:
+def listing_completeness(landed: DataFrame, tracked: DataFrame, run_date=None) -> DataFrame:
     """Whether every page of each tracked country's listing arrived, per run date.
 
     One row per tracked country and each distinct run date in the landed data.
     Per batch, expected pages are 1..the largest total_pages among its accepted
     responses. Complete only if some batch has an accepted response and every
     batch with any response (accepted or not) received all its expected pages.
+    With ``run_date`` given, only that date is judged, and a tracked country
+    with no response at all is reported incomplete even if nothing landed.
     """
+    if run_date is not None:
+        landed = landed.filter(F.col("run_date") == F.lit(run_date).cast("date"))
     listings = landed.filter(F.col("endpoint") == "now_playing")
     codes = control(tracked.select(F.col("country_code").alias("region")))
     any_resp = listings.join(codes, "region").select("region", "run_date", "batch_id").distinct()
@@ -160,10 +164,18 @@ def listing_completeness(landed: DataFrame, tracked: DataFrame) -> DataFrame:
         F.max(F.col("pages_expected").isNotNull()).alias("_any_ok"),
         F.min(F.coalesce(F.col("complete"), F.lit(False))).alias("_all_done"),
     )
-    # Every tracked country on every landed run date: both sides are bounded
-    # dimensions (country codes; calendar days of landing), so the grid is small.
-    days = landed.select("run_date").distinct()
-    grid = days.crossJoin(control(tracked.select(F.col("country_code").alias("region"))))
+    # Every tracked country on every landed run date: tracked codes are each
+    # given the calendar days between the first and last run date (scalar
+    # subqueries), kept where some response landed on that day.
+    if run_date is not None:
+        grid = tracked.select(F.col("country_code").alias("region"), F.lit(run_date).cast("date").alias("run_date"))
+    else:
+        days = landed.select("run_date").distinct()
+        first = landed.select(F.min("run_date")).scalar()
+        last = landed.select(F.max("run_date")).scalar()
+        grid = tracked.select(
+            F.col("country_code").alias("region"), F.explode(F.sequence(first, last)).alias("run_date")
+        ).join(days, "run_date", "left_semi")
     return (
         grid.join(per_day, ["region", "run_date"], "left")
         .select(
