@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import checks, flatten, maintain, questions
+from marquee.operators import checks, diffs, flatten, history, maintain, people, questions
 from marquee.plans import daily
 from marquee.plans.warehouse import Warehouse, copy_warehouse
-from marquee.schemas import CHECKED_TABLES, WAREHOUSE_TABLES
-from marquee.session import new_run_dir
-from marquee.sources import responses
+from marquee.schemas import CHECKED_TABLES, TABLES, WAREHOUSE_TABLES
+from marquee.session import new_run_dir, shared_dir
+from marquee.sources import delimited, responses
 from marquee.sources.quarantine import write_quarantine
 from marquee.sources.tables import read_table
 
@@ -307,3 +307,123 @@ def rerun_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     daily.load_days(wh, landed, days)
     daily.load_days(wh, landed, days)
     return daily.table_summary(spark, wh)
+
+
+# ---------------------------------------------------------- listing history
+
+
+def genre_counts_all_days(spark: SparkSession, folder: str) -> DataFrame:
+    tabs = _t(spark, folder, "now_playing", "movie", "tracked_country_list", "genre", "genre_type")
+    return history.genre_counts_all_days(*tabs)
+
+
+def daily_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.daily_listing_counts(*_t(spark, folder, "now_playing", "movie", "tracked_country_list"))
+
+
+def listing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return history.listing_summary(*_t(spark, folder, "now_playing", "tracked_country_list"))
+
+
+def listing_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return history.listing_runs(*_t(spark, folder, "now_playing", "tracked_country_list"))
+
+
+def popularity_change(spark: SparkSession, folder: str) -> DataFrame:
+    return history.popularity_change(*_t(spark, folder, "now_playing", "tracked_country_list"))
+
+
+def top_movies_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return history.top_movies_per_day(*_t(spark, folder, "now_playing", "movie", "tracked_country_list"), k=k)
+
+
+def genre_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return history.genre_share_by_month(*_t(spark, folder, "now_playing", "tracked_country_list", "genre", "genre_type"))
+
+
+def approx_monthly_movie_count(spark: SparkSession, folder: str) -> DataFrame:
+    return history.approx_monthly_movie_count(*_t(spark, folder, "now_playing", "tracked_country_list"))
+
+
+def approx_popularity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return history.approx_popularity_quantiles(*_t(spark, folder, "now_playing", "tracked_country_list"))
+
+
+# ---------------------------------------------------------- people, companies, reviews
+
+
+def director_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return people.director_movie_counts(*_t(spark, folder, "crew", "movie"))
+
+
+def co_directed_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return people.co_directed_movies(*_t(spark, folder, "crew", "movie"))
+
+
+def person_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return people.person_credit_counts(*_t(spark, folder, "movie_cast", "crew"))
+
+
+def movies_by_cast_member(spark: SparkSession, folder: str, name_pattern: str = "Ka%") -> DataFrame:
+    return people.movies_by_cast_member(*_t(spark, folder, "movie", "movie_cast"), name_pattern=name_pattern)
+
+
+def movies_missing_credits(spark: SparkSession, folder: str) -> DataFrame:
+    return people.movies_missing_credits(*_t(spark, folder, "movie", "movie_cast", "crew"))
+
+
+def company_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    tabs = _t(spark, folder, "production_company", "movie", "now_playing", "tracked_country_list")
+    return people.company_movie_counts(*tabs)
+
+
+def review_counts_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return people.review_counts_by_movie(read_table(spark, folder, "reviews"))
+
+
+def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return people.collaboration_components(*_t(spark, folder, "movie_cast", "crew"))
+
+
+# ---------------------------------------------------------- landing and refresh reports
+
+
+def landing_report(spark: SparkSession, folder: str) -> DataFrame:
+    return diffs.landing_report(read_table(spark, folder, "landed_responses"))
+
+
+def genre_type_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return diffs.genre_type_changes(*_t(spark, folder, "genre_type", "landed_responses"))
+
+
+def review_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return diffs.review_refresh_diff(*_t(spark, folder, "reviews", "landed_responses"))
+
+
+def listing_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return diffs.listing_diff(*_t(spark, folder, "now_playing", "landed_responses", "tracked_country_list"))
+
+
+# ---------------------------------------------------------- delimited files
+
+
+def write_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies written as headerless tilde-separated files, read back with the table's schema."""
+    path = new_run_dir(spark, "movie-tilde")
+    delimited.write_delimited(read_table(spark, folder, "movie"), path, "~")
+    return delimited.read_delimited(spark, path, TABLES["movie"].schema, "~")
+
+
+def read_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies written pipe-separated with the NULL token 'NULL', loaded back typed."""
+    path = new_run_dir(spark, "company-pipe")
+    delimited.write_delimited(read_table(spark, folder, "production_company"), path, "|", "NULL")
+    return delimited.read_delimited(spark, path, TABLES["production_company"].schema, "|", "NULL")
+
+
+def read_quoted_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews written as quoted pipe-separated text, loaded back with every character intact."""
+    path = new_run_dir(spark, "reviews-quoted")
+    delimited.write_delimited(read_table(spark, folder, "reviews"), path, "|")
+    return delimited.read_delimited(spark, path, TABLES["reviews"].schema, "|")
