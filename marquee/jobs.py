@@ -18,7 +18,8 @@ from marquee.schemas import CHECKED_TABLES, TABLES, WAREHOUSE_TABLES
 from marquee.session import new_run_dir, shared_dir
 from marquee.sources import delimited, responses
 from marquee.sources.quarantine import write_quarantine
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, table_path
+from marquee.streaming import listings
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -427,3 +428,22 @@ def read_quoted_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "reviews-quoted")
     delimited.write_delimited(read_table(spark, folder, "reviews"), path, "|")
     return delimited.read_delimited(spark, path, TABLES["reviews"].schema, "|")
+
+
+# ---------------------------------------------------------- streaming
+
+
+def stream_listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed listings read as a stream into current snapshot rows (resumable from its checkpoint)."""
+    tracked = read_table(spark, folder, "tracked_country_list")
+    paths = listings.run_listing_stream(spark, table_path(folder, "landed_responses"), new_run_dir(spark, "listing-stream"))
+    return listings.stream_snapshot(spark, paths, tracked)
+
+
+def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running distinct-movie and page counts per run date and tracked country, updated per micro-batch."""
+    tracked = read_table(spark, folder, "tracked_country_list")
+    paths = listings.run_listing_stream(
+        spark, table_path(folder, "landed_responses"), new_run_dir(spark, "listing-counts"), tracked, with_counts=True
+    )
+    return listings.stream_counts(spark, paths)
