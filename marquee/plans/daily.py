@@ -116,8 +116,10 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
 
     def listing() -> None:
         batch, rejected = maintain.listing_batch(known, tracked, run_date)
+        batch = batch.persist()
         write_quarantine(spark, rejected, "now_playing", f"{quarantine}/now_playing.parquet")
         wh.overwrite_partition("now_playing", run_date, batch)
+        batch.unpersist()
 
     _step(wh, run_date, "listing", done, listing)
 
@@ -165,9 +167,10 @@ def append_new_movies(wh: Warehouse, landed: DataFrame, added: DataFrame) -> Non
     """
     spark = wh.spark
     quarantine = f"{wh.root}/_quarantine"
+    # The parsed responses of the added movies feed seven writes; keep them for this step.
     details = flatten.latest_details(responses.accepted(landed, "details"))
-    details = details.join(added, details["doc.id"] == added["movie_id"], "left_semi")
-    credits = flatten.latest_credits(responses.accepted(landed, "credits")).join(added, "movie_id", "left_semi")
+    details = details.join(added, details["doc.id"] == added["movie_id"], "left_semi").persist()
+    credits = flatten.latest_credits(responses.accepted(landed, "credits")).join(added, "movie_id", "left_semi").persist()
     companies, bad_c = flatten.flatten_companies(details)
     cast, bad_cast = flatten.flatten_cast(credits)
     crew, bad_crew = flatten.flatten_crew(credits)
@@ -182,6 +185,8 @@ def append_new_movies(wh: Warehouse, landed: DataFrame, added: DataFrame) -> Non
     rows, bad_m = flatten.flatten_movies(details)
     write_quarantine(spark, bad_m, "movie", f"{quarantine}/movie.parquet")
     wh.append("movie", rows.join(wh.read("movie").select("movie_id"), "movie_id", "left_anti"))
+    details.unpersist()
+    credits.unpersist()
 
 
 def store_month(wh: Warehouse, run_date: str | dt.date) -> None:

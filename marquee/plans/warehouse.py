@@ -69,10 +69,15 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
         """Write a whole table (or append to it), partitioned as its spec says."""
         spec = TABLES[name]
-        w = df.select(*spec.column_names).write.mode(mode)
+        df = df.select(*spec.column_names)
         if spec.partition_by:
-            w = w.partitionBy(spec.partition_by)
-        w.parquet(self.path(name))
+            # Range-partitioning on (partition column, key) puts each task on a
+            # few adjacent partitions and splits a large one over several
+            # tasks, so files stay few and no task holds a whole hot day.
+            df = df.repartitionByRange(spec.partition_by, *[k for k in spec.key if k != spec.partition_by])
+            df.write.mode(mode).partitionBy(spec.partition_by).parquet(self.path(name))
+        else:
+            df.write.mode(mode).parquet(self.path(name))
 
     def create_empty(self, name: str) -> None:
         spec = TABLES[name]
