@@ -23,6 +23,7 @@ insert-if-absent, staged replace), so rerunning a finished day changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,14 @@ def initialize_warehouse(
 # ------------------------------------------------------------------ daily load
 
 
+def _run_all(branches) -> None:
+    """Run independent branches on driver threads; re-raise the first failure after all end."""
+    with ThreadPoolExecutor(max_workers=len(branches)) as pool:
+        futures = [pool.submit(b) for b in branches]
+    for f in futures:
+        f.result()
+
+
 def _step(wh: Warehouse, run_date: dt.date, name: str, done: set[str], fn) -> None:
     if name in done:
         return
@@ -121,38 +130,37 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
         wh.overwrite_partition("now_playing", run_date, batch)
         batch.unpersist()
 
-    _step(wh, run_date, "listing", done, listing)
-
-    _step(wh, run_date, "stage_genre", done, lambda: wh.stage("genre", maintain.refresh_genres(wh.read("genre"), known, run_date)))
-    _step(wh, run_date, "swap_genre", done, lambda: wh.swap_in("genre"))
-
-    _step(
-        wh,
-        run_date,
-        "stage_genre_type",
-        done,
-        lambda: wh.stage("genre_type", maintain.reload_genre_types(wh.read("genre_type"), known, run_date)),
-    )
-    _step(wh, run_date, "swap_genre_type", done, lambda: wh.swap_in("genre_type"))
-
     added_path = wh.work_path(run_date, "added_movie_ids")
 
     def added_ids() -> None:
         maintain.added_movie_ids(wh.read("movie"), known).write.mode("overwrite").parquet(added_path)
 
-    _step(wh, run_date, "added_ids", done, added_ids)
-    added = spark.read.schema("movie_id bigint").parquet(added_path)
+    def new_movies() -> None:
+        _step(wh, run_date, "added_ids", done, added_ids)
+        added = spark.read.schema("movie_id bigint").parquet(added_path)
+        _step(wh, run_date, "append_movies", done, lambda: append_new_movies(wh, known, added))
 
-    _step(wh, run_date, "append_movies", done, lambda: append_new_movies(wh, known, added))
-
-    def stage_reviews() -> None:
+    def reviews_table() -> DataFrame:
         fetches = responses.complete_review_fetches(known)
         refreshed = fetches.select("movie_id").distinct()
         fetched = flatten.review_elements(fetches).distinct()
-        wh.stage("reviews", maintain.replace_by_scope(wh.read("reviews"), fetched, refreshed))
-
-    _step(wh, run_date, "stage_reviews", done, stage_reviews)
-    _step(wh, run_date, "swap_reviews", done, lambda: wh.swap_in("reviews"))
+        return maintain.replace_by_scope(wh.read("reviews"), fetched, refreshed)
+
+    def replace(name: str, build) -> None:
+        _step(wh, run_date, f"stage_{name}", done, lambda: wh.stage(name, build()))
+        _step(wh, run_date, f"swap_{name}", done, lambda: wh.swap_in(name))
+
+    # Once the listings are known complete, the branches below read and write
+    # disjoint tables, so they run as concurrent Spark jobs; each logs its own
+    # steps, and a branch that fails leaves the others' work logged for the rerun.
+    branches = [
+        lambda: _step(wh, run_date, "listing", done, listing),
+        lambda: replace("genre", lambda: maintain.refresh_genres(wh.read("genre"), known, run_date)),
+        lambda: replace("genre_type", lambda: maintain.reload_genre_types(wh.read("genre_type"), known, run_date)),
+        new_movies,
+        lambda: replace("reviews", reviews_table),
+    ]
+    _run_all(branches)
 
     if run_date.day == 1:
         _step(wh, run_date, "monthly_close", done, lambda: store_month(wh, run_date))
@@ -174,14 +182,20 @@ def append_new_movies(wh: Warehouse, landed: DataFrame, added: DataFrame) -> Non
     companies, bad_c = flatten.flatten_companies(details)
     cast, bad_cast = flatten.flatten_cast(credits)
     crew, bad_crew = flatten.flatten_crew(credits)
-    for name, rows, bad, key in [
-        ("production_company", companies, bad_c, ["movie_id", "company_id"]),
-        ("movie_cast", cast, bad_cast, ["movie_id", "cast_id"]),
-        ("crew", crew, bad_crew, ["movie_id", "credit_id"]),
-    ]:
+
+    def append_child(name: str, rows: DataFrame, bad: DataFrame, key: list[str]) -> None:
         write_quarantine(spark, bad, name, f"{quarantine}/{name}.parquet")
         stored = wh.read(name)
         wh.append(name, rows.join(stored.select(*key).distinct(), key, "left_anti"))
+
+    # The three child tables are independent of each other; the movies go last.
+    _run_all(
+        [
+            lambda: append_child("production_company", companies, bad_c, ["movie_id", "company_id"]),
+            lambda: append_child("movie_cast", cast, bad_cast, ["movie_id", "cast_id"]),
+            lambda: append_child("crew", crew, bad_crew, ["movie_id", "credit_id"]),
+        ]
+    )
     rows, bad_m = flatten.flatten_movies(details)
     write_quarantine(spark, bad_m, "movie", f"{quarantine}/movie.parquet")
     wh.append("movie", rows.join(wh.read("movie").select("movie_id"), "movie_id", "left_anti"))

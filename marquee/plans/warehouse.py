@@ -4,7 +4,8 @@ Layout under ``root``: one ``<name>.parquet`` table per warehouse table (the
 listing history partitioned by date, the monthly rollup by month),
 ``_staging/<name>.parquet`` for whole-table replacements, ``_work/`` for
 per-run intermediate results, and ``_run_log.parquet`` recording each finished
-step so a stopped run resumes where it left off.
+step (one folder per run date and step, so steps running at the same time
+never write to one path) so a stopped run resumes where it left off.
 
 Spark cannot overwrite a path the same plan reads from, so a whole-table
 replacement first writes the new table to staging, logs that, and then copies
@@ -15,6 +16,7 @@ logged and finishes the copy; it never recomputes from a half-written table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources.tables import read_table, table_path
 
-RUN_LOG_SCHEMA = "run_date date, step string, finished_at timestamp_ntz"
+RUN_LOG_SCHEMA = "finished_at timestamp_ntz, run_date date, step string"
 
 
 class Warehouse:
@@ -110,11 +112,11 @@ class Warehouse:
     # ---------------------------------------------------------------- run log
 
     def log(self, run_date: dt.date | str, step: str) -> None:
+        """Record a finished step; writing it again for the same day and step is harmless."""
         row = self.spark.createDataFrame(
-            [(dt.date.fromisoformat(str(run_date)), step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            RUN_LOG_SCHEMA,
+            [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),)], "finished_at timestamp_ntz"
         )
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.log_path}/run_date={run_date}/step={step}")
 
     def done_steps(self, run_date: dt.date | str) -> set[str]:
         """Steps already finished for one run date (a handful of rows)."""
@@ -132,11 +134,17 @@ class Warehouse:
 def copy_warehouse(spark: SparkSession, source: str, root: str, names=None) -> Warehouse:
     """A new warehouse at ``root`` holding the tables found in ``source``, in the warehouse layout."""
     wh = Warehouse(spark, root)
-    for n in names or WAREHOUSE_TABLES:
+
+    def copy(n: str) -> None:
         try:
             df = read_table(spark, source, n)
         except AnalysisException:
             wh.create_empty(n)
-            continue
+            return
         wh.write(n, df)
+
+    # Tables are copied as concurrent Spark jobs, each to its own folder.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(copy, n) for n in names or WAREHOUSE_TABLES]:
+            f.result()
     return wh
