@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marquee.operators import checks, diffs, flatten, history, maintain, people, questions
+from marquee.operators import checks, diffs, flatten, history, maintain, people, questions, relational
 from marquee.plans import daily
 from marquee.plans.warehouse import Warehouse, copy_warehouse
 from marquee.schemas import CHECKED_TABLES, TABLES, WAREHOUSE_TABLES
@@ -447,3 +448,119 @@ def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
         spark, table_path(folder, "landed_responses"), new_run_dir(spark, "listing-counts"), tracked, with_counts=True
     )
     return listings.stream_counts(spark, paths)
+
+
+# ---------------------------------------------------------- building blocks on whole tables
+
+
+def project_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie fields of every accepted details response, in field-list order."""
+    landed = read_table(spark, folder, "landed_responses")
+    docs = responses.accepted(landed, "details").select("response_id", "doc.*")
+    fields = ["response_id", ("id", "movie_id")] + relational.DETAIL_FIELDS[1:]
+    return relational.project_fields(docs, fields)
+
+
+def filter_equals(spark: SparkSession, folder: str, country: str = "GB", date: str = "2019-06-06") -> DataFrame:
+    """Listing rows of one tracked country code and date."""
+    np_, tracked = _t(spark, folder, "now_playing", "tracked_country_list")
+    rows = np_.join(F.broadcast(tracked.select("country_id", "country_code")), "country_id")
+    picked = relational.filter_equals(rows, country_code=country, now_playing_date=F.to_date(F.lit(date)))
+    return picked.select(*TABLES["now_playing"].column_names, "country_code")
+
+
+def filter_nonempty(spark: SparkSession, folder: str) -> DataFrame:
+    """Details responses carrying any wanted field, and reviews responses with reviews."""
+    landed = read_table(spark, folder, "landed_responses")
+    details = responses.accepted(landed, "details").select("response_id", "endpoint", "movie_id", "doc.*")
+    details = relational.filter_nonempty(details, ["title", "overview", "release_date", "status"])
+    reviews = responses.accepted(landed, "reviews").filter(F.col("doc.total_results") > 0)
+    return details.select("response_id", "endpoint", "movie_id").unionByName(reviews.select("response_id", "endpoint", "movie_id"))
+
+
+def filter_like(spark: SparkSession, folder: str, pattern: str = "%or%") -> DataFrame:
+    """Movies whose title matches a case-sensitive LIKE pattern."""
+    return relational.filter_like(read_table(spark, folder, "movie"), "title", pattern)
+
+
+def join_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing row with its movie title and tracked country code."""
+    np_, movie, tracked = _t(spark, folder, "now_playing", "movie", "tracked_country_list")
+    joined = relational.join_dimensions(
+        np_.select("movie_id", "country_id", "now_playing_date", "popularity"),
+        [(movie.select("movie_id", "title"), "movie_id", False), (tracked.select("country_id", "country_code"), "country_id", True)],
+    )
+    return joined.select("movie_id", "country_id", "now_playing_date", "popularity", "title", "country_code")
+
+
+def join_children(spark: SparkSession, folder: str) -> DataFrame:
+    """Every crew credit with its movie's title."""
+    movie, crew = _t(spark, folder, "movie", "crew")
+    joined = relational.join_children(movie.select("movie_id", "title"), crew)
+    return joined.select("movie_id", "title", "credit_id", "person_id", "department", "job", "name")
+
+
+def join_many_to_many(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing row with the names of its movie's genres."""
+    np_, genre, genre_type = _t(spark, folder, "now_playing", "genre", "genre_type")
+    joined = relational.join_many_to_many(
+        np_.select("movie_id", "country_id", "now_playing_date"), genre, genre_type.select("genre_id", "genre_name"),
+        "movie_id", "genre_id", bounded_right=True,
+    )
+    return joined.select("movie_id", "country_id", "now_playing_date", "genre_name")
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (country code, date, title) over the whole listing history."""
+    return relational.distinct_rows(join_dimensions(spark, folder), ["country_code", "now_playing_date", "title"])
+
+
+def grouped_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct movies per tracked country and date."""
+    np_, tracked = _t(spark, folder, "now_playing", "tracked_country_list")
+    rows = np_.join(F.broadcast(tracked.select("country_id", "country_code")), "country_id")
+    return relational.grouped_count_distinct(rows, ["country_code", "now_playing_date"], "movie_id", "movie_count")
+
+
+def order_by_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres ranked by distinct movies listed in tracked countries over the whole history."""
+    np_, tracked, genre, genre_type = _t(spark, folder, "now_playing", "tracked_country_list", "genre", "genre_type")
+    listed = np_.select("movie_id", "country_id").join(F.broadcast(tracked.select("country_id")), "country_id")
+    named = relational.join_many_to_many(listed, genre, genre_type.select("genre_id", "genre_name"), "movie_id", "genre_id", True)
+    counts = relational.grouped_count_distinct(named, ["genre_name"], "movie_id", "movie_count")
+    return relational.order_by_aggregate(counts, "movie_count", ["genre_name"])
+
+
+def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Details fields read as text and converted; values that fail go to quarantine."""
+    landed = read_table(spark, folder, "landed_responses")
+    details = responses.accepted(landed, "details").join(landed.select("response_id", "body"), "response_id")
+    text = details.select(
+        "response_id", *[F.get_json_object("body", f"$.{c}").alias(c) for c in ("budget", "release_date", "adult", "video")]
+    )
+    typed, rejects = relational.coerce_types(
+        text, {"budget": T.LongType(), "release_date": T.DateType(), "adult": T.BooleanType(), "video": T.BooleanType()}, ["response_id"]
+    )
+    write_quarantine(spark, rejects, "coerce")
+    return typed
+
+
+def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Company elements of every accepted details response with '' made NULL."""
+    landed = read_table(spark, folder, "landed_responses")
+    elems = responses.accepted(landed, "details").select(F.col("doc.id").alias("movie_id"), F.inline("doc.production_companies"))
+    rows = elems.select("movie_id", F.col("id").alias("company_id"), "name", "origin_country")
+    return relational.normalize_nulls(rows, ["name", "origin_country"])
+
+
+def calendar_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Month key, first-of-month flag and previous month key of every landed run date."""
+    return relational.calendar_keys(read_table(spark, folder, "landed_responses"), "run_date")
+
+
+def store_monthly_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month of the history stored in the monthly table, replacing only those months."""
+    wh = _warehouse_copy(spark, folder, "store-monthly", ["monthly_country_movie_count"])
+    np_, tracked = _t(spark, folder, "now_playing", "tracked_country_list")
+    wh.replace_partitions("monthly_country_movie_count", maintain.monthly_movie_count(np_, tracked))
+    return wh.read("monthly_country_movie_count")

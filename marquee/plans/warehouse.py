@@ -99,6 +99,18 @@ class Warehouse:
         cols = [c for c in spec.column_names if c != part]
         rows.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/{part}={value}")
 
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Replace exactly the partitions present in ``rows``; all others stay untouched."""
+        spec = TABLES[name]
+        (
+            rows.select(*spec.column_names)
+            .repartition(spec.partition_by)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(spec.partition_by)
+            .parquet(self.path(name))
+        )
+
     def stage(self, name: str, df: DataFrame) -> None:
         """Write a complete new version of a table to staging."""
         spec = TABLES[name]
