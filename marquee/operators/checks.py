@@ -2,7 +2,8 @@
 
 Parquet tables enforce no key, NOT NULL or length constraint, so each declared
 constraint becomes a job returning the offending keys or counts. All checks
-are aggregations with map-side combining; one pass per table.
+are aggregations with map-side combining; NULL and length checks take one pass
+per table, the key check two narrow ones.
 """
 
 from __future__ import annotations
@@ -25,22 +26,26 @@ def duplicate_keys(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
     """Key values held by two or more rows, with how many rows and how many distinct rows.
 
     Rows with a NULL key part are ignored. ``distinct_rows`` = 1 means the key
-    only has exact repeats. Whole rows are first grouped (NULLs equal) and
-    counted, then grouped by key: two combining aggregations, so a hot key is
-    spread over its distinct rows first.
+    only has exact repeats. Two phases keep the shuffle small: counting rows
+    per key moves only key columns; whole rows (long review text included) are
+    then grouped only for the few keys that repeat. Both are combining
+    aggregations, so a hot key is pre-counted in every task.
     """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    per_row = df.filter(present).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_row.groupBy(*key)
-        .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-        .filter(F.col("row_count") > 1)
-        .select(
-            F.lit(table_name).alias("table_name"),
-            key_text(*key).alias("key_value"),
-            F.col("row_count").cast("long"),
-            F.col("distinct_rows").cast("long"),
-        )
+    rows = df.filter(present)
+    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count")).filter(F.col("row_count") > 1)
+    per_row = (
+        rows.join(repeated.select(*key), key, "left_semi")
+        .groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+    )
+    return repeated.join(per_row, key).select(
+        F.lit(table_name).alias("table_name"),
+        key_text(*key).alias("key_value"),
+        F.col("row_count").cast("long"),
+        F.col("distinct_rows").cast("long"),
     )
 
 
