@@ -4,16 +4,19 @@ The daily load for a run date turns that day's landed responses into table
 changes, step by step, in an order that keeps every intermediate state
 consistent:
 
-1. stop if any tracked country's listing is incomplete (history stays as is);
-2. replace the run date's partition of the listing history;
-3. replace the genre sets of the listed movies (staged, then swapped in);
-4. reload the genre names from the latest genre list;
-5. write the ids of the movies to add (details and credits both arrived) —
+1. on the first of a month, store the previous month's rollup (it reads only
+   stored history, so it does not wait for this day's listings);
+2. stop if any tracked country's listing is incomplete (history stays as is);
+3. replace the run date's partition of the listing history;
+4. replace the genre sets of the listed movies (staged, then swapped in);
+5. reload the genre names from the latest genre list;
+6. write the ids of the movies to add (details and credits both arrived) —
    once, before any table they depend on changes;
-6. append companies, cast and crew of those movies, then the movies last, so a
+7. append companies, cast and crew of those movies, then the movies last, so a
    run that stops midway leaves them missing and the rerun repairs them;
-7. replace the reviews of every completely fetched movie (staged, swapped);
-8. on the first of a month, store the previous month's rollup.
+8. replace the reviews of every completely fetched movie (staged, swapped).
+
+Steps 3 to 8 touch disjoint tables and run as concurrent branches.
 
 Each step is logged when it finishes. A rerun skips finished steps and redoes
 the rest; every step is also idempotent on its own (partition overwrite,
@@ -119,6 +122,11 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
     tracked = wh.read("tracked_country_list")
     quarantine = f"{wh.root}/_quarantine"
 
+    # The close reads only the stored history of the month before, so it does
+    # not wait for this day's listings.
+    if run_date.day == 1:
+        _step(wh, run_date, "monthly_close", done, lambda: store_month(wh, run_date))
+
     if "listing" not in done:
         if not maintain.incomplete_listings(known, tracked, run_date).isEmpty():
             raise IncompleteListing(str(run_date))
@@ -161,9 +169,6 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
         lambda: replace("reviews", reviews_table),
     ]
     _run_all(branches)
-
-    if run_date.day == 1:
-        _step(wh, run_date, "monthly_close", done, lambda: store_month(wh, run_date))
     return done
 
 

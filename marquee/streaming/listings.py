@@ -49,9 +49,15 @@ def _current_listing_updates(stream: DataFrame, state_days: int | None) -> DataF
     )
 
 
-def _latest_current(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """Current response per request from all epochs written so far (the best one wins)."""
+def _latest_current(spark: SparkSession, updates_dir: str, run_dates: list | None = None) -> DataFrame:
+    """Current response per request from all epochs written so far (the best one wins).
+
+    Updates are partitioned by run date, so naming ``run_dates`` reads only
+    those partitions of every epoch.
+    """
     rows = spark.read.parquet(updates_dir)
+    if run_dates is not None:
+        rows = rows.filter(F.col("run_date").isin(run_dates))
     cur = responses.latest_per(
         rows.select(*REQUEST_KEY, F.col("best.fetched_at").alias("fetched_at"), F.col("best.response_id").alias("response_id"), "doc"),
         REQUEST_KEY,
@@ -98,10 +104,14 @@ def run_listing_stream(
     stream = _landed_stream(spark, source, max_files)
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.drop("_day").write.mode("overwrite").parquet(f"{paths['updates']}/epoch={epoch}")
+        batch = batch.drop("_day")
+        batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{paths['updates']}/epoch={epoch}")
         if with_counts and tracked is not None:
-            touched = batch.select("run_date", "region").distinct()
-            current = _latest_current(batch.sparkSession, paths["updates"]).join(touched, ["run_date", "region"], "left_semi")
+            # The run dates one micro-batch touches are a handful of days.
+            written = batch.sparkSession.read.parquet(f"{paths['updates']}/epoch={epoch}")
+            days = [r.run_date for r in written.select("run_date").distinct().collect()]
+            touched = written.select("run_date", "region").distinct()
+            current = _latest_current(batch.sparkSession, paths["updates"], days).join(touched, ["run_date", "region"], "left_semi")
             counts = daily_counts(current, tracked)
             counts.write.mode("overwrite").parquet(f"{paths['counts']}/epoch={epoch}")
 

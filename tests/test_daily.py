@@ -80,3 +80,14 @@ def test_set_up_without_genre_list_fails_and_writes_nothing(spark, small_dir):
     with pytest.raises(daily.MissingGenreList):
         daily.initialize_warehouse(wh, read_table(spark, small_dir, "full_country_list"), landed.filter("endpoint <> 'genres'"))
     assert not wh.has_data()
+
+
+def test_first_of_month_stores_previous_month_even_when_listing_stops(clean_run):
+    from marquee.operators import maintain
+
+    wh, _, outcome = clean_run
+    assert dict((str(d), s) for d, s in outcome)["2021-06-01"] == "stopped_incomplete_listing"
+    stored = wh.read("monthly_country_movie_count")
+    want = maintain.monthly_close(wh.read("now_playing"), wh.read("tracked_country_list"), "2021-06-01")
+    assert normalize(stored.filter("year_month = 202105").collect()) == normalize(want.collect())
+    assert stored.count() == want.count() > 0
