@@ -464,7 +464,7 @@ def project_fields(spark: SparkSession, folder: str) -> DataFrame:
 def filter_equals(spark: SparkSession, folder: str, country: str = "GB", date: str = "2019-06-06") -> DataFrame:
     """Listing rows of one tracked country code and date."""
     np_, tracked = _t(spark, folder, "now_playing", "tracked_country_list")
-    rows = np_.join(F.broadcast(tracked.select("country_id", "country_code")), "country_id")
+    rows = np_.join(tracked.select("country_id", "country_code"), "country_id")
     picked = relational.filter_equals(rows, country_code=country, now_playing_date=F.to_date(F.lit(date)))
     return picked.select(*TABLES["now_playing"].column_names, "country_code")
 
@@ -488,7 +488,7 @@ def join_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     np_, movie, tracked = _t(spark, folder, "now_playing", "movie", "tracked_country_list")
     joined = relational.join_dimensions(
         np_.select("movie_id", "country_id", "now_playing_date", "popularity"),
-        [(movie.select("movie_id", "title"), "movie_id", False), (tracked.select("country_id", "country_code"), "country_id", True)],
+        [(movie.select("movie_id", "title"), "movie_id"), (tracked.select("country_id", "country_code"), "country_id")],
     )
     return joined.select("movie_id", "country_id", "now_playing_date", "popularity", "title", "country_code")
 
@@ -505,7 +505,7 @@ def join_many_to_many(spark: SparkSession, folder: str) -> DataFrame:
     np_, genre, genre_type = _t(spark, folder, "now_playing", "genre", "genre_type")
     joined = relational.join_many_to_many(
         np_.select("movie_id", "country_id", "now_playing_date"), genre, genre_type.select("genre_id", "genre_name"),
-        "movie_id", "genre_id", bounded_right=True,
+        "movie_id", "genre_id",
     )
     return joined.select("movie_id", "country_id", "now_playing_date", "genre_name")
 
@@ -518,15 +518,15 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 def grouped_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct movies per tracked country and date."""
     np_, tracked = _t(spark, folder, "now_playing", "tracked_country_list")
-    rows = np_.join(F.broadcast(tracked.select("country_id", "country_code")), "country_id")
+    rows = np_.join(tracked.select("country_id", "country_code"), "country_id")
     return relational.grouped_count_distinct(rows, ["country_code", "now_playing_date"], "movie_id", "movie_count")
 
 
 def order_by_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Genres ranked by distinct movies listed in tracked countries over the whole history."""
     np_, tracked, genre, genre_type = _t(spark, folder, "now_playing", "tracked_country_list", "genre", "genre_type")
-    listed = np_.select("movie_id", "country_id").join(F.broadcast(tracked.select("country_id")), "country_id")
-    named = relational.join_many_to_many(listed, genre, genre_type.select("genre_id", "genre_name"), "movie_id", "genre_id", True)
+    listed = np_.select("movie_id", "country_id").join(tracked.select("country_id"), "country_id")
+    named = relational.join_many_to_many(listed, genre, genre_type.select("genre_id", "genre_name"), "movie_id", "genre_id")
     counts = relational.grouped_count_distinct(named, ["genre_name"], "movie_id", "movie_count")
     return relational.order_by_aggregate(counts, "movie_count", ["genre_name"])
 

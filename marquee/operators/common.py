@@ -1,10 +1,11 @@
 """Joins and filters shared by the analytical operators.
 
-Control tables (country lists, the language row, genre names) are bounded by
-the world's country codes and the API's genre list — a few hundred rows at any
-data volume — so they are broadcast. Growing tables (listings, movies, credits,
-reviews) are never broadcast by hint; adaptive execution picks a broadcast only
-when a filtered side proves small at run time.
+No join carries a broadcast hint. Spark broadcasts a side only when its size
+estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution re-checks the real size at run time, falling back to a sort-merge
+join beyond it. The control tables (country lists, genre names: a few hundred
+rows at any data volume) always pass that check; growing tables pass it only
+after a selective filter.
 """
 
 from __future__ import annotations
@@ -13,11 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def control(df: DataFrame) -> DataFrame:
-    """Broadcast hint for a control table of bounded size."""
-    return F.broadcast(df)
-
-
 def tracked_listings(now_playing: DataFrame, tracked: DataFrame, country: str | None = None) -> DataFrame:
     """Listing rows of tracked countries, with the country code attached.
 
@@ -26,7 +22,7 @@ def tracked_listings(now_playing: DataFrame, tracked: DataFrame, country: str |
     t = tracked.select("country_id", "country_code")
     if country is not None:
         t = t.filter(F.col("country_code") == F.lit(country))
-    return now_playing.join(control(t), "country_id")
+    return now_playing.join(t, "country_id")
 
 
 def with_details(df: DataFrame, movie: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import empty_as_null, parse_iso_date
-from marquee.operators.common import control
 from marquee.sources.responses import ACCEPTED_CTE, latest_per
 
 
@@ -77,7 +76,7 @@ def flatten_now_playing(current_listings: DataFrame, tracked: DataFrame) -> tupl
     Overlapping pages that repeat a movie identically give one row; differing
     repeats are all rejected. Returns (rows, rejected).
     """
-    codes = control(tracked.select("country_id", F.col("country_code").alias("region")))
+    codes = (tracked.select("country_id", F.col("country_code").alias("region")))
     rows = (
         listing_elements(current_listings)
         .filter(F.col("id").isNotNull())

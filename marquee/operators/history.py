@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import year_month
 from marquee.operators.checks import clean_now_playing
-from marquee.operators.common import control, tracked_listings, with_details
+from marquee.operators.common import tracked_listings, with_details
 
 
 def _listed(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def genre_counts_all_days(
     pairs = genre.select("movie_id", "genre_id").distinct()
     return (
         listed.join(pairs, "movie_id")
-        .join(control(genre_type.select("genre_id", "genre_name")), "genre_id")
+        .join(genre_type.select("genre_id", "genre_name"), "genre_id")
         .groupBy("country_code", "now_playing_date", "genre_name")
         .agg(F.count_distinct("movie_id").alias("movie_count"))
     )
@@ -236,7 +236,7 @@ def genre_share_by_month(now_playing: DataFrame, tracked: DataFrame, genre: Data
         .distinct()
     )
     totals = monthly.groupBy("year_month", "country_code").agg(F.count(F.lit(1)).alias("total_movies"))
-    pairs = genre.select("movie_id", "genre_id").distinct().join(control(genre_type.select("genre_id", "genre_name")), "genre_id")
+    pairs = genre.select("movie_id", "genre_id").distinct().join(genre_type.select("genre_id", "genre_name"), "genre_id")
     per_genre = (
         monthly.join(pairs, "movie_id")
         .groupBy("year_month", "country_code", "genre_name")

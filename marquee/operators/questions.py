@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import as_date, matches
-from marquee.operators.common import control, directing_credits, tracked_listings, with_details
+from marquee.operators.common import directing_credits, tracked_listings, with_details
 
 
 def movies_playing(
@@ -91,7 +91,7 @@ def genre_counts(
         names = names.filter(F.col("genre_name") == F.lit(genre_name))
     return (
         listed.join(genre.select("movie_id", "genre_id"), "movie_id")
-        .join(control(names), "genre_id")
+        .join(names, "genre_id")
         .groupBy("country_code", "now_playing_date", "genre_name")
         .agg(F.count_distinct("movie_id").alias("movie_count"))
         .orderBy(F.desc("movie_count"), F.asc("genre_name"))

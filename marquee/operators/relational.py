@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions import empty_as_null, year_month
-from marquee.operators.common import control
 from marquee.sources.responses import ACCEPTED_CTE
 
 
@@ -57,15 +56,15 @@ def filter_like(df: DataFrame, column: str, pattern: str) -> DataFrame:
     return df.filter(F.col(column).like(pattern))
 
 
-def join_dimensions(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, bool]]) -> DataFrame:
-    """Inner many-to-one joins of a fact onto dimensions: ``(dim, key, bounded)``.
+def join_dimensions(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Inner many-to-one joins of a fact onto dimensions, given as ``(dim, key)``.
 
-    A dimension marked bounded (a control table) is broadcast; others are left
-    to the planner. Fact rows without a match drop out.
+    Fact rows without a match drop out. The planner broadcasts a dimension
+    whose size it has checked to be small, and shuffles otherwise.
     """
     out = fact
-    for dim, key, bounded in dims:
-        out = out.join(control(dim) if bounded else dim, key)
+    for dim, key in dims:
+        out = out.join(dim, key)
     return out
 
 
@@ -74,10 +73,10 @@ def join_children(parent: DataFrame, child: DataFrame, key: str = "movie_id") ->
     return parent.join(child, key)
 
 
-def join_many_to_many(left: DataFrame, bridge: DataFrame, right: DataFrame, left_key: str, right_key: str, bounded_right: bool = False) -> DataFrame:
+def join_many_to_many(left: DataFrame, bridge: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left rows to right rows through a bridge of (left_key, right_key) pairs."""
     pairs = bridge.select(left_key, right_key).distinct()
-    return left.join(pairs, left_key).join(control(right) if bounded_right else right, right_key)
+    return left.join(pairs, left_key).join(right, right_key)
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.common import control
 from marquee.schemas import BODY_SCHEMAS, CORRUPT, ENDPOINTS, MAIN_FIELDS, REQUEST_KEY
 
 ENVELOPE = ["response_id", "batch_id", "endpoint", "run_date", "region", "movie_id", "page", "fetched_at"]
@@ -153,7 +152,7 @@ def listing_completeness(landed: DataFrame, tracked: DataFrame, run_date=None) -
     if run_date is not None:
         landed = landed.filter(F.col("run_date") == F.lit(run_date).cast("date"))
     listings = landed.filter(F.col("endpoint") == "now_playing")
-    codes = control(tracked.select(F.col("country_code").alias("region")))
+    codes = (tracked.select(F.col("country_code").alias("region")))
     any_resp = listings.join(codes, "region").select("region", "run_date", "batch_id").distinct()
     ok = latest_per(accepted(listings, "now_playing").join(codes, "region", "left_semi"), REQUEST_KEY)
     pages = batch_pages(ok, ["region", "run_date"])

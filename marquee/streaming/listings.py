@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import flatten
-from marquee.operators.common import control
 from marquee.schemas import CORRUPT, REQUEST_KEY, TABLES
 from marquee.sources import responses
 
@@ -132,7 +131,7 @@ def run_listing_stream(
 
 def daily_counts(current: DataFrame, tracked: DataFrame) -> DataFrame:
     """Distinct listed movies and current pages per run date and tracked country."""
-    codes = control(tracked.select(F.col("country_code").alias("region")))
+    codes = (tracked.select(F.col("country_code").alias("region")))
     cur = current.join(codes, "region", "left_semi")
     pages = cur.groupBy("run_date", "region").agg(F.count(F.lit(1)).alias("pages"))
     movies = (
