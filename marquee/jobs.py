@@ -564,3 +564,11 @@ def store_monthly_count(spark: SparkSession, folder: str) -> DataFrame:
     np_, tracked = _t(spark, folder, "now_playing", "tracked_country_list")
     wh.replace_partitions("monthly_country_movie_count", maintain.monthly_movie_count(np_, tracked))
     return wh.read("monthly_country_movie_count")
+
+
+def new_titles_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return history.new_titles_per_day(*_t(spark, folder, "now_playing", "tracked_country_list"))
+
+
+def release_to_listing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return history.release_to_listing_lag(*_t(spark, folder, "now_playing", "movie", "tracked_country_list"))

@@ -300,3 +300,77 @@ def approx_popularity_quantiles(now_playing: DataFrame, tracked: DataFrame, accu
         .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
         .select("year_month", "country_code", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def new_titles_per_day(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Per tracked country and date, the movies listed there for the first time, and all listed.
+
+    A movie's debut in a country is its earliest listing date there; one
+    aggregation finds debuts, a second counts them per day.
+    """
+    listed = _listed(now_playing, tracked)
+    debuts = (
+        listed.groupBy("movie_id", "country_code")
+        .agg(F.min("now_playing_date").alias("now_playing_date"))
+        .groupBy("country_code", "now_playing_date")
+        .agg(F.count(F.lit(1)).alias("new_movies"))
+    )
+    totals = listed.groupBy("country_code", "now_playing_date").agg(F.count(F.lit(1)).alias("movies"))
+    return totals.join(debuts, ["country_code", "now_playing_date"], "left").select(
+        "country_code", "now_playing_date", "movies", F.coalesce(F.col("new_movies"), F.lit(0)).alias("new_movies")
+    )
+
+
+NEW_TITLES_PER_DAY_SQL = """
+with listed as (
+  select distinct n.movie_id, t.country_code, n.now_playing_date
+  from now_playing n join tracked_country_list t on t.country_id = n.country_id
+),
+debuts as (select movie_id, country_code, min(now_playing_date) as d from listed group by 1, 2)
+select l.country_code, l.now_playing_date, count(*) as movies,
+       count(*) filter (where l.now_playing_date = b.d) as new_movies
+from listed l join debuts b using (movie_id, country_code)
+group by 1, 2
+"""
+
+
+def release_to_listing_lag(now_playing: DataFrame, movie: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Days from a movie's release date to its first listing in each tracked country.
+
+    Movies with no release date, or whose stored rows disagree on it, are left
+    out; the lag is negative when a movie was listed before its release date.
+    """
+    release = (
+        movie.filter(F.col("release_date").isNotNull())
+        .groupBy("movie_id")
+        .agg(F.min("release_date").alias("release_date"), F.max("release_date").alias("_last"))
+        .filter(F.col("release_date") == F.col("_last"))
+        .drop("_last")
+    )
+    first = (
+        tracked_listings(now_playing.select("movie_id", "country_id", "now_playing_date"), tracked)
+        .groupBy("movie_id", "country_code")
+        .agg(F.min("now_playing_date").alias("first_listed"))
+    )
+    return first.join(release, "movie_id").select(
+        "movie_id",
+        "country_code",
+        "release_date",
+        "first_listed",
+        F.datediff("first_listed", "release_date").alias("lag_days"),
+    )
+
+
+RELEASE_TO_LISTING_LAG_SQL = """
+with release as (
+  select movie_id, min(release_date) as release_date from movie where release_date is not null
+  group by 1 having min(release_date) = max(release_date)
+),
+first as (
+  select n.movie_id, t.country_code, min(n.now_playing_date) as first_listed
+  from now_playing n join tracked_country_list t on t.country_id = n.country_id group by 1, 2
+)
+select f.movie_id, f.country_code, r.release_date, f.first_listed,
+       (f.first_listed - r.release_date)::int as lag_days
+from first f join release r using (movie_id)
+"""
