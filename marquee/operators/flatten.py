@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import empty_as_null, parse_iso_date
+from marquee.schemas import CORRUPT
 from marquee.sources.responses import ACCEPTED_CTE, latest_per
 
 
@@ -134,13 +135,19 @@ def flatten_movies(details: DataFrame) -> tuple[DataFrame, DataFrame]:
         date.alias("release_date"),
         *[d[f].alias(f) for f in MOVIE_FIELDS[7:]],
     )
-    bad = details.filter(d["release_date"].isNotNull() & (d["release_date"] != "") & date.isNull()).select(
+    bad_date = details.filter(d["release_date"].isNotNull() & (d["release_date"] != "") & date.isNull()).select(
         d["id"].alias("movie_id"),
         F.lit("release_date").alias("column_name"),
         d["release_date"].alias("value"),
         F.lit("not_a_date").alias("reason"),
     )
-    return rows, bad
+    mistyped = details.filter(d[CORRUPT].isNotNull()).select(
+        d["id"].alias("movie_id"),
+        F.lit("body").alias("column_name"),
+        d[CORRUPT].alias("value"),
+        F.lit("field_of_wrong_type").alias("reason"),
+    )
+    return rows, bad_date.unionByName(mistyped)
 
 
 def flatten_companies(details: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -79,19 +79,23 @@ def read_responses(landed: DataFrame) -> DataFrame:
     )
 
 
+def is_accepted(endpoint: str) -> Column:
+    """The acceptance test of one endpoint's bodies, as ``read_responses`` applies it."""
+    malformed, present = _checks(endpoint)
+    return ~malformed & present
+
+
 def accepted(landed: DataFrame, endpoint: str) -> DataFrame:
     """Accepted responses of one endpoint, with the parsed body in ``doc``.
 
-    The endpoint filter reaches the Parquet scan; the body is parsed once with
-    the full schema and the main-field test reads from that parse.
+    The endpoint and status filters reach the Parquet scan. Acceptance is the
+    same main-field test ``read_responses`` applies; the full parse then keeps
+    every field that converts (a mistyped other field is NULL, and
+    ``doc._corrupt_record`` holds the body for reporting).
     """
     rows = landed.filter(F.col("endpoint") == F.lit(endpoint)).filter(F.col("http_status") == 200)
-    doc = parse_body(endpoint, with_corrupt=True)
-    rows = rows.select(*ENVELOPE, doc.alias("doc"))
-    ok = rows["doc"].isNotNull() & rows["doc"][CORRUPT].isNull()
-    for f in MAIN_FIELDS[endpoint]:
-        ok = ok & rows["doc"][f].isNotNull()
-    return rows.filter(ok)
+    rows = rows.filter(is_accepted(endpoint))
+    return rows.select(*ENVELOPE, parse_body(endpoint, with_corrupt=True).alias("doc"))
 
 
 def latest_per(df: DataFrame, keys: list[str]) -> DataFrame:

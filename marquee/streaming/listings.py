@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import flatten
-from marquee.schemas import CORRUPT, REQUEST_KEY, TABLES
+from marquee.schemas import REQUEST_KEY, TABLES
 from marquee.sources import responses
 
 
@@ -34,8 +34,9 @@ def _landed_stream(spark: SparkSession, source: str, max_files: int | None) -> D
 def _current_listing_updates(stream: DataFrame, state_days: int | None) -> DataFrame:
     """Per request: the best accepted listing response so far, as an update stream."""
     listings = stream.filter(F.col("endpoint") == "now_playing").filter(F.col("http_status") == 200)
-    parsed = listings.select(*REQUEST_KEY, "fetched_at", "response_id", responses.parse_body("now_playing", with_corrupt=True).alias("doc"))
-    ok = parsed.filter(F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull() & F.col("doc.results").isNotNull())
+    ok = listings.filter(responses.is_accepted("now_playing")).select(
+        *REQUEST_KEY, "fetched_at", "response_id", responses.parse_body("now_playing").alias("doc")
+    )
     if state_days:
         ok = ok.withColumn("_day", F.col("run_date").cast("timestamp")).withWatermark("_day", f"{state_days} days")
         keys = [*REQUEST_KEY, "_day"]

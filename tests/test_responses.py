@@ -25,3 +25,36 @@ CASES = [
 def test_response_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def _landed(spark, rows):
+    from marquee.schemas import TABLES
+
+    return spark.createDataFrame(rows, TABLES["landed_responses"].schema)
+
+
+def test_mistyped_field_is_accepted_kept_and_reported(spark):
+    import datetime as dt
+
+    from marquee.sources import responses as r
+
+    t = dt.datetime(2021, 5, 27, 3, 0, 0)
+    d = dt.date(2021, 5, 27)
+    # made-up responses: a details body with a text budget, a truncated one, an error body
+    rows = [
+        (1, 1, "details", d, None, 10, 1, 200, t, '{"id": 10, "title": "Ten", "budget": "lots", "release_date": "2021-02-30"}'),
+        (2, 1, "details", d, None, 11, 1, 200, t, '{"id": 11, "title": "Elev'),
+        (3, 1, "details", d, None, 12, 1, 200, t, '{"status_code": 34, "success": false}'),
+    ]
+    landed = _landed(spark, rows)
+    marked = {x.response_id: (x.accepted, x.reason) for x in r.read_responses(landed).collect()}
+    assert marked == {1: (True, None), 2: (False, "malformed"), 3: (False, "missing_field")}
+    acc = r.accepted(landed, "details")
+    assert [x.response_id for x in acc.collect()] == [1]
+    movies, rejects = flatten.flatten_movies(acc)
+    row = movies.collect()[0]
+    assert (row.movie_id, row.title, row.budget, row.release_date) == (10, "Ten", None, None)
+    assert sorted((x.column_name, x.reason) for x in rejects.collect()) == [
+        ("body", "field_of_wrong_type"),
+        ("release_date", "not_a_date"),
+    ]
