@@ -57,16 +57,26 @@ def added_movie_ids(movie: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def details_of(landed: DataFrame, ids: DataFrame) -> DataFrame:
+    """The latest accepted details response of each movie in ``ids`` (a ``movie_id`` column)."""
+    latest = flatten.latest_details(responses.accepted(landed, "details"))
+    ids = ids.select(F.col("movie_id").alias("_id"))
+    return latest.join(ids, latest["doc.id"] == ids["_id"], "left_semi")
+
+
+def credits_of(landed: DataFrame, ids: DataFrame) -> DataFrame:
+    """The latest accepted credits response of each movie in ``ids`` (a ``movie_id`` column)."""
+    return flatten.latest_credits(responses.accepted(landed, "credits")).join(ids.select("movie_id"), "movie_id", "left_semi")
+
+
 def added_details(movie: DataFrame, landed: DataFrame) -> DataFrame:
     """The latest accepted details response of each movie being added."""
-    latest = flatten.latest_details(responses.accepted(landed, "details"))
-    return latest.join(added_movie_ids(movie, landed), latest["doc.id"] == F.col("movie_id"), "left_semi")
+    return details_of(landed, added_movie_ids(movie, landed))
 
 
 def added_credits(movie: DataFrame, landed: DataFrame) -> DataFrame:
     """The latest accepted credits response of each movie being added."""
-    latest = flatten.latest_credits(responses.accepted(landed, "credits"))
-    return latest.join(added_movie_ids(movie, landed), "movie_id", "left_semi")
+    return credits_of(landed, added_movie_ids(movie, landed))
 
 
 def append_movies(movie: DataFrame, landed: DataFrame) -> DataFrame:

@@ -181,9 +181,8 @@ def append_new_movies(wh: Warehouse, landed: DataFrame, added: DataFrame) -> Non
     spark = wh.spark
     quarantine = f"{wh.root}/_quarantine"
     # The parsed responses of the added movies feed seven writes; keep them for this step.
-    details = flatten.latest_details(responses.accepted(landed, "details"))
-    details = details.join(added, details["doc.id"] == added["movie_id"], "left_semi").persist()
-    credits = flatten.latest_credits(responses.accepted(landed, "credits")).join(added, "movie_id", "left_semi").persist()
+    details = maintain.details_of(landed, added).persist()
+    credits = maintain.credits_of(landed, added).persist()
     companies, bad_c = flatten.flatten_companies(details)
     cast, bad_cast = flatten.flatten_cast(credits)
     crew, bad_crew = flatten.flatten_crew(credits)
