@@ -572,3 +572,7 @@ def new_titles_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_to_listing_lag(spark: SparkSession, folder: str) -> DataFrame:
     return history.release_to_listing_lag(*_t(spark, folder, "now_playing", "movie", "tracked_country_list"))
+
+
+def popularity_trend_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return history.popularity_trend_by_genre(*_t(spark, folder, "now_playing", "tracked_country_list", "genre", "genre_type"))

@@ -302,6 +302,51 @@ def approx_popularity_quantiles(now_playing: DataFrame, tracked: DataFrame, accu
     )
 
 
+def popularity_trend_by_genre(
+    now_playing: DataFrame, tracked: DataFrame, genre: DataFrame, genre_type: DataFrame, accuracy: int = 10000
+) -> DataFrame:
+    """Per month, tracked country and genre: average and median daily popularity, and the change since the month before.
+
+    Each distinct listing (movie, country, date, popularity) with a known
+    popularity counts once for every genre of its movie. The average is exact;
+    the median is the lower median from a mergeable ``percentile_approx``
+    sketch (rank error at most 1/``accuracy`` of the group's rows), so a genre
+    holding most of the rows is still combined map-side in bounded memory.
+    ``avg_change`` compares with the genre's previous listed month in the same
+    country; that window spans only the months of the history.
+    """
+    listed = (
+        tracked_listings(
+            now_playing.filter(F.col("popularity").isNotNull()).select("movie_id", "country_id", "now_playing_date", "popularity"),
+            tracked,
+        )
+        .select("movie_id", "country_code", "now_playing_date", "popularity")
+        .distinct()
+    )
+    pairs = genre.select("movie_id", "genre_id").distinct().join(genre_type.select("genre_id", "genre_name"), "genre_id")
+    monthly = (
+        listed.join(pairs, "movie_id")
+        .groupBy(year_month("now_playing_date").alias("year_month"), "country_code", "genre_name")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count_distinct("movie_id").alias("movies"),
+            F.avg("popularity").alias("avg_popularity"),
+            F.percentile_approx("popularity", 0.5, accuracy).alias("median_popularity"),
+        )
+    )
+    prev = Window.partitionBy("country_code", "genre_name").orderBy("year_month")
+    return monthly.select(
+        "year_month",
+        "country_code",
+        "genre_name",
+        "listings",
+        "movies",
+        "avg_popularity",
+        "median_popularity",
+        (F.col("avg_popularity") - F.lag("avg_popularity").over(prev)).alias("avg_change"),
+    )
+
+
 def new_titles_per_day(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per tracked country and date, the movies listed there for the first time, and all listed.
 

@@ -87,3 +87,41 @@ def test_collaboration_components_match_union_find(spark, small_dir, odd_dir):
         want = _components_brute(folder)
         got = {r.person_id: (r.component_id, r.size) for r in jobs.collaboration_components(spark, folder).collect()}
         assert got == want
+
+
+def test_popularity_trend_by_genre_matches_brute_force(spark, odd_dir, small_dir):
+    for folder in (odd_dir, small_dir):
+        rows = duckdb.sql(
+            f"""with listed as (
+                  select distinct n.movie_id, t.country_code, n.now_playing_date, n.popularity
+                  from '{folder}/now_playing.parquet' n join '{folder}/tracked_country_list.parquet' t
+                    on t.country_id = n.country_id where n.popularity is not null),
+                pairs as (
+                  select distinct g.movie_id, g.genre_id, gt.genre_name
+                  from '{folder}/genre.parquet' g join '{folder}/genre_type.parquet' gt on gt.genre_id = g.genre_id)
+                select (year(l.now_playing_date) * 100 + month(l.now_playing_date))::int, l.country_code,
+                       p.genre_name, l.movie_id, l.popularity
+                from listed l join (select distinct movie_id, genre_name from pairs) p on p.movie_id = l.movie_id"""
+        ).fetchall()
+        groups = defaultdict(list)
+        for ym, c, g, m, pop in rows:
+            groups[(ym, c, g)].append((m, pop))
+        got = {(r.year_month, r.country_code, r.genre_name): r for r in jobs.popularity_trend_by_genre(spark, folder).collect()}
+        assert got.keys() == groups.keys()
+        avg = {}
+        for k, items in groups.items():
+            vs = sorted(p for _, p in items)
+            n = len(vs)
+            avg[k] = sum(vs) / n
+            r = got[k]
+            assert r.listings == n and r.movies == len({m for m, _ in items}), (k, r)
+            assert abs(r.avg_popularity - avg[k]) <= 1e-9 * max(1.0, abs(avg[k])), (k, r)
+            ranks = [i + 1 for i, x in enumerate(vs) if x == r.median_popularity]
+            assert ranks and min(abs(q - 0.5 * n) for q in ranks) <= max(0.01 * n, 1), (k, r, n)
+        for (ym, c, g), r in got.items():
+            earlier = [k for k in groups if k[1] == c and k[2] == g and k[0] < ym]
+            if not earlier:
+                assert r.avg_change is None, r
+            else:
+                want = avg[(ym, c, g)] - avg[max(earlier)]
+                assert abs(r.avg_change - want) <= 1e-9 * max(1.0, abs(want)), (r, want)
