@@ -127,9 +127,26 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
     if run_date.day == 1:
         _step(wh, run_date, "monthly_close", done, lambda: store_month(wh, run_date))
 
+    added_path = wh.work_path(run_date, "added_movie_ids")
+
+    def added_ids() -> None:
+        maintain.added_movie_ids(wh.read("movie"), known).write.mode("overwrite").parquet(added_path)
+
+    # The ids of the movies to add go to a work file, not a table, so they are
+    # computed while the listings are checked; the step is logged only once the
+    # check passes, so a stopped day computes them again when it is rerun.
     if "listing" not in done:
-        if not maintain.incomplete_listings(known, tracked, run_date).isEmpty():
+        pending = [] if "added_ids" in done else [added_ids]
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            early = [pool.submit(fn) for fn in pending]
+            incomplete = not maintain.incomplete_listings(known, tracked, run_date).isEmpty()
+        if incomplete:
             raise IncompleteListing(str(run_date))
+        for f in early:
+            f.result()
+        if pending:
+            wh.log(run_date, "added_ids")
+            done.add("added_ids")
 
     def listing() -> None:
         batch, rejected = maintain.listing_batch(known, tracked, run_date)
@@ -138,11 +155,6 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
         wh.overwrite_partition("now_playing", run_date, batch)
         batch.unpersist()
 
-    added_path = wh.work_path(run_date, "added_movie_ids")
-
-    def added_ids() -> None:
-        maintain.added_movie_ids(wh.read("movie"), known).write.mode("overwrite").parquet(added_path)
-
     def new_movies() -> None:
         _step(wh, run_date, "added_ids", done, added_ids)
         added = spark.read.schema("movie_id bigint").parquet(added_path)
