@@ -576,3 +576,7 @@ def release_to_listing_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def popularity_trend_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return history.popularity_trend_by_genre(*_t(spark, folder, "now_playing", "tracked_country_list", "genre", "genre_type"))
+
+
+def listing_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return history.listing_reach(*_t(spark, folder, "now_playing", "tracked_country_list"))

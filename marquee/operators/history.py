@@ -73,6 +73,32 @@ group by 1, 2
 """
 
 
+def listing_reach(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Per date: how many movies were listed in exactly 1, 2, ... tracked countries.
+
+    A movie's reach on a date is the number of distinct tracked countries
+    listing it; both steps are combining aggregations, the first bounded by the
+    number of tracked countries per (movie, date).
+    """
+    return (
+        _listed(now_playing, tracked)
+        .groupBy("movie_id", "now_playing_date")
+        .agg(F.count(F.lit(1)).alias("countries"))
+        .groupBy("now_playing_date", "countries")
+        .agg(F.count(F.lit(1)).alias("movies"))
+    )
+
+
+LISTING_REACH_SQL = """
+with reach as (
+  select n.movie_id, n.now_playing_date, count(distinct t.country_code) as countries
+  from now_playing n join tracked_country_list t on t.country_id = n.country_id
+  group by 1, 2
+)
+select now_playing_date, countries, count(*) as movies from reach group by 1, 2
+"""
+
+
 def listing_summary(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per movie and tracked country: first and last date, days listed, peak popularity and its first date.
 

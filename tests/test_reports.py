@@ -14,6 +14,7 @@ CASES = [
     (jobs.genre_share_by_month, history.GENRE_SHARE_BY_MONTH_SQL),
     (jobs.new_titles_per_day, history.NEW_TITLES_PER_DAY_SQL),
     (jobs.release_to_listing_lag, history.RELEASE_TO_LISTING_LAG_SQL),
+    (jobs.listing_reach, history.LISTING_REACH_SQL),
     (jobs.director_movie_counts, people.DIRECTOR_MOVIE_COUNTS_SQL),
     (jobs.co_directed_movies, people.CO_DIRECTED_MOVIES_SQL),
     (jobs.person_credit_counts, people.PERSON_CREDIT_COUNTS_SQL),
