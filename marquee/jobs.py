@@ -580,3 +580,7 @@ def popularity_trend_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_reach(spark: SparkSession, folder: str) -> DataFrame:
     return history.listing_reach(*_t(spark, folder, "now_playing", "tracked_country_list"))
+
+
+def genre_rating_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return history.genre_rating_by_month(*_t(spark, folder, "now_playing", "tracked_country_list", "genre", "genre_type"))

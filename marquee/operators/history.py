@@ -328,6 +328,11 @@ def approx_popularity_quantiles(now_playing: DataFrame, tracked: DataFrame, accu
     )
 
 
+def _genre_names(genre: DataFrame, genre_type: DataFrame) -> DataFrame:
+    """Distinct (movie_id, genre_name): a movie counts once per name even if two genre ids share it."""
+    return genre.select("movie_id", "genre_id").join(genre_type.select("genre_id", "genre_name"), "genre_id").select("movie_id", "genre_name").distinct()
+
+
 def popularity_trend_by_genre(
     now_playing: DataFrame, tracked: DataFrame, genre: DataFrame, genre_type: DataFrame, accuracy: int = 10000
 ) -> DataFrame:
@@ -349,9 +354,8 @@ def popularity_trend_by_genre(
         .select("movie_id", "country_code", "now_playing_date", "popularity")
         .distinct()
     )
-    pairs = genre.select("movie_id", "genre_id").distinct().join(genre_type.select("genre_id", "genre_name"), "genre_id")
     monthly = (
-        listed.join(pairs, "movie_id")
+        listed.join(_genre_names(genre, genre_type), "movie_id")
         .groupBy(year_month("now_playing_date").alias("year_month"), "country_code", "genre_name")
         .agg(
             F.count(F.lit(1)).alias("listings"),
@@ -373,6 +377,53 @@ def popularity_trend_by_genre(
     )
 
 
+def genre_rating_by_month(now_playing: DataFrame, tracked: DataFrame, genre: DataFrame, genre_type: DataFrame) -> DataFrame:
+    """Per month, tracked country and genre: the vote-weighted average rating of its listings.
+
+    Only listings with a known average and a positive vote count are rated;
+    each distinct listing (movie, country, date, votes) counts once per genre
+    name of its movie. The weighted rating is sum(average * count) / sum(count),
+    so a listing backed by many votes weighs more; both sums combine map-side.
+    """
+    rated = (
+        tracked_listings(
+            now_playing.filter(F.col("vote_average").isNotNull() & (F.col("vote_count") > 0)).select(
+                "movie_id", "country_id", "now_playing_date", "vote_count", "vote_average"
+            ),
+            tracked,
+        )
+        .select("movie_id", "country_code", "now_playing_date", "vote_count", "vote_average")
+        .distinct()
+    )
+    return (
+        rated.join(_genre_names(genre, genre_type), "movie_id")
+        .groupBy(year_month("now_playing_date").alias("year_month"), "country_code", "genre_name")
+        .agg(
+            F.count(F.lit(1)).alias("rated_listings"),
+            F.count_distinct("movie_id").alias("movies"),
+            F.sum("vote_count").alias("votes"),
+            (F.sum(F.col("vote_average") * F.col("vote_count")) / F.sum("vote_count")).alias("weighted_rating"),
+        )
+    )
+
+
+GENRE_RATING_BY_MONTH_SQL = """
+with rated as (
+  select distinct n.movie_id, t.country_code, n.now_playing_date, n.vote_count, n.vote_average
+  from now_playing n join tracked_country_list t on t.country_id = n.country_id
+  where n.vote_average is not null and n.vote_count > 0
+),
+names as (
+  select distinct g.movie_id, gt.genre_name from genre g join genre_type gt on gt.genre_id = g.genre_id
+)
+select (year(r.now_playing_date) * 100 + month(r.now_playing_date))::int as year_month, r.country_code,
+       n.genre_name, count(*) as rated_listings, count(distinct r.movie_id) as movies,
+       sum(r.vote_count) as votes, sum(r.vote_average * r.vote_count) / sum(r.vote_count) as weighted_rating
+from rated r join names n on n.movie_id = r.movie_id
+group by 1, 2, 3
+"""
+
+
 def new_titles_per_day(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per tracked country and date, the movies listed there for the first time, and all listed.
 
