@@ -584,3 +584,7 @@ def listing_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_rating_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return history.genre_rating_by_month(*_t(spark, folder, "now_playing", "tracked_country_list", "genre", "genre_type"))
+
+
+def genre_budget(spark: SparkSession, folder: str) -> DataFrame:
+    return history.genre_budget(*_t(spark, folder, "movie", "genre", "genre_type"))

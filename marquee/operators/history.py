@@ -424,6 +424,48 @@ group by 1, 2, 3
 """
 
 
+def genre_budget(movie: DataFrame, genre: DataFrame, genre_type: DataFrame) -> DataFrame:
+    """Per genre name: movies with a known budget, and their total, average and largest budget.
+
+    A movie's budget is known when it is positive and every stored row of the
+    movie agrees on it; movies with conflicting rows are left out rather than
+    guessed. The per-movie step is bounded by a movie's rows; the per-genre
+    sums combine map-side.
+    """
+    budgets = (
+        movie.filter(F.col("budget") > 0)
+        .groupBy("movie_id")
+        .agg(F.min("budget").alias("budget"), F.max("budget").alias("_top"))
+        .filter(F.col("budget") == F.col("_top"))
+        .drop("_top")
+    )
+    return (
+        budgets.join(_genre_names(genre, genre_type), "movie_id")
+        .groupBy("genre_name")
+        .agg(
+            F.count(F.lit(1)).alias("movies"),
+            F.sum("budget").alias("total_budget"),
+            (F.sum("budget") / F.count(F.lit(1))).alias("avg_budget"),
+            F.max("budget").alias("max_budget"),
+        )
+    )
+
+
+GENRE_BUDGET_SQL = """
+with budgets as (
+  select movie_id, min(budget) as budget from movie where budget > 0
+  group by 1 having min(budget) = max(budget)
+),
+names as (
+  select distinct g.movie_id, gt.genre_name from genre g join genre_type gt on gt.genre_id = g.genre_id
+)
+select n.genre_name, count(*) as movies, sum(b.budget)::bigint as total_budget,
+       sum(b.budget)::double / count(*) as avg_budget, max(b.budget) as max_budget
+from budgets b join names n on n.movie_id = b.movie_id
+group by 1
+"""
+
+
 def new_titles_per_day(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per tracked country and date, the movies listed there for the first time, and all listed.
 

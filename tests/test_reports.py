@@ -15,6 +15,7 @@ CASES = [
     (jobs.new_titles_per_day, history.NEW_TITLES_PER_DAY_SQL),
     (jobs.release_to_listing_lag, history.RELEASE_TO_LISTING_LAG_SQL),
     (jobs.listing_reach, history.LISTING_REACH_SQL),
+    (jobs.genre_budget, history.GENRE_BUDGET_SQL),
     (jobs.director_movie_counts, people.DIRECTOR_MOVIE_COUNTS_SQL),
     (jobs.co_directed_movies, people.CO_DIRECTED_MOVIES_SQL),
     (jobs.person_credit_counts, people.PERSON_CREDIT_COUNTS_SQL),
