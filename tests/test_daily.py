@@ -1,7 +1,10 @@
-"""The daily load: a stopped run resumed ends as one clean run; a rerun changes nothing."""
+"""The daily load: a stopped run resumed ends as one clean run; a rerun changes nothing; no key repeats."""
+
+from pathlib import Path
 
 import pytest
 
+from marquee.operators import checks
 from marquee.plans import daily
 from marquee.plans.warehouse import Warehouse, copy_warehouse
 from marquee.schemas import WAREHOUSE_TABLES
@@ -91,3 +94,15 @@ def test_first_of_month_stores_previous_month_even_when_listing_stops(clean_run)
     want = maintain.monthly_close(wh.read("now_playing"), wh.read("tracked_country_list"), "2021-06-01")
     assert normalize(stored.filter("year_month = 202105").collect()) == normalize(want.collect())
     assert stored.count() == want.count() > 0
+
+
+def test_load_adds_no_repeated_keys(spark, small_dir, clean_run):
+    wh, _, _ = clean_run
+    # Tables absent from the input start empty, so after the load they must hold no repeated key at all.
+    stored = {n: read_table(spark, small_dir, n) for n in WAREHOUSE_TABLES if (Path(small_dir) / f"{n}.parquet").exists()}
+    loaded = {n: wh.read(n) for n in WAREHOUSE_TABLES}
+
+    def repeated(tables):
+        return {(r.table_name, r.key_value) for r in checks.check_primary_key(tables).collect()}
+
+    assert repeated(loaded) <= repeated(stored)
