@@ -5,7 +5,7 @@ A shard file is a sequence of records, all numbers little-endian:
     length    unsigned 64-bit, bytes in the payload
     check     unsigned 32-bit, masked CRC-32 of the eight length bytes
     payload   one byte (1 if the document has an id), signed 64-bit document id,
-              then the token ids as unsigned 32-bit numbers
+              one byte (2 or 4), then the token ids in so many bytes each
     check     unsigned 32-bit, masked CRC-32 of the payload
 
 The checksum is masked (rotated, plus a constant), because a payload that
@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from uuid import uuid4
@@ -36,13 +37,15 @@ from marquee.llm.common import file_system, slices
 
 INDEX = "shard int, offset long, length long, doc_id long, n_tokens long"
 RECORDS = "shard int, offset long, doc_id long, n_tokens long, ids binary"
-#: No token spans the place where white space follows another character, so the pieces
-#: between such places are encoded on their own, each distinct one once. The tokenizer
-#: doesn't count the separators U+001C to U+001F as white space, though Python does.
-PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: White space as the tokenizer sees it; Python also counts the separators U+001C to U+001F.
+SPACE, SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+#: No token spans the place where white space follows another character, or where one of these
+#: marks follows a Latin letter or digit. So the pieces between such places are encoded on
+#: their own, each distinct one once.
+PIECES = re.compile(f"{SPACE}*(?:[0-9A-Za-zÀ-ÖØ-öø-ɏ]+(?=[,.;:!?|*#$%&])|{SOLID}+)|{SPACE}+")
 #: Distinct pieces whose ids a task remembers at a time; it bounds memory, not results.
-REMEMBERED = 200_000
-HEAD, CHECK, ID = "<Q", "<I", "<Bq"
+REMEMBERED = 600_000
+HEAD, CHECK, ID = "<Q", "<I", "<BqB"
 
 
 class BadRecord(ValueError):
@@ -81,19 +84,19 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        #: Bytes of an id, and the array type of so wide unsigned numbers.
+        self.width, self.kind = (2, "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else (4, "I")
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as unsigned 32-bit numbers."""
-        pieces, known = PIECES.findall(text), self.known
-        missing = list({p for p in pieces if p not in known})
-        if missing:
-            if len(known) > REMEMBERED:
-                known.clear()
-                missing = list(set(pieces))
-            for piece, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, ``width`` bytes each."""
+        pieces, known = [PIECES.findall(text) for text in texts], self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        missing = list(set().union(*pieces).difference(known))
+        for piece, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
+            known[piece] = array(self.kind, found.ids).tobytes()
+        return [b"".join(map(known.__getitem__, parts)) for parts in pieces]
 
 
 @lru_cache(maxsize=1)
@@ -113,8 +116,6 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_json: str, end_i
     A task writes its shard under a temporary name and moves it into place, so a
     task that runs again after a lost executor replaces the shard with the same bytes.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, encoder, at = TaskContext.get().partitionId(), None, 0
         store, root = file_system(folder)
@@ -126,11 +127,12 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_json: str, end_i
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(part)
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encoder.encode(text.as_py()) + end
-                record = frame(struct.pack(ID, doc_id is not None, doc_id or 0) + ids)
+            encoded = encoder.encode(batch["text"].to_pylist())
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                head = struct.pack(ID, doc_id is not None, doc_id or 0, encoder.width)
+                record = frame(head + ids + end_id.to_bytes(encoder.width, "little"))
                 out.write(record)
-                rows.append((shard, at, len(record), doc_id, len(ids) // 4))
+                rows.append((shard, at, len(record), doc_id, len(ids) // encoder.width + 1))
                 at += len(record)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.int64()] * 4), strict=True)],
@@ -170,8 +172,8 @@ def read_token_records(spark: SparkSession, folder: str, wanted: DataFrame | Non
                 payload = read_frame(source)
                 if payload is None:
                     raise BadRecord("no record at this offset")
-                has_id, doc_id = struct.unpack_from(ID, payload)
-                ids = payload[struct.calcsize(ID) :]
+                has_id, doc_id, width = struct.unpack_from(ID, payload)
+                ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(ID)).astype("<u4").tobytes()
                 rows.append((number, offset, doc_id if has_id else None, len(ids) // 4, ids))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.int64()] * 3, pa.binary()), strict=True)],
