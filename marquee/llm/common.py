@@ -6,9 +6,12 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import staged
+
 #: A key is hot when it holds more than one in this many rows, so fewer keys than this can be hot.
 HOT_KEYS = 1000
 #: ASCII blanks (space, tab to carriage return) as a regular expression class, and as bytes.
@@ -24,6 +27,19 @@ def fresh_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """Adds a key that each row has to itself and keeps however often the rows are read.
+
+    Rows read from files are known by file and place. Others are stored once, with a number.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.withColumn(name, F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("number")))
+    except AnalysisException:
+        number = F.struct(F.lit(0).cast("long").alias("file"), F.monotonically_increasing_id().alias("number"))
+        return staged(docs.withColumn(name, number), "numbered-rows")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Inner join of rows with one row per key, where a few keys may hold most rows.
 

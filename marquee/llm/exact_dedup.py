@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import fresh_name, join_groups
+from marquee.llm.common import fresh_name, join_groups, with_row_key
 from marquee.session import new_run_dir, staged
 
 #: ASCII blanks; texts that differ in nothing else are equal.
@@ -76,17 +76,11 @@ class DigestIndex:
         return judged.select("row", "doc_id", "digest", "keep_id", "group_size", F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False)).alias("kept"))
 
 
-def digest_rows(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def digest_rows(docs: DataFrame, row: Column) -> DataFrame:
     """What ``DigestIndex.add`` needs of each document, stored once so that texts are read once."""
-    return staged(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col(id_column).cast("long").alias("doc_id"),
-            text_digest(F.col(text)).alias("digest"),
-            F.length(F.coalesce(text, F.lit(""))).cast("long").alias("n_chars"),
-        ),
-        "text-digests",
-    )
+    n_chars = F.length(F.coalesce("text", F.lit(""))).cast("long")
+    doc_id = F.col("doc_id").cast("long")
+    return staged(docs.select(row.alias("row"), doc_id.alias("doc_id"), text_digest(F.col("text")).alias("digest"), n_chars.alias("n_chars")), "text-digests")
 
 
 def judge_copies(docs: DataFrame, index_path: str | None = None, batch: str = "first") -> DataFrame:
@@ -95,7 +89,7 @@ def judge_copies(docs: DataFrame, index_path: str | None = None, batch: str = "f
     Without ``index_path`` a new index is made in the shared folder.
     """
     index = DigestIndex(docs.sparkSession, index_path or new_run_dir(docs.sparkSession, "digest-index"))
-    return index.add(digest_rows(docs), batch)
+    return index.add(digest_rows(docs, F.monotonically_increasing_id()), batch)
 
 
 def drop_copies(docs: DataFrame, index_path: str | None = None, batch: str = "first") -> DataFrame:
@@ -103,18 +97,8 @@ def drop_copies(docs: DataFrame, index_path: str | None = None, batch: str = "fi
 
     An empty table stays empty; null and blank texts are all equal, so one of them stays.
     """
-    row, digest, n_chars = (fresh_name(docs, c) for c in ("row", "digest", "n_chars"))
-    stored = staged(
-        docs.withColumns(
-            {
-                row: F.monotonically_increasing_id(),
-                digest: text_digest(docs["text"]),
-                n_chars: F.length(F.coalesce(docs["text"], F.lit(""))).cast("long"),
-            }
-        ),
-        "digested-documents",
-    )
+    row = fresh_name(docs, "row")
+    keyed = with_row_key(docs, row)
     index = DigestIndex(docs.sparkSession, index_path or new_run_dir(docs.sparkSession, "digest-index"))
-    rows = stored.select(F.col(row).alias("row"), F.col("doc_id").cast("long"), F.col(digest).alias("digest"), F.col(n_chars).alias("n_chars"))
-    kept = index.add(rows, batch).where("kept").select(F.col("row").alias(row))
-    return stored.join(kept, row, "left_semi").select(*docs.columns)
+    kept = index.add(digest_rows(keyed, F.col(row)), batch).where("kept").select(F.col("row").alias(row))
+    return keyed.join(kept, row, "left_semi").select(*docs.columns)

@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import fresh_name, join_groups
+from marquee.llm.common import fresh_name, join_groups, with_row_key
 from marquee.session import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 2048
 #: Rows that a running sum takes in one task, and slots made from one row.
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:
@@ -109,7 +109,13 @@ def mix(rows: DataFrame, sources: DataFrame, seed: int, most: int, block_words:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: int = 2, seed: int = 17, block_words: int = BLOCK_WORDS
+    docs: DataFrame,
+    weights: Sequence[int] = (3, 1, 2),
+    share: float = 1.5,
+    most: int = 2,
+    seed: int = 17,
+    block_words: int = BLOCK_WORDS,
+    row: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The mix, and what it takes of every document.
 
@@ -117,11 +123,11 @@ def mix_sources(
     order of ``slot`` (see ``mix``). The second has one row per input row: ``row``, ``doc_id``,
     ``size`` in words, ``source_size``, ``target`` and ``taken``, the words that the mix takes with
     repeats counted. A null source is a source of its own; a null or blank text has no words and is never
-    taken. The order of documents depends only on ``seed``, ids and sizes, so reruns agree.
+    taken. ``row`` names a column that tells rows apart; by default they are numbered. The order of documents depends only on ``seed``, ids and sizes, so reruns agree.
     """
     rows = staged(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
+            (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
             F.col("doc_id").cast("long").alias("doc_id"),
             "source",
             F.concat(F.lit("="), F.coalesce("source", F.lit(""))).alias("named"),
@@ -144,10 +150,9 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     A document that the end of a source's target cuts is kept if at least half of it is taken.
     """
     row = fresh_name(docs, "row")
-    stored = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    _, taken = mix_sources(stored.select(F.col(row).alias("doc_id"), "source", "text"), **settings)
-    copies = taken.where("size > 0").select(F.col("doc_id").alias(row), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    copies = copies.where("copies > 0").select(row, F.sequence(F.lit(1), "copies").alias("copies"))
-    name = fresh_name(stored, "copies")
-    repeated = stored.join(copies.withColumnRenamed("copies", name), row)
-    return repeated.withColumn(name, F.explode(name)).select(*docs.columns)
+    keyed = with_row_key(docs, row)
+    _, taken = mix_sources(keyed, row=row, **settings)
+    copies = fresh_name(keyed, "copies")
+    counted = taken.where("size > 0").select(F.col("row").alias(row), F.round(F.col("taken") / F.col("size")).cast("int").alias(copies)).where(F.col(copies) > 0)
+    repeated = keyed.join(counted, row).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return repeated.select(*docs.columns)

@@ -17,11 +17,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.common import fresh_name, join_groups, slices
+from marquee.llm.common import fresh_name, join_groups, slices, with_row_key
 from marquee.operators.components import connected_components
 from marquee.session import staged
 
@@ -190,20 +190,24 @@ def near_copy_groups(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
     return join_groups(rows, staged(answers, "fingerprint-answers"), "fp", "copies").drop("copies")
 
 
+def fingerprint_rows(docs: DataFrame, row: Column, shingle_words: int) -> DataFrame:
+    """``row``, ``doc_id`` and ``fp`` of each document, stored once."""
+    rows = docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return staged(with_fingerprint(rows, "fp", shingle_words).drop("text"), "document-fingerprints")
+
+
 def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row per document with its fingerprint and component.
 
     Empty, blank and null texts share fingerprint zero and are linked like any others.
     An empty table gives no rows; repeated rows are near copies of each other.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return near_copy_groups(staged(with_fingerprint(rows, "fp", shingle_words).drop("text"), "document-fingerprints"), radius)
+    return near_copy_groups(fingerprint_rows(docs, F.monotonically_increasing_id(), shingle_words), radius)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The documents with one of each component left, that of the smallest ``doc_id``, all columns unchanged."""
-    row, fp = fresh_name(docs, "row"), fresh_name(docs, "fp")
-    stored = staged(with_fingerprint(docs.withColumn(row, F.monotonically_increasing_id()), fp, shingle_words), "fingerprinted-documents")
-    rows = stored.select(F.col(row).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col(fp).alias("fp"))
-    kept = near_copy_groups(rows, radius).where("row = keep_row").select(F.col("row").alias(row))
-    return stored.join(kept, row, "left_semi").select(*docs.columns)
+    row = fresh_name(docs, "row")
+    keyed = with_row_key(docs, row)
+    kept = near_copy_groups(fingerprint_rows(keyed, F.col(row), shingle_words), radius).where("row = keep_row")
+    return keyed.join(kept.select(F.col("row").alias(row)), row, "left_semi").select(*docs.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.common import BLANKS, fresh_name, slices
+from marquee.llm.common import BLANKS, fresh_name, slices, with_row_key
 from marquee.session import staged
 
 MIN_WORDS = 20
@@ -220,7 +220,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
     """The documents that pass, all their columns unchanged."""
-    counts = fresh_name(docs, "counts")
-    stored = staged(with_counts(docs, counts), "counted-documents")
-    whole = F.struct(*docs.columns).alias("whole")
-    return judged(stored.select(whole, F.col(counts).alias("counts"), "lang", "source")).where("kept").select("whole.*")
+    row = fresh_name(docs, "row")
+    keyed = with_row_key(docs, row)
+    counted = with_counts(keyed.select(F.col(row).alias("row"), "lang", "source", "text"), "counts")
+    kept = judged(staged(counted.drop("text"), "text-counts")).where("kept").select(F.col("row").alias(row))
+    return keyed.join(kept, row, "left_semi").select(*docs.columns)

@@ -19,6 +19,7 @@ records in any order without scanning the shards.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import zlib
@@ -80,6 +81,8 @@ class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, remembering the ids of repeated pieces."""
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a task for each core; threads of the tokenizer's own would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
