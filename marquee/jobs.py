@@ -228,7 +228,7 @@ def refresh_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews of completely fetched movies replaced; staged before the swap."""
     wh = _warehouse_copy(spark, folder, "refresh-reviews", ["reviews"])
     landed = read_table(spark, folder, "landed_responses")
-    fetches = responses.complete_review_fetches(landed)
+    fetches = responses.complete_review_fetches(landed, newest_only=True)
     fetched = flatten.review_elements(fetches).distinct()
     wh.stage("reviews", maintain.replace_by_scope(wh.read("reviews"), fetched, fetches.select("movie_id")))
     wh.swap_in("reviews")

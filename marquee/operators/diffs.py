@@ -96,7 +96,7 @@ where not in_stored or not in_listed or old_name is distinct from new_name
 
 def review_refresh_diff(reviews: DataFrame, landed: DataFrame) -> DataFrame:
     """Per completely fetched movie, review ids a refresh would add or remove."""
-    fetches = responses.complete_review_fetches(landed)
+    fetches = responses.complete_review_fetches(landed, newest_only=True)
     refreshed = fetches.select("movie_id").distinct()
     fetched = flatten.review_elements(fetches).select("movie_id", "review_id").distinct().withColumn("_f", F.lit(1))
     stored = (

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.components import connected_components
 from marquee.operators.common import directing_credits, tracked_listings, with_details
 
 
@@ -162,33 +163,14 @@ from reviews group by 1
 """
 
 
-def collaboration_components(movie_cast: DataFrame, crew: DataFrame, max_rounds: int = 500) -> DataFrame:
-    """Connected components of people linked by a shared movie, by min-label propagation.
+def collaboration_components(movie_cast: DataFrame, crew: DataFrame) -> DataFrame:
+    """Connected components of people linked by a shared movie, named by their smallest person id.
 
-    The graph is bipartite (person - movie); never materialising person pairs
-    keeps a movie with a large cast at its number of credits rather than its
-    square. Each round every movie takes the smallest label of its people and
-    every person the smallest label of their movies; it stops when no label
-    changes (rounds grow with the graph's diameter, not its size). Each round's
-    labels are a reliable checkpoint in the session's shared checkpoint folder,
-    so lineage stays one round long and a lost executor costs one round.
+    People are linked to movies, never to each other, so a movie with a large cast
+    costs its number of credits rather than its square. Movies are the nodes below zero.
     """
-    edges = (
-        movie_cast.select("person_id", "movie_id")
-        .unionByName(crew.select("person_id", "movie_id"))
-        .filter(F.col("person_id").isNotNull() & F.col("movie_id").isNotNull())
-        .distinct()
-        .checkpoint()
-    )
-    labels = edges.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint()
-    for _ in range(max_rounds):
-        movie_label = edges.join(labels, "person_id").groupBy("movie_id").agg(F.min("label").alias("label"))
-        new = edges.join(movie_label, "movie_id").groupBy("person_id").agg(F.min("label").alias("label")).checkpoint()
-        moved = new.join(labels.withColumnRenamed("label", "old"), "person_id").filter(F.col("label") != F.col("old"))
-        labels = new
-        if moved.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("person_id", F.col("label").alias("component_id"), "size")
+    credits = movie_cast.select("person_id", "movie_id").unionByName(crew.select("person_id", "movie_id")).dropna()
+    nodes = connected_components(credits.select(F.col("person_id").alias("a"), (-F.col("movie_id") - 1).alias("b")))
+    people = nodes.where("node >= 0")
+    sizes = people.groupBy("component").agg(F.min("node").alias("component_id"), F.count(F.lit(1)).alias("size"))
+    return people.join(sizes, "component").select(F.col("node").alias("person_id"), "component_id", "size")

@@ -41,15 +41,6 @@ def movies_playing(
     )
 
 
-MOVIES_PLAYING_SQL = """
-select distinct t.country_code, n.now_playing_date, m.title
-from now_playing n
-join movie m on n.movie_id = m.movie_id
-join tracked_country_list t on t.country_id = n.country_id
-where t.country_code = 'GB' and n.now_playing_date = DATE '2019-06-06'
-"""
-
-
 def movies_by_director(movie: DataFrame, crew: DataFrame, name_pattern: str = "%an") -> DataFrame:
     """Movies directed by people whose name matches a case-sensitive LIKE pattern.
 
@@ -60,13 +51,6 @@ def movies_by_director(movie: DataFrame, crew: DataFrame, name_pattern: str = "%
     return credits.join(movie.select("movie_id", "title"), "movie_id").select("title", "department", "job", "name")
 
 
-MOVIES_BY_DIRECTOR_SQL = """
-select m.title, c.department, c.job, c.name
-from movie m join crew c on c.movie_id = m.movie_id
-where c.department = 'Directing' and c.job = 'Director' and c.name like '%an'
-"""
-
-
 def genre_counts(
     now_playing: DataFrame,
     movie: DataFrame,
@@ -206,12 +190,3 @@ def movie_popularity(
         .select("title", "popularity", "now_playing_date")
         .distinct()
     )
-
-
-MOVIE_POPULARITY_SQL = """
-select distinct m.title, n.popularity, n.now_playing_date
-from now_playing n
-join movie m on n.movie_id = m.movie_id
-join tracked_country_list t on t.country_id = n.country_id
-where n.now_playing_date = DATE '2021-05-30' and m.title like '%or%'
-"""

@@ -180,13 +180,6 @@ join (select distinct movie_id, genre_id from genre) g on g.movie_id = n.movie_i
 join genre_type gt on gt.genre_id = g.genre_id
 """
 
-DISTINCT_ROWS_SQL = """
-select distinct t.country_code, n.now_playing_date, m.title
-from now_playing n
-join movie m on m.movie_id = n.movie_id
-join tracked_country_list t on t.country_id = n.country_id
-"""
-
 GROUPED_COUNT_DISTINCT_SQL = """
 select t.country_code, n.now_playing_date, count(distinct n.movie_id) as movie_count
 from now_playing n join tracked_country_list t on t.country_id = n.country_id

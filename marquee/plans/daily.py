@@ -161,7 +161,7 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
         _step(wh, run_date, "append_movies", done, lambda: append_new_movies(wh, known, added))
 
     def reviews_table() -> DataFrame:
-        fetches = responses.complete_review_fetches(known)
+        fetches = responses.complete_review_fetches(known, newest_only=True)
         refreshed = fetches.select("movie_id").distinct()
         fetched = flatten.review_elements(fetches).distinct()
         return maintain.replace_by_scope(wh.read("reviews"), fetched, refreshed)

@@ -27,9 +27,11 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def _probe_schema(endpoint: str) -> T.StructType:
-    """Only the main fields of an endpoint, plus the corrupt-record slot."""
-    full = BODY_SCHEMAS[endpoint]
-    fields = [full[f] for f in MAIN_FIELDS[endpoint]]
+    """Only the main fields of an endpoint as raw text, plus the corrupt-record slot.
+
+    As text, a mistyped value inside a field doesn't make the whole response malformed.
+    """
+    fields = [T.StructField(f, T.StringType()) for f in MAIN_FIELDS[endpoint]]
     return T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
@@ -119,15 +121,16 @@ def current_responses(landed: DataFrame) -> DataFrame:
     return latest_per(ok, REQUEST_KEY).select(*REQUEST_KEY, "response_id", "fetched_at")
 
 
-def batch_pages(responses: DataFrame, keys: list[str]) -> DataFrame:
+def batch_pages(responses: DataFrame, keys: list[str], every: DataFrame | None = None) -> DataFrame:
     """Page completeness per batch: expected pages 1..max(total_pages), and how many arrived.
 
-    ``responses`` are current accepted responses with ``doc.total_pages``. Returns
+    ``responses`` are current accepted responses with ``doc.total_pages``. ``every`` may hold all
+    accepted ones, so that a retry reporting fewer pages doesn't lower what is expected. Returns
     ``keys`` + batch_id, pages_expected, pages_received, complete. A missing
     total_pages counts as one page.
     """
     tp = F.coalesce(F.col("doc.total_pages"), F.lit(1))
-    per_batch = responses.groupBy(*keys, "batch_id").agg(F.max(tp).alias("pages_expected"))
+    per_batch = (responses if every is None else every).groupBy(*keys, "batch_id").agg(F.max(tp).alias("pages_expected"))
     # Pages count against the batch's largest total_pages, whichever page reported it.
     received = (
         responses.select(*keys, "batch_id", "page")
@@ -158,8 +161,8 @@ def listing_completeness(landed: DataFrame, tracked: DataFrame, run_date=None) -
     listings = landed.filter(F.col("endpoint") == "now_playing")
     codes = (tracked.select(F.col("country_code").alias("region")))
     any_resp = listings.join(codes, "region").select("region", "run_date", "batch_id").distinct()
-    ok = latest_per(accepted(listings, "now_playing").join(codes, "region", "left_semi"), REQUEST_KEY)
-    pages = batch_pages(ok, ["region", "run_date"])
+    ok = accepted(listings, "now_playing").join(codes, "region", "left_semi")
+    pages = batch_pages(latest_per(ok, REQUEST_KEY), ["region", "run_date"], ok)
     per_batch = any_resp.join(pages, ["region", "run_date", "batch_id"], "left")
     per_day = per_batch.groupBy("region", "run_date").agg(
         F.sum("pages_expected").cast("int").alias("pages_expected"),
@@ -193,17 +196,21 @@ def listing_completeness(landed: DataFrame, tracked: DataFrame, run_date=None) -
     )
 
 
-def complete_review_fetches(landed: DataFrame) -> DataFrame:
+def complete_review_fetches(landed: DataFrame, newest_only: bool = False) -> DataFrame:
     """Current reviews responses of each movie's latest completely fetched run date.
 
     Per movie (envelope id), take the latest run date on which some batch has a
     current response for every page 1..total_pages; return that batch's
     current responses (with ``doc``), or those of every complete batch of that
-    date.
+    date. With ``newest_only`` a movie counts only if that is the latest run date with any
+    reviews response, failed ones included, so an old fetch never replaces stored reviews.
     """
     cur = current(landed, "reviews")
     pages = batch_pages(cur, ["movie_id", "run_date"]).filter(F.col("complete"))
     latest = pages.groupBy("movie_id").agg(F.max("run_date").alias("run_date"))
+    if newest_only:
+        asked = landed.filter(F.col("endpoint") == "reviews").groupBy("movie_id").agg(F.max("run_date").alias("run_date"))
+        latest = latest.join(asked, ["movie_id", "run_date"], "left_semi")
     chosen = pages.join(latest, ["movie_id", "run_date"]).select("movie_id", "run_date", "batch_id")
     return cur.join(chosen, ["movie_id", "run_date", "batch_id"], "left_semi")
 

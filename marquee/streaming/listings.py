@@ -27,8 +27,9 @@ def _landed_stream(spark: SparkSession, source: str, max_files: int | None) -> D
     reader = spark.readStream.schema(TABLES["landed_responses"].schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # A glob lets the source be one landed file or a folder that files land in.
-    return reader.parquet(source.rstrip("/") + "*")
+    # A glob lets the source be one landed file or a folder that files land in; this one matches only itself.
+    path = source.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _current_listing_updates(stream: DataFrame, state_days: int | None) -> DataFrame:

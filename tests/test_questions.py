@@ -5,12 +5,9 @@ from marquee.operators import questions
 from tests.oracle import assert_same_rows
 
 CASES = [
-    (jobs.movies_playing, questions.MOVIES_PLAYING_SQL),
-    (jobs.movies_by_director, questions.MOVIES_BY_DIRECTOR_SQL),
     (jobs.genre_counts, questions.GENRE_COUNTS_SQL),
     (jobs.top_review_authors, questions.TOP_REVIEW_AUTHORS_SQL),
     (jobs.production_countries, questions.PRODUCTION_COUNTRIES_SQL),
-    (jobs.movie_popularity, questions.MOVIE_POPULARITY_SQL),
 ]
 
 
@@ -19,3 +16,32 @@ CASES = [
 def test_question_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+@pytest.fixture(scope="module")
+def cinema(spark):
+    """A made-up listing: A and a namesake in GB, B in GB and FR, movie 4 without details, XX not tracked."""
+    rows = [(1, 10, "2020-01-01", 5.0), (2, 10, "2020-01-01", 5.0), (3, 10, "2020-01-01", 7.0), (3, 20, "2020-01-01", 8.0)]
+    rows += [(4, 10, "2020-01-01", 1.0), (3, 30, "2020-01-01", 9.0), (3, 10, "2020-01-02", 6.0)]
+    listed = spark.createDataFrame(rows, "movie_id long, country_id long, d string, popularity double")
+    listed = listed.selectExpr("movie_id", "country_id", "cast(d as date) as now_playing_date", "popularity")
+    movie = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "movie_id long, title string")
+    return listed, movie, spark.createDataFrame([(10, "GB"), (20, "FR")], "country_id long, country_code string")
+
+
+def test_titles_playing_are_listed_once(cinema):
+    rows = questions.movies_playing(*cinema, country="GB", date="2020-01-01").collect()
+    assert sorted(r.title for r in rows) == ["A", "B"]
+
+
+def test_popularity_values_of_a_title_are_listed_once(cinema):
+    rows = questions.movie_popularity(*cinema, title="%", date="2020-01-01").collect()
+    assert sorted((r.title, r.popularity) for r in rows) == [("A", 5.0), ("B", 7.0), ("B", 8.0)]
+
+
+def test_each_directing_credit_gives_a_row(spark, cinema):
+    credits = [(1, "Directing", "Director", "Ann Han"), (1, "Directing", "Director", "Bo Lan"), (3, "Directing", "Writer", "Cy Dan")]
+    credits += [(3, "Directing", "Director", "Di Poe"), (9, "Directing", "Director", "Ed Ran")]
+    crew = spark.createDataFrame(credits, "movie_id long, department string, job string, name string")
+    rows = questions.movies_by_director(cinema[1], crew, "%an").collect()
+    assert sorted((r.title, r.name) for r in rows) == [("A", "Ann Han"), ("A", "Bo Lan")]

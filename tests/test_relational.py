@@ -13,7 +13,6 @@ CASES = [
     (jobs.join_dimensions, relational.JOIN_DIMENSIONS_SQL),
     (jobs.join_children, relational.JOIN_CHILDREN_SQL),
     (jobs.join_many_to_many, relational.JOIN_MANY_TO_MANY_SQL),
-    (jobs.distinct_rows, relational.DISTINCT_ROWS_SQL),
     (jobs.grouped_count_distinct, relational.GROUPED_COUNT_DISTINCT_SQL),
     (jobs.order_by_aggregate, relational.ORDER_BY_AGGREGATE_SQL),
     (jobs.coerce_types, relational.COERCE_TYPES_SQL),

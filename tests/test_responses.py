@@ -58,3 +58,16 @@ def test_mistyped_field_is_accepted_kept_and_reported(spark):
         ("body", "field_of_wrong_type"),
         ("release_date", "not_a_date"),
     ]
+
+
+def test_one_mistyped_value_keeps_the_page(spark):
+    """Made-up page: the popularity of one movie is text."""
+    from marquee.sources import responses
+
+    body = '{"page": 1, "total_pages": 1, "results": [{"id": 1, "popularity": "n/a"}, {"id": 2, "popularity": 3.5}]}'
+    row = (1, 1, "now_playing", "GB", 1, 200, body)
+    landed = spark.createDataFrame([row], "response_id long, batch_id long, endpoint string, region string, page int, http_status int, body string")
+    landed = landed.selectExpr("*", "date'2021-05-28' run_date", "cast(null as bigint) movie_id", "timestamp'2021-05-28 01:00:00' fetched_at")
+    assert responses.read_responses(landed).first().accepted
+    results = responses.accepted(landed, "now_playing").first().doc.results
+    assert [(r.id, r.popularity) for r in results] == [(1, None), (2, 3.5)]
