@@ -30,7 +30,7 @@ UNWANTED = (
     "spam-links.test/link-farm", "seo-linkfarm.test/backlinks", "spamdomain.test/buy-backlinks", "free-spam.test/bulk-email",
     "ads-server.test/click/banner", "track-ads.test/pixel", "adserver-tracking.test/popup", "ad-track.test/redirect",
     "warez-crack.test/keygen", "free-cracks.test/serial", "torrent-warez.test/download", "payday-loan-cash.test/apply-now",
-)  # fmt: off
+)
 WANTED = (
     "news.test/politics/article", "dailypaper.test/world/2019/report", "library.test/catalogue/books", "university.test/research/papers",
     "museum.test/exhibitions/history", "weather.test/forecast/week", "recipes.test/soup/winter", "gardening.test/how-to/roses",
@@ -43,7 +43,7 @@ WANTED = (
     "kitchen.test/bread/sourdough", "energy.test/solar/panels", "history.test/castles/north", "chess.test/openings", "bakery.test/opening-hours",
     "village.test/council/minutes", "language.test/grammar/verbs", "orchestra.test/players", "sailing.test/knots", "trees.test/oak/leaves",
     "geology.test/rocks/granite", "bridge.test/building/1890", "theatre-group.test/rehearsals", "post-office.test/parcels", "notes.test/2018/05/12",
-)  # fmt: off
+)
 
 
 def labelled_examples(spark: SparkSession) -> DataFrame:
