@@ -473,7 +473,7 @@ def filter_nonempty(spark: SparkSession, folder: str) -> DataFrame:
     """Details responses carrying any wanted field, and reviews responses with reviews."""
     landed = read_table(spark, folder, "landed_responses")
     details = responses.accepted(landed, "details").select("response_id", "endpoint", "movie_id", "doc.*")
-    details = relational.filter_nonempty(details, ["title", "overview", "release_date", "status"])
+    details = relational.filter_nonempty(details, relational.DETAIL_FIELDS)
     reviews = responses.accepted(landed, "reviews").filter(F.col("doc.total_results") > 0)
     return details.select("response_id", "endpoint", "movie_id").unionByName(reviews.select("response_id", "endpoint", "movie_id"))
 
@@ -534,7 +534,7 @@ def order_by_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
     """Details fields read as text and converted; values that fail go to quarantine."""
     landed = read_table(spark, folder, "landed_responses")
-    details = responses.accepted(landed, "details").join(landed.select("response_id", "body"), "response_id")
+    details = landed.filter((F.col("endpoint") == "details") & (F.col("http_status") == 200)).filter(responses.is_accepted("details"))
     text = details.select(
         "response_id", *[F.get_json_object("body", f"$.{c}").alias(c) for c in ("budget", "release_date", "adult", "video")]
     )

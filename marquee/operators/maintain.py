@@ -11,6 +11,7 @@ clears old rows and a failed one leaves them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,16 +110,23 @@ def missing_movies(now_playing: DataFrame, movie: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ genres
 
 
-def refresh_genres(genre: DataFrame, landed: DataFrame, run_date: str | dt.date) -> DataFrame:
+def refresh_genres(genre: DataFrame, landed: DataFrame, run_date: str | dt.date, later: Sequence[dt.date] = ()) -> DataFrame:
     """Genre sets of every movie listed on ``run_date`` replaced by what its listing now gives.
 
     A listed movie whose genre ids are all empty keeps no genre; a movie whose
-    listing pages all failed is not listed and keeps its stored genres.
+    listing pages all failed is not listed and keeps its stored genres. So does
+    a movie listed on one of the ``later`` run dates, which were loaded before.
     """
+
+    def listed(days: DataFrame) -> DataFrame:
+        return flatten.listing_elements(days).filter(F.col("id").isNotNull()).select(F.col("id").alias("movie_id"))
+
     day = responses.current(landed.filter(F.col("run_date") == as_date(run_date)), "now_playing")
-    listed = flatten.listing_elements(day).filter(F.col("id").isNotNull()).select(F.col("id").alias("movie_id"))
-    pairs = flatten.explode_genres(day).select("movie_id", "genre_id")
-    return replace_by_scope(genre, pairs, listed)
+    scope, pairs = listed(day), flatten.explode_genres(day).select("movie_id", "genre_id")
+    if later:
+        newer = listed(responses.current(landed.filter(F.col("run_date").isin(*later)), "now_playing")).distinct()
+        scope, pairs = (rows.join(newer, "movie_id", "left_anti") for rows in (scope, pairs))
+    return replace_by_scope(genre, pairs, scope)
 
 
 def latest_genre_list(landed: DataFrame, run_date: str | dt.date | None = None) -> DataFrame:

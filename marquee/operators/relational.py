@@ -154,8 +154,7 @@ where t.country_code = 'GB' and n.now_playing_date = DATE '2019-06-06'
 
 FILTER_NONEMPTY_SQL = ACCEPTED_CTE + """
 select response_id, endpoint, movie_id from accepted_responses
-where (endpoint = 'details' and (body ->> 'title' is not null or body ->> 'overview' is not null
-        or body ->> 'release_date' is not null or body ->> 'status' is not null))
+where endpoint = 'details' -- an accepted one has an id, which is a wanted field
    or (endpoint = 'reviews' and json_extract(body, '$.total_results')::bigint > 0)
 """
 

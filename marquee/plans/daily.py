@@ -21,6 +21,10 @@ Steps 3 to 8 touch disjoint tables and run as concurrent branches.
 Each step is logged when it finishes. A rerun skips finished steps and redoes
 the rest; every step is also idempotent on its own (partition overwrite,
 insert-if-absent, staged replace), so rerunning a finished day changes nothing.
+A day for which more responses have landed since is loaded again from the start.
+
+Days may be loaded late or again. Such a day replaces its own listing, and its month's
+rollup if that is closed, but never puts its genres, genre names or reviews over those of later days.
 """
 
 from __future__ import annotations
@@ -32,8 +36,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import as_date
-from marquee.operators import flatten, maintain
-from marquee.plans.warehouse import Warehouse
+from marquee.operators import checks, flatten, maintain
+from marquee.plans.warehouse import BEGIN, SET_UP, Warehouse
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources import responses
 from marquee.sources.quarantine import write_quarantine
@@ -70,7 +74,8 @@ def initialize_warehouse(
     Tracked countries are every known country from ``run_date``; the request
     language is en-US. Genre names come from the latest accepted genre list
     landed on or before ``run_date``. Fails, writing nothing, when the target
-    holds data (unless ``overwrite``) or no genre list was accepted.
+    holds data (unless ``overwrite``) or no genre list was accepted. With
+    ``overwrite``, days loaded before count as not loaded.
     """
     run_date = _date(run_date)
     if not overwrite and wh.has_data():
@@ -79,6 +84,8 @@ def initialize_warehouse(
     if latest.isEmpty():
         raise MissingGenreList(f"no accepted genre list on or before {run_date}")
     genres, rejected = flatten.genre_list(latest)
+    if overwrite:
+        wh.log(run_date, SET_UP)
     for name in WAREHOUSE_TABLES:
         wh.create_empty(name)
     wh.write("tracked_country_list", maintain.seed_tracked_countries(full_country_list, run_date))
@@ -108,19 +115,49 @@ def _step(wh: Warehouse, run_date: dt.date, name: str, done: set[str], fn) -> No
     done.add(name)
 
 
-def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set[str]:
+def check_batches(wh: Warehouse, known: DataFrame, run_date: dt.date) -> None:
+    """Raise ``ConstraintViolation`` if a row about to be loaded breaks a key, NULL or length constraint."""
+    details, credits = (maintain.added_details(wh.read("movie"), known), maintain.added_credits(wh.read("movie"), known))
+    listings = responses.current(known.filter(F.col("run_date") == as_date(run_date)), "now_playing")
+    batches = {
+        "now_playing": maintain.listing_batch(known, wh.read("tracked_country_list"), run_date)[0],
+        "genre": flatten.explode_genres(listings).select("movie_id", "genre_id"),
+        "genre_type": flatten.genre_list(maintain.latest_genre_list(known, run_date))[0],
+        "movie": flatten.flatten_movies(details)[0],
+        "production_company": flatten.flatten_companies(details)[0],
+        "movie_cast": flatten.flatten_cast(credits)[0],
+        "crew": flatten.flatten_crew(credits)[0],
+        "reviews": flatten.review_elements(responses.complete_review_fetches(known, newest_only=True)).distinct(),
+    }
+    checks.assert_no_rows(checks.check_not_null(batches), "NULL in required columns")
+    checks.assert_no_rows(checks.check_length(batches), "text longer than declared")
+    checks.assert_no_rows(checks.check_primary_key(batches), "duplicate keys")
+
+
+def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo: bool = False, strict: bool = False) -> set[str]:
     """Load one run date into the warehouse; returns the steps finished (this run or before).
 
-    ``landed`` is every landed response; only those with a run date on or
-    before ``run_date`` are used. Raises ``IncompleteListing`` before changing
-    any table when a tracked listing is incomplete.
+    ``landed`` is every landed response; those of run dates after ``run_date`` are
+    used only as far as later days are already loaded. Raises ``IncompleteListing``
+    before changing any table when a tracked listing is incomplete. ``redo`` loads a
+    finished day again. ``strict`` first checks the day's rows, and raises
+    ``ConstraintViolation`` before any table changes.
     """
     spark = wh.spark
     run_date = _date(run_date)
+    arrived = responses.arrivals(landed, run_date)
+    if redo or wh.arrived(run_date) != arrived:
+        wh.log(run_date, BEGIN, arrived)
     done = wh.done_steps(run_date)
     known = landed.filter(F.col("run_date") <= as_date(run_date))
+    later = [d for d in wh.dates_of("listing") if d > run_date]
+    next_month = (run_date.replace(day=1) + dt.timedelta(days=31)).replace(day=1)
+    month_closed = next_month in wh.dates_of("monthly_close")
+    known_later = landed.filter(F.col("run_date") <= as_date(max([run_date, *later])))
     tracked = wh.read("tracked_country_list")
     quarantine = f"{wh.root}/_quarantine"
+    if strict and "listing" not in done:
+        check_batches(wh, known, run_date)
 
     # The close reads only the stored history of the month before, so it does
     # not wait for this day's listings.
@@ -154,6 +191,8 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
         write_quarantine(spark, rejected, "now_playing", f"{quarantine}/now_playing.parquet")
         wh.overwrite_partition("now_playing", run_date, batch)
         batch.unpersist()
+        if month_closed:
+            store_month(wh, next_month)
 
     def new_movies() -> None:
         _step(wh, run_date, "added_ids", done, added_ids)
@@ -161,7 +200,7 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
         _step(wh, run_date, "append_movies", done, lambda: append_new_movies(wh, known, added))
 
     def reviews_table() -> DataFrame:
-        fetches = responses.complete_review_fetches(known, newest_only=True)
+        fetches = responses.complete_review_fetches(known_later, loads=[run_date, *later])
         refreshed = fetches.select("movie_id").distinct()
         fetched = flatten.review_elements(fetches).distinct()
         return maintain.replace_by_scope(wh.read("reviews"), fetched, refreshed)
@@ -175,8 +214,8 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date) -> set
     # steps, and a branch that fails leaves the others' work logged for the rerun.
     branches = [
         lambda: _step(wh, run_date, "listing", done, listing),
-        lambda: replace("genre", lambda: maintain.refresh_genres(wh.read("genre"), known, run_date)),
-        lambda: replace("genre_type", lambda: maintain.reload_genre_types(wh.read("genre_type"), known, run_date)),
+        lambda: replace("genre", lambda: maintain.refresh_genres(wh.read("genre"), known_later, run_date, later)),
+        lambda: replace("genre_type", lambda: maintain.reload_genre_types(wh.read("genre_type"), known_later)),
         new_movies,
         lambda: replace("reviews", reviews_table),
     ]

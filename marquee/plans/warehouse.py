@@ -19,13 +19,14 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources.tables import read_table, table_path
 
-RUN_LOG_SCHEMA = "finished_at timestamp_ntz, run_date date, step string"
+RUN_LOG_SCHEMA = "finished_at timestamp_ntz, arrived string, run_date date, step string"
+#: Log entries after which earlier ones no longer count: of the whole warehouse, and of one run date.
+SET_UP, BEGIN = "set_up", "begin"
 
 
 class Warehouse:
@@ -123,21 +124,37 @@ class Warehouse:
 
     # ---------------------------------------------------------------- run log
 
-    def log(self, run_date: dt.date | str, step: str) -> None:
-        """Record a finished step; writing it again for the same day and step is harmless."""
-        row = self.spark.createDataFrame(
-            [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),)], "finished_at timestamp_ntz"
-        )
+    def log(self, run_date: dt.date | str, step: str, arrived: str | None = None) -> None:
+        """Record a finished step; writing it again for the same day and step is harmless.
+
+        ``arrived`` tells which responses the day had when its load began.
+        """
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(now, arrived)], "finished_at timestamp_ntz, arrived string")
         row.coalesce(1).write.mode("overwrite").parquet(f"{self.log_path}/run_date={run_date}/step={step}")
 
-    def done_steps(self, run_date: dt.date | str) -> set[str]:
-        """Steps already finished for one run date (a handful of rows)."""
+    def _valid_log(self) -> list[Row]:
+        """Log entries since the last set-up (a handful of rows per loaded day)."""
         try:
-            log = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
+            rows = self.run_log().collect()
         except AnalysisException:
-            return set()
-        rows = log.filter(F.col("run_date") == F.lit(dt.date.fromisoformat(str(run_date)))).select("step").distinct()
-        return {r.step for r in rows.collect()}
+            return []
+        since = max((r.finished_at for r in rows if r.step == SET_UP), default=dt.datetime.min)
+        return [r for r in rows if r.finished_at > since]
+
+    def done_steps(self, run_date: dt.date | str) -> set[str]:
+        """Steps finished for one run date since its load last began."""
+        rows = [r for r in self._valid_log() if str(r.run_date) == str(run_date)]
+        since = max((r.finished_at for r in rows if r.step == BEGIN), default=dt.datetime.min)
+        return {r.step for r in rows if r.finished_at > since}
+
+    def arrived(self, run_date: dt.date | str) -> str | None:
+        """What the last load of a run date noted about its responses; None if none began."""
+        return next((r.arrived for r in self._valid_log() if r.step == BEGIN and str(r.run_date) == str(run_date)), None)
+
+    def dates_of(self, step: str) -> list[dt.date]:
+        """Run dates that ever finished a step since the last set-up, in order."""
+        return sorted({r.run_date for r in self._valid_log() if r.step == step})
 
     def run_log(self) -> DataFrame:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)

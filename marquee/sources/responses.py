@@ -15,6 +15,9 @@ task).
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,7 +199,7 @@ def listing_completeness(landed: DataFrame, tracked: DataFrame, run_date=None) -
     )
 
 
-def complete_review_fetches(landed: DataFrame, newest_only: bool = False) -> DataFrame:
+def complete_review_fetches(landed: DataFrame, newest_only: bool = False, loads: Sequence[dt.date] = ()) -> DataFrame:
     """Current reviews responses of each movie's latest completely fetched run date.
 
     Per movie (envelope id), take the latest run date on which some batch has a
@@ -204,17 +207,29 @@ def complete_review_fetches(landed: DataFrame, newest_only: bool = False) -> Dat
     current responses (with ``doc``), or those of every complete batch of that
     date. With ``newest_only`` a movie counts only if that is the latest run date with any
     reviews response, failed ones included, so an old fetch never replaces stored reviews.
+    With ``loads``, the dates of daily loads, the newest run date is judged as of each load,
+    and the last load for which a movie counts gives its fetch.
     """
     cur = current(landed, "reviews")
     pages = batch_pages(cur, ["movie_id", "run_date"]).filter(F.col("complete"))
+    if newest_only or loads:
+        asked = landed.filter(F.col("endpoint") == "reviews")
+        load = F.array_min(F.filter(F.array(*map(F.lit, loads)), lambda d: d >= F.col("run_date"))) if loads else F.lit(0)
+        newest = asked.withColumn("_load", load).filter(F.col("_load").isNotNull())
+        newest = newest.groupBy("movie_id", "_load").agg(F.max("run_date").alias("run_date"))
+        pages = pages.join(newest, ["movie_id", "run_date"], "left_semi")
     latest = pages.groupBy("movie_id").agg(F.max("run_date").alias("run_date"))
-    if newest_only:
-        asked = landed.filter(F.col("endpoint") == "reviews").groupBy("movie_id").agg(F.max("run_date").alias("run_date"))
-        latest = latest.join(asked, ["movie_id", "run_date"], "left_semi")
     chosen = pages.join(latest, ["movie_id", "run_date"]).select("movie_id", "run_date", "batch_id")
     return cur.join(chosen, ["movie_id", "run_date", "batch_id"], "left_semi")
 
 
+def arrivals(landed: DataFrame, run_date: dt.date) -> str:
+    """A digest of the responses landed for one run date; it changes when more arrive."""
+    rows = landed.filter(F.col("run_date") == F.lit(run_date))
+    seen = rows.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("response_id", "fetched_at", "http_status", "body")).alias("mix")).first()
+    return f"{seen.n}:{seen.mix}"
+
+
 # Plain-SQL statements of the same results, over a table named landed_responses.
 # ACCEPTED_CTE defines accepted_responses and current_responses for the others.
 ACCEPTED_CTE = """
