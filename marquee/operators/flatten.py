@@ -10,6 +10,9 @@ map-side combining, so a hot key never gathers its rows in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +30,13 @@ def unique_or_reject(rows: DataFrame, key: list[str], reason: str = "conflicting
     values = [c for c in rows.columns if c not in key]
     if not values:
         return rows.distinct(), rows.limit(0).withColumn("reason", F.lit(reason))
-    v = F.struct(*values)
-    grouped = rows.groupBy(*key).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    kept = grouped.filter(same).select(*key, *[F.col("_lo")[c].alias(c) for c in values]).select(*rows.columns)
+    # Bounds per column, not of whole rows: numbers and dates then aggregate by hash, without a sort.
+    bounds = [f(c).alias(f"_{name}_{c}") for c in values for name, f in (("lo", F.min), ("hi", F.max), ("n", F.count))]
+    grouped = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *bounds)
+    same = reduce(
+        and_, [F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}")) & F.col(f"_n_{c}").isin(F.lit(0), F.col("_rows")) for c in values]
+    )
+    kept = grouped.filter(same).select(*key, *[F.col(f"_lo_{c}").alias(c) for c in values]).select(*rows.columns)
     bad_keys = grouped.filter(~same).select(*[F.col(k).alias(f"_k_{k}") for k in key])
     rejected = rows.join(bad_keys, [rows[k].eqNullSafe(bad_keys[f"_k_{k}"]) for k in key], "left_semi")
     return kept, rejected.withColumn("reason", F.lit(reason))

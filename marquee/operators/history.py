@@ -102,10 +102,17 @@ select now_playing_date, countries, count(*) as movies from reach group by 1, 2
 def listing_summary(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per movie and tracked country: first and last date, days listed, peak popularity and its first date.
 
-    One aggregation: the peak is the maximum of (popularity, -day), which is
-    the largest popularity at its earliest date; NULL popularity never wins.
+    The peak is the maximum of (popularity, -day), which is the largest popularity
+    at its earliest date; NULL popularity never wins. One shuffle by movie and country serves both
+    aggregations: first to one row per date, by hash, then to the summary. A movie in
+    one country has at most a row per calendar day, so no task gets too much.
     """
-    rows = tracked_listings(now_playing.select("movie_id", "country_id", "now_playing_date", "popularity"), tracked)
+    listed = tracked_listings(now_playing.select("movie_id", "country_id", "now_playing_date", "popularity"), tracked)
+    rows = (
+        listed.repartition("movie_id", "country_code")
+        .groupBy("movie_id", "country_code", "now_playing_date")
+        .agg(F.max("popularity").alias("popularity"))
+    )
     peak = F.max(
         F.when(
             F.col("popularity").isNotNull(),
@@ -117,7 +124,7 @@ def listing_summary(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
         .agg(
             F.min("now_playing_date").alias("first_date"),
             F.max("now_playing_date").alias("last_date"),
-            F.count_distinct("now_playing_date").alias("days_listed"),
+            F.count("now_playing_date").alias("days_listed"),
             peak.alias("_peak"),
         )
         .select(

@@ -105,9 +105,11 @@ def top_review_authors(
     """Authors ranked by distinct reviews of movies playing per country and date.
 
     Reviews carry no date, so a review counts on every date and in every
-    country its movie is listed. The whole ranking is returned. Listing rows
-    are reduced to distinct (movie, country, date) before the join, so repeated
-    listing rows never multiply the review fan-out.
+    country its movie is listed. The whole ranking is returned.
+
+    Reviews filed under one movie, which nearly all are, are counted per movie and author before they
+    meet the listings, and the counts are added up. Only review ids filed
+    under several movies are joined one by one, to count each once.
     """
     listings = now_playing
     if date is not None:
@@ -117,11 +119,18 @@ def top_review_authors(
         .select("movie_id", "country_code", "now_playing_date")
         .distinct()
     )
-    written = reviews.select("movie_id", "review_id", "author").distinct()
+    group = ["author", "country_code", "now_playing_date"]
+    written = reviews.select("movie_id", "review_id", "author").filter(F.col("movie_id").isNotNull())
+    filed = written.groupBy("review_id", "author").agg(F.min("movie_id").alias("movie_id"), F.max("movie_id").alias("_last"))
+    once = filed.filter(F.col("movie_id") == F.col("_last")).groupBy("movie_id", "author").agg(F.count("review_id").alias("n"))
+    several = filed.filter(F.col("movie_id") != F.col("_last")).select(F.col("review_id").alias("_id"), F.col("author").alias("_by"))
+    shared = written.join(several, F.col("review_id").eqNullSafe(F.col("_id")) & F.col("author").eqNullSafe(F.col("_by")), "left_semi")
+    counted = listed.join(once, "movie_id").select(*group, "n")
+    counted_shared = listed.join(shared, "movie_id").groupBy(*group).agg(F.count_distinct("review_id").alias("n"))
     return (
-        listed.join(written, "movie_id")
-        .groupBy("author", "country_code", "now_playing_date")
-        .agg(F.count_distinct("review_id").alias("count_country_reviews"))
+        counted.unionByName(counted_shared)
+        .groupBy(*group)
+        .agg(F.sum("n").alias("count_country_reviews"))
         .orderBy(
             F.desc("count_country_reviews"),
             F.asc("country_code"),
