@@ -195,7 +195,7 @@ def _append_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
     landed = read_table(spark, folder, "landed_responses")
     added_path = f"{wh.root}/_work/added_movie_ids.parquet"
     maintain.added_movie_ids(wh.read("movie"), landed).write.parquet(added_path)
-    daily.append_new_movies(wh, landed, spark.read.schema("movie_id bigint").parquet(added_path))
+    daily.append_new_movies(wh, landed, spark.read.schema("movie_id bigint").parquet(added_path), "all")
     return wh.read(table)
 
 
@@ -245,14 +245,18 @@ def reload_genre_types(spark: SparkSession, folder: str, run_date: str = "2021-0
 
 
 def replace_daily_snapshot(spark: SparkSession, folder: str, run_date: str = "2021-05-30") -> DataFrame:
-    """One run date of the listing history replaced by its landed listings, if all arrived."""
-    wh = _warehouse_copy(spark, folder, "replace-daily-snapshot", ["now_playing"])
-    landed, tracked = _t(spark, folder, "landed_responses", "tracked_country_list")
-    if maintain.incomplete_listings(landed, tracked, run_date).isEmpty():
-        batch, rejected = maintain.listing_batch(landed, tracked, run_date)
-        write_quarantine(spark, rejected, "now_playing", f"{wh.root}/_quarantine/now_playing.parquet")
-        wh.overwrite_partition("now_playing", run_date, batch)
-    return wh.read("now_playing")
+    """One run date of the listing history replaced by its landed listings, if all arrived.
+
+    Only that date's partition is written; the other dates are read where they are stored.
+    """
+    stored, landed, tracked = _t(spark, folder, "now_playing", "landed_responses", "tracked_country_list")
+    if not maintain.incomplete_listings(landed, tracked, run_date).isEmpty():
+        return stored
+    wh = Warehouse(spark, new_run_dir(spark, "replace-daily-snapshot"))
+    batch, rejected = maintain.listing_batch(landed, tracked, run_date)
+    wh.quarantine("now_playing", rejected, run_date)
+    wh.overwrite_partition("now_playing", run_date, batch)
+    return maintain.replace_daily_snapshot(stored, wh.read("now_playing"), run_date)
 
 
 def seed_tracked_countries(spark: SparkSession, folder: str, run_date: str = "2019-06-01") -> DataFrame:
@@ -268,9 +272,10 @@ def monthly_movie_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_close(spark: SparkSession, folder: str, run_date: str = "2021-06-01") -> DataFrame:
     """Store the previous month's rollup in the monthly table; returns that month's stored rows."""
-    wh = _warehouse_copy(spark, folder, "monthly-close", ["now_playing", "tracked_country_list", "monthly_country_movie_count"])
-    daily.store_month(wh, run_date)
+    wh = _warehouse_copy(spark, folder, "monthly-close", ["monthly_country_movie_count"])
     month = maintain.year_month_of(run_date)
+    rows = maintain.monthly_close(*_t(spark, folder, "now_playing", "tracked_country_list"), run_date)
+    wh.overwrite_partition("monthly_country_movie_count", month, rows)
     return wh.read("monthly_country_movie_count").filter(F.col("year_month") == month)
 
 

@@ -1,8 +1,7 @@
 """Table maintenance without row-level updates: anti-join and union.
 
 Parquet has no DELETE or MERGE, so every change is stated as the table it
-produces: *insert if absent* (new keys appended, stored rows untouched),
-*replace by scope* (stored rows of the refreshed keys dropped, fetched rows
+produces: *replace by scope* (stored rows of the refreshed keys dropped, fetched rows
 added) and *replace a partition* (one date of the listing history). Scopes
 come from good responses, not from flattened rows, so a good empty response
 clears old rows and a failed one leaves them.
@@ -31,12 +30,6 @@ from marquee.sources import responses
 from marquee.sources.responses import ACCEPTED_CTE, LISTING_COMPLETENESS_SQL
 
 
-def insert_if_absent(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Stored rows unchanged (with their repeats), plus batch rows whose key is not stored."""
-    new = batch.join(stored.select(*key).distinct(), key, "left_anti")
-    return stored.unionByName(new.select(*stored.columns))
-
-
 def replace_by_scope(stored: DataFrame, batch: DataFrame, scope: DataFrame) -> DataFrame:
     """Stored rows outside ``scope`` (a DataFrame of key columns) unchanged, plus ``batch``."""
     keys = scope.columns
@@ -80,28 +73,6 @@ def added_credits(movie: DataFrame, landed: DataFrame) -> DataFrame:
     return credits_of(landed, added_movie_ids(movie, landed))
 
 
-def append_movies(movie: DataFrame, landed: DataFrame) -> DataFrame:
-    """Stored movies unchanged plus details of the movies being added."""
-    rows, _ = flatten.flatten_movies(added_details(movie, landed))
-    return movie.unionByName(rows)
-
-
-def append_companies(production_company: DataFrame, movie: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored companies plus those of every movie being added; returns (table, rejected)."""
-    rows, rejected = flatten.flatten_companies(added_details(movie, landed))
-    return insert_if_absent(production_company, rows, ["movie_id", "company_id"]), rejected
-
-
-def append_cast(movie_cast: DataFrame, movie: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows, rejected = flatten.flatten_cast(added_credits(movie, landed))
-    return insert_if_absent(movie_cast, rows, ["movie_id", "cast_id"]), rejected
-
-
-def append_crew(crew: DataFrame, movie: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows, rejected = flatten.flatten_crew(added_credits(movie, landed))
-    return insert_if_absent(crew, rows, ["movie_id", "credit_id"]), rejected
-
-
 def missing_movies(now_playing: DataFrame, movie: DataFrame) -> DataFrame:
     """Distinct listed movie ids (any date, any country) with no stored movie row."""
     return now_playing.select("movie_id").distinct().join(movie.select("movie_id"), "movie_id", "left_anti")
@@ -154,7 +125,7 @@ def replace_daily_snapshot(now_playing: DataFrame, batch: DataFrame, run_date: s
 
     Stored rows of ``run_date`` all go, even when the batch is empty.
     """
-    kept = now_playing.filter(F.col("now_playing_date") != as_date(run_date))
+    kept = now_playing.filter(~F.col("now_playing_date").eqNullSafe(as_date(run_date)))
     return kept.unionByName(batch.select(*now_playing.columns))
 
 
@@ -188,11 +159,6 @@ def monthly_close(now_playing: DataFrame, tracked: DataFrame, run_date: str | dt
     return monthly_movie_count(month, tracked)
 
 
-def store_monthly_count(stored: DataFrame, month_rows: DataFrame, month_key: int) -> DataFrame:
-    """The monthly table with one month's rows replaced; other months untouched."""
-    return stored.filter(F.col("year_month") != F.lit(month_key)).unionByName(month_rows.select(*stored.columns))
-
-
 # ------------------------------------------------------------ seeds and plans
 
 

@@ -40,7 +40,6 @@ from marquee.operators import checks, flatten, maintain
 from marquee.plans.warehouse import BEGIN, SET_UP, Warehouse
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources import responses
-from marquee.sources.quarantine import write_quarantine
 
 
 class IncompleteListing(Exception):
@@ -92,7 +91,7 @@ def initialize_warehouse(
     wh.write("full_country_list", full_country_list)
     wh.write("current_language", maintain.seed_language(wh.spark, run_date))
     wh.write("genre_type", genres)
-    write_quarantine(wh.spark, rejected, "genre_type", f"{wh.root}/_quarantine/genre_type.parquet")
+    wh.quarantine("genre_type", rejected, run_date)
     return wh.read("genre_type")
 
 
@@ -155,7 +154,6 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     month_closed = next_month in wh.dates_of("monthly_close")
     known_later = landed.filter(F.col("run_date") <= as_date(max([run_date, *later])))
     tracked = wh.read("tracked_country_list")
-    quarantine = f"{wh.root}/_quarantine"
     if strict and "listing" not in done:
         check_batches(wh, known, run_date)
 
@@ -186,18 +184,21 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
             done.add("added_ids")
 
     def listing() -> None:
-        batch, rejected = maintain.listing_batch(known, tracked, run_date)
-        batch = batch.persist()
-        write_quarantine(spark, rejected, "now_playing", f"{quarantine}/now_playing.parquet")
-        wh.overwrite_partition("now_playing", run_date, batch)
-        batch.unpersist()
+        # Kept and rejected rows come from one parse of the day's pages.
+        pages = responses.current(known.filter(F.col("run_date") == as_date(run_date)), "now_playing").persist()
+        try:
+            batch, rejected = flatten.flatten_now_playing(pages, tracked)
+            wh.quarantine("now_playing", rejected, run_date)
+            wh.overwrite_partition("now_playing", run_date, batch)
+        finally:
+            pages.unpersist()
         if month_closed:
             store_month(wh, next_month)
 
     def new_movies() -> None:
         _step(wh, run_date, "added_ids", done, added_ids)
         added = spark.read.schema("movie_id bigint").parquet(added_path)
-        _step(wh, run_date, "append_movies", done, lambda: append_new_movies(wh, known, added))
+        _step(wh, run_date, "append_movies", done, lambda: append_new_movies(wh, known, added, run_date))
 
     def reviews_table() -> DataFrame:
         fetches = responses.complete_review_fetches(known_later, loads=[run_date, *later])
@@ -223,23 +224,29 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     return done
 
 
-def append_new_movies(wh: Warehouse, landed: DataFrame, added: DataFrame) -> None:
+def append_new_movies(wh: Warehouse, landed: DataFrame, added: DataFrame, load: dt.date | str) -> None:
     """Append companies, cast and crew of the ``added`` movies, then the movies themselves.
 
     Every append keeps stored rows and adds only keys not yet stored, so a
-    rerun after a stop anywhere in here adds nothing twice.
+    rerun after a stop anywhere in here adds nothing twice. ``load`` names the load whose rejected rows are kept.
     """
-    spark = wh.spark
-    quarantine = f"{wh.root}/_quarantine"
     # The parsed responses of the added movies feed seven writes; keep them for this step.
     details = maintain.details_of(landed, added).persist()
     credits = maintain.credits_of(landed, added).persist()
+    try:
+        _append_parsed(wh, details, credits, load)
+    finally:
+        details.unpersist()
+        credits.unpersist()
+
+
+def _append_parsed(wh: Warehouse, details: DataFrame, credits: DataFrame, load: dt.date | str) -> None:
     companies, bad_c = flatten.flatten_companies(details)
     cast, bad_cast = flatten.flatten_cast(credits)
     crew, bad_crew = flatten.flatten_crew(credits)
 
     def append_child(name: str, rows: DataFrame, bad: DataFrame, key: list[str]) -> None:
-        write_quarantine(spark, bad, name, f"{quarantine}/{name}.parquet")
+        wh.quarantine(name, bad, load)
         stored = wh.read(name)
         wh.append(name, rows.join(stored.select(*key).distinct(), key, "left_anti"))
 
@@ -252,10 +259,8 @@ def append_new_movies(wh: Warehouse, landed: DataFrame, added: DataFrame) -> Non
         ]
     )
     rows, bad_m = flatten.flatten_movies(details)
-    write_quarantine(spark, bad_m, "movie", f"{quarantine}/movie.parquet")
+    wh.quarantine("movie", bad_m, load)
     wh.append("movie", rows.join(wh.read("movie").select("movie_id"), "movie_id", "left_anti"))
-    details.unpersist()
-    credits.unpersist()
 
 
 def store_month(wh: Warehouse, run_date: str | dt.date) -> None:

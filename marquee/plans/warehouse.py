@@ -112,6 +112,10 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def quarantine(self, name: str, rejected: DataFrame, load: dt.date | str) -> None:
+        """Keep the rows of one load that were rejected; loading it again replaces them."""
+        rejected.write.mode("overwrite").parquet(f"{self.root}/_quarantine/{name}.parquet/load={load}")
+
     def stage(self, name: str, df: DataFrame) -> None:
         """Write a complete new version of a table to staging."""
         spec = TABLES[name]

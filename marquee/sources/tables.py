@@ -8,8 +8,6 @@ writer inferred, and Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schemas import TABLES
@@ -23,18 +21,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table with its declared schema."""
     spec = TABLES[name]
     return spark.read.schema(spec.schema).parquet(table_path(folder, name)).select(*spec.column_names)
-
-
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {n: read_table(spark, folder, n) for n in names}
-
-
-def work_keys(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Keys the daily process works from: tracked (id, code) pairs and every stored movie id.
-
-    They stay DataFrames; nothing is collected to the Spark driver.
-    """
-    return {
-        "tracked": read_table(spark, folder, "tracked_country_list").select("country_id", "country_code"),
-        "movie_ids": read_table(spark, folder, "movie").select("movie_id").distinct(),
-    }

@@ -1,23 +1,27 @@
 """Landed listing responses as a stream: current responses, snapshot rows and running counts.
 
 The landed-responses folder is read with Structured Streaming's file source.
-A streaming aggregation keeps, per request, the accepted response fetched last
-(its listing elements only, not the raw body) in Spark's state store; each
-micro-batch's updated requests are written by ``foreachBatch`` to an
-epoch-numbered folder, overwritten if that epoch is replayed. Offsets and state
-live in the checkpoint location, so a restarted query continues where it
-stopped: nothing is lost and nothing counted twice. Rejected responses are
-written by a second query to a file sink (exactly once) as they arrive.
-
-The state holds one entry per request ever seen; with ``state_days`` set, a
-watermark on the run date lets Spark drop requests older than that many days.
+Each micro-batch writes its accepted responses, the last fetched per request and
+only their listing elements, to a table partitioned by run date and epoch; an
+epoch that is replayed overwrites what it wrote before. Offsets live in the
+checkpoint location, so a restarted query continues where it stopped: nothing is
+lost and nothing counted twice. Rejected responses are written by a second query
+to a file sink (exactly once) as they arrive.
+
+Which response of a request is current is decided when the table is read, over
+the epochs of the run dates asked for. So the stream holds no state that grows,
+and a response counts however late it lands.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions import as_date
 from marquee.operators import flatten
 from marquee.schemas import REQUEST_KEY, TABLES
 from marquee.sources import responses
@@ -32,38 +36,22 @@ def _landed_stream(spark: SparkSession, source: str, max_files: int | None) -> D
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def _current_listing_updates(stream: DataFrame, state_days: int | None) -> DataFrame:
-    """Per request: the best accepted listing response so far, as an update stream."""
-    listings = stream.filter(F.col("endpoint") == "now_playing").filter(F.col("http_status") == 200)
-    ok = listings.filter(responses.is_accepted("now_playing")).select(
-        *REQUEST_KEY, "fetched_at", "response_id", responses.parse_body("now_playing").alias("doc")
-    )
-    if state_days:
-        ok = ok.withColumn("_day", F.col("run_date").cast("timestamp")).withWatermark("_day", f"{state_days} days")
-        keys = [*REQUEST_KEY, "_day"]
-    else:
-        keys = REQUEST_KEY
-    rank = F.struct("fetched_at", "response_id")
-    return ok.groupBy(*keys).agg(
-        F.max(rank).alias("best"),
-        F.max_by(F.struct(F.col("doc.results").alias("results"), F.col("doc.total_pages").alias("total_pages")), rank).alias("doc"),
-    )
+def _accepted_listings(landed: DataFrame) -> DataFrame:
+    """Accepted listing responses with only what the snapshot and the counts need of them."""
+    doc = F.struct(F.col("doc.results").alias("results"), F.col("doc.total_pages").alias("total_pages"))
+    return responses.accepted(landed, "now_playing").select(*REQUEST_KEY, "fetched_at", "response_id", doc.alias("doc"))
 
 
 def _latest_current(spark: SparkSession, updates_dir: str, run_dates: list | None = None) -> DataFrame:
     """Current response per request from all epochs written so far (the best one wins).
 
-    Updates are partitioned by run date, so naming ``run_dates`` reads only
-    those partitions of every epoch.
+    Naming ``run_dates`` reads only their partitions.
     """
-    rows = spark.read.parquet(updates_dir)
+    landed = spark.createDataFrame([], TABLES["landed_responses"].schema)
+    rows = spark.read.schema(_accepted_listings(landed).schema).parquet(updates_dir)
     if run_dates is not None:
-        rows = rows.filter(F.col("run_date").isin(run_dates))
-    cur = responses.latest_per(
-        rows.select(*REQUEST_KEY, F.col("best.fetched_at").alias("fetched_at"), F.col("best.response_id").alias("response_id"), "doc"),
-        REQUEST_KEY,
-    )
-    return cur
+        rows = rows.filter(reduce(or_, [F.col("run_date").eqNullSafe(as_date(d)) for d in run_dates], F.lit(False)))
+    return responses.latest_per(rows, REQUEST_KEY)
 
 
 def _start_quarantine(stream: DataFrame, out: str, checkpoint: str, trigger: dict):
@@ -84,13 +72,12 @@ def run_listing_stream(
     tracked: DataFrame | None = None,
     with_counts: bool = False,
     max_files: int | None = None,
-    state_days: int | None = None,
     available_now: bool = True,
 ) -> dict[str, str]:
     """Run (or resume) the listing stream over ``source``; returns the folders it writes.
 
     ``work_dir`` holds the checkpoints and outputs; running again with the same
-    folder resumes from the saved offsets and state. With ``with_counts``,
+    folder resumes from the saved offsets. With ``with_counts``,
     every micro-batch also recomputes the counts of the (run date, country)
     groups it touched and writes them under ``counts``.
     """
@@ -105,20 +92,21 @@ def run_listing_stream(
     stream = _landed_stream(spark, source, max_files)
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.drop("_day")
-        batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{paths['updates']}/epoch={epoch}")
+        latest = responses.latest_per(batch, REQUEST_KEY).withColumn("epoch", F.lit(epoch))
+        writer = latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("run_date", "epoch").parquet(paths["updates"])
         if with_counts and tracked is not None:
             # The run dates one micro-batch touches are a handful of days.
-            written = batch.sparkSession.read.parquet(f"{paths['updates']}/epoch={epoch}")
-            days = [r.run_date for r in written.select("run_date").distinct().collect()]
-            touched = written.select("run_date", "region").distinct()
+            touched = batch.select("run_date", "region").distinct().persist()
+            days = [r.run_date for r in touched.select("run_date").distinct().collect()]
             current = _latest_current(batch.sparkSession, paths["updates"], days).join(touched, ["run_date", "region"], "left_semi")
             counts = daily_counts(current, tracked)
             counts.write.mode("overwrite").parquet(f"{paths['counts']}/epoch={epoch}")
+            touched.unpersist()
 
     q1 = (
-        _current_listing_updates(stream, state_days)
-        .writeStream.outputMode("update")
+        _accepted_listings(stream)
+        .writeStream.outputMode("append")
         .option("checkpointLocation", paths["checkpoint"])
         .foreachBatch(write_epoch)
         .trigger(**trigger)
@@ -126,8 +114,13 @@ def run_listing_stream(
     )
     q2 = _start_quarantine(stream, paths["quarantine"], paths["quarantine_checkpoint"], trigger)
     if available_now:
-        q1.awaitTermination()
-        q2.awaitTermination()
+        try:
+            q1.awaitTermination()
+            q2.awaitTermination()
+        finally:
+            # After a failure of one, the other doesn't run on unwatched.
+            for query in (q1, q2):
+                query.stop()
     return paths
 
 

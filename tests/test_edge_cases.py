@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from marquee.operators import flatten, maintain
+from marquee.plans import daily
 from marquee.plans.warehouse import Warehouse
 from marquee.schemas import TABLES
 from marquee.session import new_run_dir
@@ -117,14 +118,39 @@ def test_details_without_credits_wait_for_the_rerun(spark):
     ]
     credits = [("credits", None, 50, 1, 200, {"id": 50, "cast": [], "crew": []}), ("credits", None, 40, 1, 500, {"success": False})]
     landed = _landed(spark, details + credits)
-    added = sorted(r.movie_id for r in maintain.added_movie_ids(movie, landed).collect())
-    assert added == [50]
-    rows = {r.movie_id: r for r in maintain.append_movies(movie, landed).collect()}
+    wh = Warehouse(spark, new_run_dir(spark, "added-movies"))
+    wh.write("movie", movie)
+    for name in ("production_company", "movie_cast", "crew"):
+        wh.create_empty(name)
+
+    def append(responses_so_far):
+        added = [r.movie_id for r in maintain.added_movie_ids(wh.read("movie"), responses_so_far).collect()]
+        daily.append_new_movies(wh, responses_so_far, spark.createDataFrame([(m,) for m in added], "movie_id bigint"), DAY)
+        return added
+
+    assert append(landed) == [50]
+    rows = {r.movie_id: r for r in wh.read("movie").collect()}
     assert sorted(rows) == [10, 50]
     assert rows[50].budget == 3_000_000_000 and rows[50].release_date is None
-    companies, _ = maintain.append_companies(_table(spark, "production_company", []), movie, landed)
-    assert [(r.movie_id, r.company_id, r.origin_country) for r in companies.collect()] == [(50, 1, None)]
+    assert [(r.movie_id, r.company_id, r.origin_country) for r in wh.read("production_company").collect()] == [(50, 1, None)]
     # credits of 40 arrive in a later retry: the rerun adds it, and nothing twice
     retry = _landed(spark, details + credits + [("credits", None, 40, 1, 200, {"id": 40, "cast": [], "crew": []})])
-    again = maintain.append_movies(movie.unionByName(_table(spark, "movie", [tuple(rows[50])])), retry)
-    assert sorted(r.movie_id for r in again.collect()) == [10, 40, 50]
+    assert append(retry) == [40]
+    assert sorted(r.movie_id for r in wh.read("movie").collect()) == [10, 40, 50]
+
+
+def test_differing_repeats_are_quarantined_once_however_often_a_day_is_loaded(spark):
+    # made-up listing: 1 comes twice alike, 2 with two popularities, 3 once without one
+    def listed(movie_id, popularity):
+        return {"id": movie_id, "vote_count": 5, "vote_average": None, "popularity": popularity, "genre_ids": []}
+
+    results = [listed(1, 2.0), listed(1, 2.0), listed(2, 1.0), listed(2, 3.0), listed(3, 4.0), listed(3, None)]
+    landed = _landed(spark, [("now_playing", "GB", None, 1, 200, _listing(results)), ("genres", None, None, None, 200, {"genres": []})])
+    wh = Warehouse(spark, new_run_dir(spark, "rejected"))
+    daily.initialize_warehouse(wh, _table(spark, "full_country_list", [(1, "GB", "United Kingdom")]), landed, DAY)
+    for _ in range(2):
+        daily.daily_load(wh, landed, DAY, redo=True)
+    assert [(r.movie_id, r.popularity) for r in wh.read("now_playing").collect()] == [(1, 2.0)]
+    rejected = spark.read.parquet(f"{wh.root}/_quarantine/now_playing.parquet").collect()
+    assert {r.reason for r in rejected} == {"conflicting_key"}
+    assert sorted((r.movie_id, r.popularity or 0.0) for r in rejected) == [(2, 1.0), (2, 3.0), (3, 0.0), (3, 4.0)]

@@ -71,6 +71,10 @@ def test_monthly_close_prunes_date_partitions(spark, small_dir):
     assert "now_playing_date" in filters and "2019-06-01" in filters and "2019-06-30" in filters
 
 
+def test_listing_rows_aggregate_by_hash(spark, small_dir):
+    assert "SortAggregate" not in _plan(jobs.clean_now_playing(spark, small_dir))
+
+
 @pytest.mark.parametrize("job", ANALYTICAL, ids=[j.__name__ for j in ANALYTICAL])
 def test_analytical_job_runs_without_python(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
