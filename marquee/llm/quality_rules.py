@@ -1,8 +1,9 @@
 """Quality rules: fixed limits first, then robust multivariate outliers per language and source.
 
 What is normal differs by language and source, so each has its own estimate of centre and
-covariance: the minimum covariance determinant, the mean and covariance of that large part of the
-documents that lies closest together. Junk can't distort it. Documents far from the
+covariance: the minimum covariance determinant, the mean and covariance of that half of the
+documents that lies closest together. Documents with equal statistics count once, so neither copies
+of a junk page nor up to half of the distinct documents can distort it. Documents far from the
 centre by Mahalanobis distance are rejected.
 
 The estimate concentrates in steps. Each step sums the documents' statistics by group and by
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.common import BLANKS, fresh_name, slices, with_row_key
+from marquee.llm.common import BLANKS, fresh_name, join_groups, slices, with_row_key
 from marquee.session import staged
 
 MIN_WORDS = 20
@@ -35,8 +36,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: Least standard deviation of each entry of the statistic vector. Most clean documents have no
 #: symbols or repeats at all, and this is the spread that still counts as normal.
 LEAST_SPREAD = (0.04, 0.04, 0.05, 0.05, 0.12, 0.05)
-#: Part of a group's documents that the estimate rests on.
-CORE = 0.75
+#: Part of a group's distinct vectors that the estimate rests on. Up to as many others can't distort it.
+CORE = 0.5
 STEPS = 5
 #: Squared distances beyond this quantile of their normal distribution are outliers.
 TAIL = 1e-9
@@ -154,46 +155,58 @@ def squared_distance(entries: int) -> Column:
     return total
 
 
-def _estimate(spark, found: list[tuple[str, np.ndarray, np.ndarray]]) -> DataFrame:
-    rows = []
-    for home, centre, covariance in found:
-        whiten = np.linalg.inv(np.linalg.cholesky(covariance + np.diag(np.square(LEAST_SPREAD))))
-        rows.append((home, centre.tolist(), whiten[np.tril_indices(len(centre))].tolist()))
-    return F.broadcast(spark.createDataFrame(rows, "home string, centre array<double>, whiten array<double>"))
+def whitened(moments: DataFrame) -> DataFrame:
+    """Turns each group's ``covariance`` (lower triangle, row by row) into ``whiten``, which gives distances their scale."""
+    schema = "home string, size long, centre array<double>, whiten array<double>"
+    lower = np.tril_indices(len(LEAST_SPREAD))
 
-
-def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Centre and whitening matrix per ``home``, from stored rows with a vector ``x``.
-
-    The first estimate is by medians and quartiles of each entry. A step then takes the closest
-    three quarters of a group's rows, to within a twelfth of their distance, and their mean and covariance.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for triangle in batch["covariance"].to_pylist():
+                covariance = np.diag(np.square(LEAST_SPREAD))
+                covariance[lower] += triangle
+                found.append(np.linalg.inv(np.linalg.cholesky(covariance))[lower].tolist())
+            whiten = pa.array(found, pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch["home"], batch["size"], batch["centre"], whiten], names=["home", "size", "centre", "whiten"])
+
+    return moments.select("home", "size", "centre", "covariance").mapInArrow(run, schema)
+
+
+def first_estimates(vectors: DataFrame) -> DataFrame:
+    """Centre and whitening matrix per ``home`` by the median of each entry and the median distance from it."""
+    entries = range(len(LEAST_SPREAD))
+    medians = F.array(*(F.percentile_approx(F.col("x")[k], 0.5, 1000) for k in entries))
+    groups = vectors.groupBy("home").agg(F.count("*").alias("size"), F.sum("documents").alias("documents"), medians.alias("centre"))
+    centres = staged(groups.where(F.col("documents") >= LEAST_ESTIMATE).drop("documents"), "medians")
+    off = [F.percentile_approx(F.abs(F.col("x")[k] - F.col("centre")[k]), 0.5, 1000) for k in entries]
+    spreads = join_groups(vectors, centres, "home", "size").groupBy("home").agg(F.first("size").alias("size"), F.first("centre").alias("centre"), F.array(*off).alias("off"))
+    covariance = F.array(*(F.pow(1.4826 * F.col("off")[i], 2) if i == j else F.lit(0.0) for i in entries for j in range(i + 1)))
+    return staged(whitened(spreads.withColumn("covariance", covariance)), "estimates")
+
+
+def robust_estimates(vectors: DataFrame) -> DataFrame:
+    """Centre and whitening matrix per ``home``, from stored distinct vectors ``x`` and how many ``documents`` have each.
+
+    A step takes the closest half of a group's vectors, and their mean and covariance. Vectors are ordered by
+    distance to within a twelfth of it; those that tie at the border count in part.
     """
-    spark, entries = rows.sparkSession, len(LEAST_SPREAD)
-    quartiles = [F.percentile_approx(F.col("x")[k], [0.25, 0.5, 0.75], 1000).alias(f"q{k}") for k in range(entries)]
-    found = []
-    for row in rows.groupBy("home").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= LEAST_ESTIMATE).collect():
-        q = np.array([row[f"q{k}"] for k in range(entries)])
-        found.append((row.home, q[:, 1], np.diag(np.square((q[:, 2] - q[:, 0]) / 1.349))))
+    entries = len(LEAST_SPREAD)
     pairs = [(i, j) for i in range(entries) for j in range(i + 1)]
-    sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(entries)]
-    sums += [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"p{k}") for k, (i, j) in enumerate(pairs)]
+    sums = {f"s{i}": F.col("x")[i] for i in range(entries)} | {f"p{k}": F.col("x")[i] * F.col("x")[j] for k, (i, j) in enumerate(pairs)}
     core = chi_squared_quantile(1 - CORE, entries)
     widen = CORE / (1 - chi_squared_tail(core, entries + 2))
-    for _ in range(STEPS if found else 0):
-        measured = rows.join(_estimate(spark, found), "home").withColumn("ring", F.floor(F.log(squared_distance(entries) + 1e-6) * 6))
-        rings = measured.groupBy("home", "ring").agg(F.count("*").alias("n"), *sums)
-        group = Window.partitionBy("home")
-        inner = F.sum("n").over(group.orderBy("ring").rowsBetween(Window.unboundedPreceding, -1))
-        chosen = rings.withColumn("inner", F.coalesce(inner, F.lit(0))).withColumn("all", F.sum("n").over(group))
-        parts = chosen.where(F.col("inner") < CORE * F.col("all")).groupBy("home").agg(*(F.sum(c).alias(c) for c in rings.columns if c not in ("home", "ring")))
-        found = []
-        for row in parts.collect():
-            centre = np.array([row[f"s{i}"] for i in range(entries)]) / row.n
-            covariance = np.zeros((entries, entries))
-            for k, (i, j) in enumerate(pairs):
-                covariance[i, j] = covariance[j, i] = row[f"p{k}"] / row.n - centre[i] * centre[j]
-            found.append((row.home, centre, covariance * widen))
-    return _estimate(spark, found)
+    inner = F.coalesce(F.sum("n").over(Window.partitionBy("home").orderBy("ring").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    mean = [F.col(f"s{i}") / F.col("n") for i in range(entries)]
+    covariance = [(F.col(f"p{k}") / F.col("n") - mean[i] * mean[j]) * widen for k, (i, j) in enumerate(pairs)]
+    estimates = first_estimates(vectors)
+    for _ in range(STEPS):
+        measured = join_groups(vectors, estimates, "home", "size").withColumn("ring", F.floor(F.log(squared_distance(entries) + 1e-6) * 6))
+        rings = measured.groupBy("home", "size", "ring").agg(F.count("*").alias("n"), *(F.sum(x).alias(c) for c, x in sums.items()))
+        parts = rings.withColumn("part", F.least(F.lit(1.0), (CORE * F.col("size") - inner) / F.col("n"))).where("part > 0")
+        cores = parts.groupBy("home", "size").agg(*(F.sum(F.col("part") * F.col(c)).alias(c) for c in ("n", *sums)))
+        estimates = staged(whitened(cores.select("home", "size", F.array(*mean).alias("centre"), F.array(*covariance).alias("covariance"))), "estimates")
+    return estimates
 
 
 def judged(stored: DataFrame) -> DataFrame:
@@ -202,7 +215,8 @@ def judged(stored: DataFrame) -> DataFrame:
     ``stored`` is a stored table with ``counts``, ``lang`` and ``source``.
     """
     homed = estimation_groups(stored).withColumn("x", F.array(*statistic_vector("counts"))).withColumn("base_failed", base_failed("counts"))
-    estimates = robust_estimates(staged(homed.where("not base_failed").select("home", "x"), "statistic-vectors"))
+    vectors = homed.where("not base_failed").groupBy("home", "x").agg(F.count("*").alias("documents"))
+    estimates = F.broadcast(robust_estimates(staged(vectors, "statistic-vectors")).drop("size"))
     limit = chi_squared_quantile(TAIL, len(LEAST_SPREAD))
     measured = homed.join(estimates, "home", "left").withColumn("distance", squared_distance(len(LEAST_SPREAD)))
     far = F.coalesce(F.col("distance") > limit, F.lit(False))

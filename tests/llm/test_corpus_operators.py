@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from pathlib import Path
 
@@ -107,6 +108,15 @@ def test_symbols_are_outliers(spark):
     assert {r.doc_id for r in quality_rules.judge_documents(docs).where("not base_failed and not kept").collect()} == {79}
 
 
+def test_copies_of_junk_stay_outliers(spark):
+    """The texts are made up: prose of varied length, and one page full of symbols that a third of the rows repeat."""
+    draw = random.Random(0).randrange
+    prose = [" ".join(f"{'word' * draw(1, 4)}{'A' * (draw(7) == 0)}{j}" for j in range(40 + k)) for k in range(240)]
+    junk = " ".join(f"w{j}###" for j in range(60))
+    docs = spark.createDataFrame([(k, t, "en", "s") for k, t in enumerate(prose + [junk] * 120)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.drop_rejected(docs).collect()} == set(range(240))
+
+
 def test_labellers_are_weighed():
     votes = np.array([[1, 1, 1], [-1, -1, 0], [1, 1, -1]])
     good, right = quality_model.posteriors(votes, np.array([80, 15, 5]))
