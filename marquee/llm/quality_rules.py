@@ -1,7 +1,7 @@
 """Quality rules: fixed limits first, then robust multivariate outliers per language and source.
 
-What is normal differs by language and source, so each has its own estimate of centre and
-covariance: the minimum covariance determinant, the mean and covariance of that half of the
+What is normal differs by language and source, so each that is large enough has its own estimate of centre and
+covariance, and others are judged by that of their language or of all documents. It is the minimum covariance determinant, the mean and covariance of that half of the
 documents that lies closest together. Documents with equal statistics count once, so neither copies
 of a junk page nor up to half of the distinct documents can distort it. Documents far from the
 centre by Mahalanobis distance are rejected.
@@ -41,11 +41,13 @@ CORE = 0.5
 STEPS = 5
 #: Squared distances beyond this quantile of their normal distribution are outliers.
 TAIL = 1e-9
-#: A language and source with fewer documents than this, or than a ten-thousandth of all, is judged with the rest of
-#: its language, and a small rest with all other small ones. So at most 10,000 estimates exist on each level.
+#: A language and source with fewer distinct vectors within the limits than this, or than a ten-thousandth of all documents,
+#: is judged by the estimate over its whole language, and a language with fewer by that over all documents.
 LEAST_GROUP, GROUPS = 200, 10_000
-#: With fewer documents than this nothing is an outlier.
+#: With fewer documents than this within the limits, all together, nothing is an outlier.
 LEAST_ESTIMATE = 50
+#: The group of all documents.
+EVERYTHING = "{}"
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
@@ -133,16 +135,10 @@ def chi_squared_quantile(tail: float, df: int) -> float:
     return high
 
 
-def estimation_groups(rows: DataFrame) -> DataFrame:
-    """Adds ``home``, the group whose estimate judges the row: language and source, language, or all other rows."""
-    total = rows.count()
-    least = max(LEAST_GROUP, total // GROUPS)
-    homed = rows.withColumn("home", F.lit(None).cast("string"))
-    for level in (F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))):
-        named = homed.withColumn("level", F.when(F.col("home").isNull(), level))
-        large = named.where("home is null").groupBy("level").count().where(F.col("count") >= least).select("level", F.col("level").alias("found"))
-        homed = named.join(F.broadcast(large), "level", "left").withColumn("home", F.coalesce("home", "found")).drop("level", "found")
-    return homed.withColumn("home", F.coalesce("home", F.lit("rest")))
+def group_names() -> Column:
+    """The groups a document belongs to, smallest first: its language and source, its language, all documents."""
+    nulls = {"ignoreNullFields": "false"}
+    return F.array(F.to_json(F.struct("lang", "source"), nulls), F.to_json(F.struct("lang"), nulls), F.lit(EVERYTHING))
 
 
 def squared_distance(entries: int) -> Column:
@@ -173,19 +169,20 @@ def whitened(moments: DataFrame) -> DataFrame:
     return moments.select("home", "size", "centre", "covariance").mapInArrow(run, schema)
 
 
-def first_estimates(vectors: DataFrame) -> DataFrame:
+def first_estimates(vectors: DataFrame, least: int) -> DataFrame:
     """Centre and whitening matrix per ``home`` by the median of each entry and the median distance from it."""
     entries = range(len(LEAST_SPREAD))
     medians = F.array(*(F.percentile_approx(F.col("x")[k], 0.5, 1000) for k in entries))
     groups = vectors.groupBy("home").agg(F.count("*").alias("size"), F.sum("documents").alias("documents"), medians.alias("centre"))
-    centres = staged(groups.where(F.col("documents") >= LEAST_ESTIMATE).drop("documents"), "medians")
+    enough = (F.col("size") >= least) | ((F.col("home") == EVERYTHING) & (F.col("documents") >= LEAST_ESTIMATE))
+    centres = staged(groups.where(enough).drop("documents"), "medians")
     off = [F.percentile_approx(F.abs(F.col("x")[k] - F.col("centre")[k]), 0.5, 1000) for k in entries]
     spreads = join_groups(vectors, centres, "home", "size").groupBy("home").agg(F.first("size").alias("size"), F.first("centre").alias("centre"), F.array(*off).alias("off"))
     covariance = F.array(*(F.pow(1.4826 * F.col("off")[i], 2) if i == j else F.lit(0.0) for i in entries for j in range(i + 1)))
     return staged(whitened(spreads.withColumn("covariance", covariance)), "estimates")
 
 
-def robust_estimates(vectors: DataFrame) -> DataFrame:
+def robust_estimates(vectors: DataFrame, least: int) -> DataFrame:
     """Centre and whitening matrix per ``home``, from stored distinct vectors ``x`` and how many ``documents`` have each.
 
     A step takes the closest half of a group's vectors, and their mean and covariance. Vectors are ordered by
@@ -199,7 +196,7 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     inner = F.coalesce(F.sum("n").over(Window.partitionBy("home").orderBy("ring").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     mean = [F.col(f"s{i}") / F.col("n") for i in range(entries)]
     covariance = [(F.col(f"p{k}") / F.col("n") - mean[i] * mean[j]) * widen for k, (i, j) in enumerate(pairs)]
-    estimates = first_estimates(vectors)
+    estimates = first_estimates(vectors, least)
     for _ in range(STEPS):
         measured = join_groups(vectors, estimates, "home", "size").withColumn("ring", F.floor(F.log(squared_distance(entries) + 1e-6) * 6))
         rings = measured.groupBy("home", "size", "ring").agg(F.count("*").alias("n"), *(F.sum(x).alias(c) for c, x in sums.items()))
@@ -209,18 +206,29 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     return estimates
 
 
+def nearest_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """For each language and source (``own``, with its number of ``members``) the estimate of its smallest group that has one."""
+    cells = rows.groupBy("groups").agg(F.count("*").alias("members"))
+    named = cells.select(F.col("groups")[0].alias("own"), "members", F.posexplode("groups").alias("level", "home"))
+    nearest = F.min_by(F.struct("centre", "whiten"), F.when(F.col("whiten").isNotNull(), F.col("level")))
+    found = named.join(estimates, "home", "left").groupBy("own", "members").agg(nearest.alias("nearest"))
+    return found.select("own", "members", "nearest.centre", "nearest.whiten")
+
+
 def judged(stored: DataFrame) -> DataFrame:
-    """Adds ``base_failed``, ``distance`` (squared; null if too few documents are alike to tell) and ``kept``.
+    """Adds ``base_failed``, ``distance`` (squared; null if there are too few documents to tell) and ``kept``.
 
     ``stored`` is a stored table with ``counts``, ``lang`` and ``source``.
     """
-    homed = estimation_groups(stored).withColumn("x", F.array(*statistic_vector("counts"))).withColumn("base_failed", base_failed("counts"))
-    vectors = homed.where("not base_failed").groupBy("home", "x").agg(F.count("*").alias("documents"))
-    estimates = F.broadcast(robust_estimates(staged(vectors, "statistic-vectors")).drop("size"))
+    least = max(LEAST_GROUP, stored.count() // GROUPS)
+    rows = stored.withColumn("groups", group_names()).withColumn("x", F.array(*statistic_vector("counts"))).withColumn("base_failed", base_failed("counts"))
+    vectors = rows.where("not base_failed").select(F.explode("groups").alias("home"), "x").groupBy("home", "x").agg(F.count("*").alias("documents"))
+    estimates = robust_estimates(staged(vectors, "statistic-vectors"), least)
+    nearest = staged(nearest_estimates(rows, estimates), "nearest-estimates")
     limit = chi_squared_quantile(TAIL, len(LEAST_SPREAD))
-    measured = homed.join(estimates, "home", "left").withColumn("distance", squared_distance(len(LEAST_SPREAD)))
+    measured = join_groups(rows.withColumn("own", F.col("groups")[0]), nearest, "own", "members").withColumn("distance", squared_distance(len(LEAST_SPREAD)))
     far = F.coalesce(F.col("distance") > limit, F.lit(False))
-    return measured.withColumn("kept", ~F.col("base_failed") & ~far).drop("home", "x", "centre", "whiten")
+    return measured.withColumn("kept", ~F.col("base_failed") & ~far).drop("own", "members", "groups", "x", "centre", "whiten")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

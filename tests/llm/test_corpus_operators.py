@@ -117,6 +117,19 @@ def test_copies_of_junk_stay_outliers(spark):
     assert {r.doc_id for r in quality_rules.drop_rejected(docs).collect()} == set(range(240))
 
 
+def counted(spark, documents, source, **own):
+    """Made-up counts of documents that differ little, apart from those given."""
+    usual = {"n_words": 200, "word_chars": F.col("id") % 100 + 900, "n_capitals": F.col("id") % 7 + 20}
+    counts = F.struct(*((F.lit(0) + (usual | own).get(c, 0)).cast("long").alias(c) for c in quality_rules.COUNTS))
+    return spark.range(documents).select(F.lit("en").alias("lang"), F.lit(source).alias("source"), counts.alias("counts"))
+
+
+def test_sources_with_few_usable_documents_are_judged(spark):
+    parts = counted(spark, 1000, "large"), counted(spark, 960, "short", n_words=3), counted(spark, 39, "short"), counted(spark, 1, "short", n_symbols=300)
+    judged = quality_rules.judged(parts[0].union(parts[1]).union(parts[2]).union(parts[3])).where("not base_failed")
+    assert {(r.source, r.kept): r["count"] for r in judged.groupBy("source", "kept").count().collect()} == {("large", True): 1000, ("short", True): 39, ("short", False): 1}
+
+
 def test_labellers_are_weighed():
     votes = np.array([[1, 1, 1], [-1, -1, 0], [1, 1, -1]])
     good, right = quality_model.posteriors(votes, np.array([80, 15, 5]))
