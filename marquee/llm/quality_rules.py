@@ -41,9 +41,9 @@ CORE = 0.5
 STEPS = 5
 #: Squared distances beyond this quantile of their normal distribution are outliers.
 TAIL = 1e-9
-#: A language and source with fewer distinct vectors within the limits than this, or than a ten-thousandth of all documents,
-#: is judged by the estimate over its whole language, and a language with fewer by that over all documents.
-LEAST_GROUP, GROUPS = 200, 10_000
+#: A language and source with fewer distinct vectors within the limits than this is judged by the estimate over its
+#: whole language, and a language with fewer by that over all documents. However large the table, the number is the same.
+LEAST_GROUP = 200
 #: With fewer documents than this within the limits, all together, nothing is an outlier.
 LEAST_ESTIMATE = 50
 #: The group of all documents.
@@ -169,12 +169,12 @@ def whitened(moments: DataFrame) -> DataFrame:
     return moments.select("home", "size", "centre", "covariance").mapInArrow(run, schema)
 
 
-def first_estimates(vectors: DataFrame, least: int) -> DataFrame:
+def first_estimates(vectors: DataFrame) -> DataFrame:
     """Centre and whitening matrix per ``home`` by the median of each entry and the median distance from it."""
     entries = range(len(LEAST_SPREAD))
     medians = F.array(*(F.percentile_approx(F.col("x")[k], 0.5, 1000) for k in entries))
     groups = vectors.groupBy("home").agg(F.count("*").alias("size"), F.sum("documents").alias("documents"), medians.alias("centre"))
-    enough = (F.col("size") >= least) | ((F.col("home") == EVERYTHING) & (F.col("documents") >= LEAST_ESTIMATE))
+    enough = (F.col("size") >= LEAST_GROUP) | ((F.col("home") == EVERYTHING) & (F.col("documents") >= LEAST_ESTIMATE))
     centres = staged(groups.where(enough).drop("documents"), "medians")
     off = [F.percentile_approx(F.abs(F.col("x")[k] - F.col("centre")[k]), 0.5, 1000) for k in entries]
     spreads = join_groups(vectors, centres, "home", "size").groupBy("home").agg(F.first("size").alias("size"), F.first("centre").alias("centre"), F.array(*off).alias("off"))
@@ -182,7 +182,7 @@ def first_estimates(vectors: DataFrame, least: int) -> DataFrame:
     return staged(whitened(spreads.withColumn("covariance", covariance)), "estimates")
 
 
-def robust_estimates(vectors: DataFrame, least: int) -> DataFrame:
+def robust_estimates(vectors: DataFrame) -> DataFrame:
     """Centre and whitening matrix per ``home``, from stored distinct vectors ``x`` and how many ``documents`` have each.
 
     A step takes the closest half of a group's vectors, and their mean and covariance. Vectors are ordered by
@@ -196,7 +196,7 @@ def robust_estimates(vectors: DataFrame, least: int) -> DataFrame:
     inner = F.coalesce(F.sum("n").over(Window.partitionBy("home").orderBy("ring").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     mean = [F.col(f"s{i}") / F.col("n") for i in range(entries)]
     covariance = [(F.col(f"p{k}") / F.col("n") - mean[i] * mean[j]) * widen for k, (i, j) in enumerate(pairs)]
-    estimates = first_estimates(vectors, least)
+    estimates = first_estimates(vectors)
     for _ in range(STEPS):
         measured = join_groups(vectors, estimates, "home", "size").withColumn("ring", F.floor(F.log(squared_distance(entries) + 1e-6) * 6))
         rings = measured.groupBy("home", "size", "ring").agg(F.count("*").alias("n"), *(F.sum(x).alias(c) for c, x in sums.items()))
@@ -220,10 +220,9 @@ def judged(stored: DataFrame) -> DataFrame:
 
     ``stored`` is a stored table with ``counts``, ``lang`` and ``source``.
     """
-    least = max(LEAST_GROUP, stored.count() // GROUPS)
     rows = stored.withColumn("groups", group_names()).withColumn("x", F.array(*statistic_vector("counts"))).withColumn("base_failed", base_failed("counts"))
     vectors = rows.where("not base_failed").select(F.explode("groups").alias("home"), "x").groupBy("home", "x").agg(F.count("*").alias("documents"))
-    estimates = robust_estimates(staged(vectors, "statistic-vectors"), least)
+    estimates = robust_estimates(staged(vectors, "statistic-vectors"))
     nearest = staged(nearest_estimates(rows, estimates), "nearest-estimates")
     limit = chi_squared_quantile(TAIL, len(LEAST_SPREAD))
     measured = join_groups(rows.withColumn("own", F.col("groups")[0]), nearest, "own", "members").withColumn("distance", squared_distance(len(LEAST_SPREAD)))

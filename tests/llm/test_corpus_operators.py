@@ -130,6 +130,12 @@ def test_sources_with_few_usable_documents_are_judged(spark):
     assert {(r.source, r.kept): r["count"] for r in judged.groupBy("source", "kept").count().collect()} == {("large", True): 1000, ("short", True): 39, ("short", False): 1}
 
 
+def test_a_source_keeps_its_estimate_in_a_large_table(spark):
+    others = counted(spark, 1000, "large").union(counted(spark, 4_000_000, "short", n_words=3))
+    judged = quality_rules.judged(others.union(counted(spark, 300, "figures", n_digits=500)))
+    assert judged.where("source = 'figures' and kept").count() == 300
+
+
 def test_labellers_are_weighed():
     votes = np.array([[1, 1, 1], [-1, -1, 0], [1, 1, -1]])
     good, right = quality_model.posteriors(votes, np.array([80, 15, 5]))
