@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from string import punctuation
 
 import numpy as np
@@ -38,7 +39,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 LEAST_SPREAD = (0.04, 0.04, 0.05, 0.05, 0.12, 0.05)
 #: Part of a group's distinct vectors that the estimate rests on. Up to as many others can't distort it.
 CORE = 0.5
-STEPS = 5
+#: An estimate is done when a step lowers the logarithm of its determinant by less than this.
+LEAST_FALL = 0.01
 #: Squared distances beyond this quantile of their normal distribution are outliers.
 TAIL = 1e-9
 #: A language and source with fewer distinct vectors within the limits than this is judged by the estimate over its
@@ -153,7 +155,7 @@ def squared_distance(entries: int) -> Column:
 
 def whitened(moments: DataFrame) -> DataFrame:
     """Turns each group's ``covariance`` (lower triangle, row by row) into ``whiten``, which gives distances their scale."""
-    schema = "home string, size long, centre array<double>, whiten array<double>"
+    schema = T.StructType([T.StructField("whiten", f.dataType) if f.name == "covariance" else f for f in moments.schema.fields])
     lower = np.tril_indices(len(LEAST_SPREAD))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +166,15 @@ def whitened(moments: DataFrame) -> DataFrame:
                 covariance[lower] += triangle
                 found.append(np.linalg.inv(np.linalg.cholesky(covariance))[lower].tolist())
             whiten = pa.array(found, pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch["home"], batch["size"], batch["centre"], whiten], names=["home", "size", "centre", "whiten"])
+            columns = [whiten if name == "covariance" else batch[name] for name in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return moments.select("home", "size", "centre", "covariance").mapInArrow(run, schema)
+    return moments.mapInArrow(run, schema)
+
+
+def log_determinant() -> Column:
+    """Of the covariance, from the diagonal of ``whiten``."""
+    return -2 * sum((F.log(F.col("whiten")[k * (k + 3) // 2]) for k in range(len(LEAST_SPREAD))), F.lit(0.0))
 
 
 def first_estimates(vectors: DataFrame) -> DataFrame:
@@ -179,14 +187,15 @@ def first_estimates(vectors: DataFrame) -> DataFrame:
     off = [F.percentile_approx(F.abs(F.col("x")[k] - F.col("centre")[k]), 0.5, 1000) for k in entries]
     spreads = join_groups(vectors, centres, "home", "size").groupBy("home").agg(F.first("size").alias("size"), F.first("centre").alias("centre"), F.array(*off).alias("off"))
     covariance = F.array(*(F.pow(1.4826 * F.col("off")[i], 2) if i == j else F.lit(0.0) for i in entries for j in range(i + 1)))
-    return staged(whitened(spreads.withColumn("covariance", covariance)), "estimates")
+    return staged(whitened(spreads.select("home", "size", "centre", covariance.alias("covariance"))), "estimates")
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
     """Centre and whitening matrix per ``home``, from stored distinct vectors ``x`` and how many ``documents`` have each.
 
     A step takes the closest half of a group's vectors, and their mean and covariance. Vectors are ordered by
-    distance to within a twelfth of it; those that tie at the border count in part.
+    distance to within a twelfth of it; those that tie at the border count in part. Steps go on for each group
+    until its determinant stops falling. That is the least near its start, which may not be the least of all.
     """
     entries = len(LEAST_SPREAD)
     pairs = [(i, j) for i in range(entries) for j in range(i + 1)]
@@ -196,14 +205,19 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     inner = F.coalesce(F.sum("n").over(Window.partitionBy("home").orderBy("ring").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     mean = [F.col(f"s{i}") / F.col("n") for i in range(entries)]
     covariance = [(F.col(f"p{k}") / F.col("n") - mean[i] * mean[j]) * widen for k, (i, j) in enumerate(pairs)]
-    estimates = first_estimates(vectors)
-    for _ in range(STEPS):
-        measured = join_groups(vectors, estimates, "home", "size").withColumn("ring", F.floor(F.log(squared_distance(entries) + 1e-6) * 6))
-        rings = measured.groupBy("home", "size", "ring").agg(F.count("*").alias("n"), *(F.sum(x).alias(c) for c, x in sums.items()))
+    moving = first_estimates(vectors).withColumn("log_det", F.lit(math.inf))
+    done = [moving.where("false")]
+    while not moving.isEmpty():
+        measured = join_groups(vectors, moving, "home", "size").withColumn("ring", F.floor(F.log(squared_distance(entries) + 1e-6) * 6))
+        rings = measured.groupBy("home", "size", "log_det", "ring").agg(F.count("*").alias("n"), *(F.sum(x).alias(c) for c, x in sums.items()))
         parts = rings.withColumn("part", F.least(F.lit(1.0), (CORE * F.col("size") - inner) / F.col("n"))).where("part > 0")
-        cores = parts.groupBy("home", "size").agg(*(F.sum(F.col("part") * F.col(c)).alias(c) for c in ("n", *sums)))
-        estimates = staged(whitened(cores.select("home", "size", F.array(*mean).alias("centre"), F.array(*covariance).alias("covariance"))), "estimates")
-    return estimates
+        cores = parts.groupBy("home", "size", "log_det").agg(*(F.sum(F.col("part") * F.col(c)).alias(c) for c in ("n", *sums)))
+        made = whitened(cores.select("home", "size", F.col("log_det").alias("before"), F.array(*mean).alias("centre"), F.array(*covariance).alias("covariance")))
+        stepped = staged(made.withColumn("log_det", log_determinant()), "estimates")
+        falls = F.col("before") - F.col("log_det") >= LEAST_FALL
+        done.append(stepped.where(~falls).drop("before"))
+        moving = stepped.where(falls).drop("before")
+    return reduce(DataFrame.unionByName, done).select("home", "centre", "whiten")
 
 
 def nearest_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
