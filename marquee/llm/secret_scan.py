@@ -26,7 +26,7 @@ KNOWN_FORMS = (
 )
 TOKEN = "[A-Za-z0-9+/_=-]"
 #: A whole long token with a digit, or with small and capital letters; a plain word isn't tested.
-CANDIDATE = f"(?<!{TOKEN})(?={TOKEN}{{20}})(?={TOKEN}*[0-9]|{TOKEN}*[a-z]{TOKEN}*[A-Z]){TOKEN}++"
+CANDIDATE = f"(?<!{TOKEN})(?={TOKEN}{{16}})(?={TOKEN}*[0-9]|{TOKEN}*[a-z]{TOKEN}*[A-Z]){TOKEN}++"
 SPANS = "array<struct<start:int,end:int,text:string>>"
 
 #: Encodings by what a token consists of, with their alphabets in order.
@@ -40,7 +40,8 @@ ENCODINGS = (
 EQUAL_PAIRS, CLASS_CHANGES, NEIGHBOURS = 0.07, 0.15, 0.5
 #: Expected share of ordinary tokens among the finds.
 FALSE_FINDS = 0.001
-LENGTH_CLASSES = (28, 40, 64)
+#: Lengths at which a further class of tokens begins; the first has those of 16 to 19 characters.
+LENGTH_CLASSES = (20, 28, 40, 64)
 
 
 def located(text: Column, pattern: str) -> Column:

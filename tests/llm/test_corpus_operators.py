@@ -148,6 +148,14 @@ def test_secrets_have_exact_places(docs):
     assert not any(spans[k] for k in range(9))
 
 
+def test_short_random_keys_are_found(spark):
+    """The key is made up; the other tokens are names and dates joined by hyphens, of much the same length."""
+    texts = ["key q7RzK2mXv9TbL4wP here", "in Saint-Petersburg there", "the well-known-town2 road", "on 2021-05-24-report day"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secret_scan.scan_secrets(docs).collect()}
+    assert spans == {0: [("random", 4, 20)], 1: [], 2: [], 3: []}
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = [None, "no url", "HTTP://A.COM/en/x?y", "http://b.net/es/", "http://xnet/es/", "https://casino-bets.org/slots/free-bet"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
