@@ -12,7 +12,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_pairs, exact_dedup, mixing, near_copies, quality_model, quality_rules, secret_scan, token_records, url_filter, warc
+from marquee.llm import (
+    byte_pairs,
+    exact_dedup,
+    mixing,
+    near_copies,
+    phrases,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    shingle_join,
+    token_records,
+    url_filter,
+    warc,
+)
 from marquee.session import new_run_dir
 
 END_ID = 2
@@ -102,3 +115,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archive(pages, out, date="2020-01-01T00:00:00Z")
     keys = pages.select(warc.capture_key(F.col("url"), F.col("page_id")).alias("key"))
     return warc.read_captures(spark, out, keys).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
