@@ -188,3 +188,21 @@ def test_empty_tables(docs):
 
 def test_words_are_split_at_ascii_blanks_only():
     assert "a\xa0b\x85c".encode().split() == [re.findall(r"[^\x20\x09-\x0D]+", "a\xa0b\x85c")[0].encode()]
+
+
+def test_secrets_in_long_texts(spark):
+    """Texts of a megabyte, made up of random tokens, one run of letters, and known forms among emoji, against plain Python."""
+    rng = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    tokens = [("".join(rng.choices(letters, k=24)) if k % 3 else "".join(rng.choices("0123456789abcdef", k=40))) for k in range(30_000)]
+    texts = [" ".join(tokens), "".join(rng.choices(letters[26:52], k=1_000_000)), "é😀 " * 9 + "password = 'abc123' " * 600 + "f" * 30]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.spans for r in secret_scan.scan_secrets(rows).collect()}
+    for k, text in enumerate(texts):
+        forms = (("assign", r"password = 'abc123"), ("hex", "[0-9a-f]{24,}"))
+        known = sorted((m.start(), m.end(), kind) for kind, form in forms for m in re.finditer(form, text))
+        assert [(s.start, s.end, s.kind) for s in found[k] if s.kind != "random"] == known
+    assert found[1] == []
+    places = {(s.start, s.end) for s in found[0]}
+    wanted = [(m.start(), m.end()) for m in re.finditer(r"\S+", texts[0])]
+    assert places <= set(wanted) and len(places) > 0.98 * len(wanted)
