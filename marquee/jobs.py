@@ -21,6 +21,7 @@ from marquee.sources import delimited, responses
 from marquee.sources.quarantine import write_quarantine
 from marquee.sources.tables import read_table, table_path
 from marquee.streaming import listings
+from marquee.streaming.store import ResponseStore
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -298,10 +299,22 @@ def _run_dates(landed: DataFrame) -> list:
     return [r.run_date for r in landed.select("run_date").distinct().orderBy("run_date").collect()]
 
 
+def _parsed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed responses, parsed once into a store of their own."""
+    store = ResponseStore(spark, new_run_dir(spark, "responses"))
+    store.take_in(table_path(folder, "landed_responses"))
+    return store.read()
+
+
+def ingest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses taken into typed tables; and, per day of arrival, which run dates and endpoints they change."""
+    return responses.arrival_changes(_parsed_responses(spark, folder))
+
+
 def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed run date loaded in order into a copy of the stored warehouse; row counts after."""
     wh = _warehouse_copy(spark, folder, "daily-load", WAREHOUSE_TABLES)
-    landed = read_table(spark, folder, "landed_responses")
+    landed = _parsed_responses(spark, folder)
     daily.load_days(wh, landed, _run_dates(landed))
     return daily.table_summary(spark, wh)
 
@@ -309,7 +322,7 @@ def daily_load(spark: SparkSession, folder: str) -> DataFrame:
 def rerun_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every run date loaded, then each rerun from its log; the tables end as one clean run leaves them."""
     wh = _warehouse_copy(spark, folder, "rerun-daily-load", WAREHOUSE_TABLES)
-    landed = read_table(spark, folder, "landed_responses")
+    landed = _parsed_responses(spark, folder)
     days = _run_dates(landed)
     daily.load_days(wh, landed, days)
     daily.load_days(wh, landed, days)

@@ -27,6 +27,8 @@ BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 LONGEST, LEAST, TOP = 5, 100, 2000
 #: The bitmap of frequent fingerprints has two to this power bits, 8 MB.
 BITS = 26
+#: Bytes of text in which phrases are read back at once.
+READ_BYTES = 1 << 18
 #: Spark's bitmap functions work on this many bits at a time.
 BITMAP_BITS = 32768
 
@@ -129,7 +131,7 @@ def read_phrases(rows: DataFrame, bitmap: np.ndarray, bits: int, longest: int, l
     known = rows.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=READ_BYTES):
             words = hash_words(batch["text"], BLANKS, BREAKS)
             numbers = word_numbers(words)
             seeds = batch["seed"].to_numpy().view(np.uint64)

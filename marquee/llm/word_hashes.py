@@ -8,7 +8,6 @@ hashed without a loop over them. Arithmetic is modulo 2**64.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 #: Odd multipliers of the two polynomials: over the bytes of a word, and over the words of a sequence.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 #: Bytes of text hashed at once; a longer text is taken alone.
-TEXT_BYTES = 1 << 21
+TEXT_BYTES = 1 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -33,16 +32,17 @@ class Words(NamedTuple):
     hashes: np.ndarray
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, count: int) -> np.ndarray:
-    factors = np.full(count, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors, dtype=np.uint64)
+#: Powers of each base made so far; the longest text sets how many.
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, count: int) -> np.ndarray:
     """``base`` to the powers 0, 1, ... modulo 2**64."""
-    return _powers(base % 2**64, 1 << max(count, 1).bit_length())[:count]
+    if base not in _POWERS or len(_POWERS[base]) < count:
+        factors = np.full(count + count // 4 + 1, base, np.uint64)
+        factors[0] = 1
+        _POWERS[base] = np.cumprod(factors, dtype=np.uint64)
+    return _POWERS[base][:count]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -30,12 +30,8 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def _probe_schema(endpoint: str) -> T.StructType:
-    """Only the main fields of an endpoint as raw text, plus the corrupt-record slot.
-
-    As text, a mistyped value inside a field doesn't make the whole response malformed.
-    """
-    fields = [T.StructField(f, T.StringType()) for f in MAIN_FIELDS[endpoint]]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
+    """Only the main fields of an endpoint as raw text, so that a mistyped value inside one doesn't make the response malformed."""
+    return T.StructType([T.StructField(f, T.StringType()) for f in MAIN_FIELDS[endpoint]])
 
 
 def parse_body(endpoint: str, body: str | Column = "body", with_corrupt: bool = False) -> Column:
@@ -47,9 +43,13 @@ def parse_body(endpoint: str, body: str | Column = "body", with_corrupt: bool =
 
 
 def _checks(endpoint: str) -> tuple[Column, Column]:
-    """(malformed, main_field_present) for one endpoint, from the probe parse."""
-    p = F.from_json(F.col("body"), _probe_schema(endpoint), _JSON_OPTIONS)
-    malformed = p.isNull() | p[CORRUPT].isNotNull()
+    """(malformed, main_field_present) for one endpoint, from the probe parse.
+
+    Read as the only element of an array, a body is refused if anything follows its object.
+    """
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_probe_schema(endpoint)), {"mode": "PERMISSIVE"})
+    p = F.get(bodies, F.lit(0))
+    malformed = p.isNull() | (F.size(bodies) != 1)
     present = F.lit(True)
     for f in MAIN_FIELDS[endpoint]:
         present = present & p[f].isNotNull()
@@ -78,7 +78,7 @@ def rejection_reason() -> Column:
 
 def read_responses(landed: DataFrame) -> DataFrame:
     """Every landed response with its envelope, ``accepted`` and a rejection ``reason``."""
-    reason = rejection_reason()
+    reason = F.col("reason") if is_parsed(landed) else rejection_reason()
     return landed.select(*ENVELOPE, reason.alias("reason")).select(
         *ENVELOPE, F.col("reason").isNull().alias("accepted"), "reason"
     )
@@ -90,6 +90,21 @@ def is_accepted(endpoint: str) -> Column:
     return ~malformed & present
 
 
+def is_parsed(landed: DataFrame) -> bool:
+    """Whether these are responses as ``parsed`` gives them, not raw ones."""
+    return "body_digest" in landed.columns
+
+
+def parsed(landed: DataFrame) -> DataFrame:
+    """Every response with its envelope, rejection ``reason``, and what it holds in the column of its endpoint (``doc_details``, ...).
+
+    Every function here takes such rows in place of raw ones, and then parses nothing. ``body_digest`` tells whether two bodies are the same text.
+    """
+    judged = landed.withColumn("reason", rejection_reason())
+    docs = [F.when(F.col("reason").isNull() & (F.col("endpoint") == e), parse_body(e, with_corrupt=True)).alias(f"doc_{e}") for e in ENDPOINTS]
+    return judged.select(*ENVELOPE, "http_status", "reason", F.sha2("body", 256).alias("body_digest"), *docs)
+
+
 def accepted(landed: DataFrame, endpoint: str) -> DataFrame:
     """Accepted responses of one endpoint, with the parsed body in ``doc``.
 
@@ -99,6 +114,8 @@ def accepted(landed: DataFrame, endpoint: str) -> DataFrame:
     ``doc._corrupt_record`` holds the body for reporting).
     """
     rows = landed.filter(F.col("endpoint") == F.lit(endpoint)).filter(F.col("http_status") == 200)
+    if is_parsed(landed):
+        return rows.filter(F.col("reason").isNull()).select(*ENVELOPE, F.col(f"doc_{endpoint}").alias("doc"))
     rows = rows.filter(is_accepted(endpoint))
     return rows.select(*ENVELOPE, parse_body(endpoint, with_corrupt=True).alias("doc"))
 
@@ -226,10 +243,33 @@ def complete_review_fetches(landed: DataFrame, newest_only: bool = False, loads:
 def arrivals(landed: DataFrame, run_date: dt.date) -> str:
     """A digest of the responses landed for one run date; it changes when more arrive."""
     rows = landed.filter(F.col("run_date") == F.lit(run_date))
-    seen = rows.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("response_id", "fetched_at", "http_status", "body")).alias("mix")).first()
+    body = "body_digest" if is_parsed(landed) else F.sha2("body", 256)
+    seen = rows.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("response_id", "fetched_at", "http_status", body)).alias("mix")).first()
     return f"{seen.n}:{seen.mix}"
 
 
+def arrival_changes(landed: DataFrame) -> DataFrame:
+    """What each day's arrivals change: per arrival date, run date and endpoint the responses that landed, and the requests
+    that got their first current response (``new_requests``) or one with another body (``changed_requests``).
+
+    A day's last accepted response to a request is the one current at its end. So each request keeps one row per arrival date, and
+    is compared with its arrival date before. A run date needs loading again only if a request of it is new or changed.
+    """
+    rows = (landed if is_parsed(landed) else parsed(landed)).withColumn("arrival_date", F.to_date("fetched_at"))
+    groups = ["arrival_date", "run_date", "endpoint"]
+    landed_counts = rows.groupBy(*groups).agg(F.count("*").alias("responses"))
+    good = rows.filter(F.col("reason").isNull())
+    latest = F.max(F.struct("fetched_at", "response_id", "body_digest"))["body_digest"].alias("body_digest")
+    by_day = good.groupBy(*REQUEST_KEY, "arrival_date").agg(latest)
+    before = F.lag("body_digest").over(Window.partitionBy(*REQUEST_KEY).orderBy("arrival_date"))
+    compared = by_day.withColumn("before", before)
+    changes = compared.groupBy(*groups).agg(
+        F.count_if(F.col("before").isNull()).alias("new_requests"), F.count_if(F.col("before") != F.col("body_digest")).alias("changed_requests")
+    )
+    joined = landed_counts.join(changes, groups, "left")
+    return joined.select(*groups, "responses", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("new_requests", "changed_requests")))
+
+
 # Plain-SQL statements of the same results, over a table named landed_responses.
 # ACCEPTED_CTE defines accepted_responses and current_responses for the others.
 ACCEPTED_CTE = """

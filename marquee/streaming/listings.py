@@ -27,7 +27,8 @@ from marquee.schemas import REQUEST_KEY, TABLES
 from marquee.sources import responses
 
 
-def _landed_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+def landed_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Landed responses as a stream of files; each file is read once per checkpoint."""
     reader = spark.readStream.schema(TABLES["landed_responses"].schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -89,7 +90,7 @@ def run_listing_stream(
         "quarantine_checkpoint": f"{work_dir}/_checkpoints/quarantine",
     }
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    stream = _landed_stream(spark, source, max_files)
+    stream = landed_stream(spark, source, max_files)
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
         latest = responses.latest_per(batch, REQUEST_KEY).withColumn("epoch", F.lit(epoch))
