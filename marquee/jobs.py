@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators import checks, diffs, flatten, history, maintain, people, questions, relational
+from marquee.operators import catalogue, checks, diffs, flatten, history, landing_checks, maintain, people, questions, relational
 from marquee.plans import daily
 from marquee.plans.warehouse import Warehouse, copy_warehouse
 from marquee.schemas import CHECKED_TABLES, TABLES, WAREHOUSE_TABLES
-from marquee.session import new_run_dir, shared_dir
+from marquee.session import new_run_dir, shared_dir, staged
 from marquee.sources import delimited, responses
 from marquee.sources.quarantine import write_quarantine
 from marquee.sources.tables import read_table, table_path
@@ -170,6 +170,11 @@ def check_length(spark: SparkSession, folder: str, strict: bool = False) -> Data
     return report
 
 
+def check_landed_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules that each run date's landed rows break, checked before they would reach the warehouse."""
+    return landing_checks.check_landed_batch(_parsed_responses(spark, folder), read_table(spark, folder, "tracked_country_list"))
+
+
 def clean_now_playing(spark: SparkSession, folder: str) -> DataFrame:
     kept, rejected = checks.clean_now_playing(read_table(spark, folder, "now_playing"))
     write_quarantine(spark, rejected, "now_playing")
@@ -606,3 +611,23 @@ def genre_rating_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_budget(spark: SparkSession, folder: str) -> DataFrame:
     return history.genre_budget(*_t(spark, folder, "movie", "genre", "genre_type"))
+
+
+# ---------------------------------------------------------- what a film site serves
+
+
+def movie_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete record per stored movie, from all warehouse tables."""
+    names = ("movie", "genre", "genre_type", "crew", "movie_cast", "production_company", "reviews", "now_playing", "tracked_country_list")
+    return catalogue.movie_catalogue(*_t(spark, folder, *names))
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies most like each stored movie in people and genres."""
+    traits = catalogue.movie_traits(*_t(spark, folder, "movie", "movie_cast", "crew", "genre"))
+    return catalogue.similar_movies(staged(traits, "movie-traits"))
+
+
+def forecast_popularity(spark: SparkSession, folder: str, cutoff: str = "2021-05-24") -> DataFrame:
+    """Popularity a week after ``cutoff`` of every movie playing then, per tracked country."""
+    return catalogue.forecast_popularity(*_t(spark, folder, "now_playing", "tracked_country_list"), cutoff)

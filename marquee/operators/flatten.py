@@ -83,10 +83,15 @@ def flatten_now_playing(current_listings: DataFrame, tracked: DataFrame) -> tupl
     Overlapping pages that repeat a movie identically give one row; differing
     repeats are all rejected. Returns (rows, rejected).
     """
-    codes = (tracked.select("country_id", F.col("country_code").alias("region")))
-    rows = (
+    rows = snapshot_elements(current_listings, tracked).filter(F.col("movie_id").isNotNull())
+    return unique_or_reject(rows, ["movie_id", "country_id", "now_playing_date"])
+
+
+def snapshot_elements(current_listings: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Every element of a tracked country's listings with the columns of a snapshot row."""
+    codes = tracked.select("country_id", F.col("country_code").alias("region"))
+    return (
         listing_elements(current_listings)
-        .filter(F.col("id").isNotNull())
         .join(codes, "region")
         .select(
             F.col("id").alias("movie_id"),
@@ -97,7 +102,6 @@ def flatten_now_playing(current_listings: DataFrame, tracked: DataFrame) -> tupl
             "popularity",
         )
     )
-    return unique_or_reject(rows, ["movie_id", "country_id", "now_playing_date"])
 
 
 def explode_genres(current_listings: DataFrame) -> DataFrame:
@@ -106,13 +110,12 @@ def explode_genres(current_listings: DataFrame) -> DataFrame:
     A movie listed in several countries or pages gets the union of its ids; an
     empty list gives no row.
     """
-    return (
-        listing_elements(current_listings)
-        .filter(F.col("id").isNotNull())
-        .select("run_date", F.col("id").alias("movie_id"), F.explode("genre_ids").alias("genre_id"))
-        .filter(F.col("genre_id").isNotNull())
-        .distinct()
-    )
+    return genre_elements(current_listings).filter(F.col("movie_id").isNotNull() & F.col("genre_id").isNotNull()).distinct()
+
+
+def genre_elements(current_listings: DataFrame) -> DataFrame:
+    """Every genre id of every listed movie: run_date, movie_id, genre_id."""
+    return listing_elements(current_listings).select("run_date", F.col("id").alias("movie_id"), F.explode("genre_ids").alias("genre_id"))
 
 
 # ------------------------------------------------------------------- details
@@ -135,12 +138,7 @@ def flatten_movies(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     d = F.col("doc")
     date = parse_iso_date(d["release_date"])
-    rows = details.select(
-        d["id"].alias("movie_id"),
-        *[d[f].alias(f) for f in MOVIE_FIELDS[:7]],
-        date.alias("release_date"),
-        *[d[f].alias(f) for f in MOVIE_FIELDS[7:]],
-    )
+    rows = movie_rows(details)
     bad_date = details.filter(d["release_date"].isNotNull() & (d["release_date"] != "") & date.isNull()).select(
         d["id"].alias("movie_id"),
         F.lit("release_date").alias("column_name"),
@@ -156,6 +154,29 @@ def flatten_movies(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad_date.unionByName(mistyped)
 
 
+def movie_rows(details: DataFrame, *also: str) -> DataFrame:
+    """The movie row of every details response, with the columns named in ``also``."""
+    d = F.col("doc")
+    return details.select(
+        *also,
+        d["id"].alias("movie_id"),
+        *[d[f].alias(f) for f in MOVIE_FIELDS[:7]],
+        parse_iso_date(d["release_date"]).alias("release_date"),
+        *[d[f].alias(f) for f in MOVIE_FIELDS[7:]],
+    )
+
+
+def company_elements(details: DataFrame, *also: str) -> DataFrame:
+    """Every company of every details response, '' as NULL, with the columns named in ``also``."""
+    return details.select(*also, F.col("doc.id").alias("movie_id"), F.inline("doc.production_companies")).select(
+        *also,
+        "movie_id",
+        F.col("id").alias("company_id"),
+        empty_as_null("name").alias("name"),
+        empty_as_null("origin_country").alias("origin_country"),
+    )
+
+
 def flatten_companies(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per movie and production company of each details response.
 
@@ -164,12 +185,7 @@ def flatten_companies(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     one row; one company listed twice with different values is rejected
     ('conflicting_key'). Returns (rows, rejected).
     """
-    elems = details.select(F.col("doc.id").alias("movie_id"), F.inline("doc.production_companies")).select(
-        "movie_id",
-        F.col("id").alias("company_id"),
-        empty_as_null("name").alias("name"),
-        empty_as_null("origin_country").alias("origin_country"),
-    )
+    elems = company_elements(details)
     null_ids = elems.filter(F.col("company_id").isNull()).withColumn("reason", F.lit("null_key"))
     kept, conflicts = unique_or_reject(elems.filter(F.col("company_id").isNotNull()), ["movie_id", "company_id"])
     return kept, null_ids.unionByName(conflicts)
@@ -183,9 +199,10 @@ def latest_credits(accepted_credits: DataFrame) -> DataFrame:
     return latest_per(accepted_credits, ["movie_id"])
 
 
-def flatten_cast(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per cast element; movie_id from the envelope. NULL cast_id is rejected."""
-    elems = credits.select("movie_id", F.inline("doc.cast")).select(
+def cast_elements(credits: DataFrame, *also: str) -> DataFrame:
+    """Every cast element with the envelope's movie_id, and the columns named in ``also``."""
+    return credits.select(*also, "movie_id", F.inline("doc.cast")).select(
+        *also,
         "movie_id",
         "cast_id",
         F.col("id").alias("person_id"),
@@ -195,13 +212,19 @@ def flatten_cast(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("order").alias("cast_order"),
         F.col("character").alias("character_name"),
     )
+
+
+def flatten_cast(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per cast element. NULL cast_id is rejected."""
+    elems = cast_elements(credits)
     bad = F.col("cast_id").isNull()
     return elems.filter(~bad), elems.filter(bad).withColumn("reason", F.lit("null_key"))
 
 
-def flatten_crew(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per crew element; movie_id from the envelope. NULL credit_id is rejected."""
-    elems = credits.select("movie_id", F.inline("doc.crew")).select(
+def crew_elements(credits: DataFrame, *also: str) -> DataFrame:
+    """Every crew element with the envelope's movie_id, and the columns named in ``also``."""
+    return credits.select(*also, "movie_id", F.inline("doc.crew")).select(
+        *also,
         "movie_id",
         "credit_id",
         F.col("id").alias("person_id"),
@@ -210,6 +233,11 @@ def flatten_crew(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
         "job",
         "name",
     )
+
+
+def flatten_crew(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per crew element. NULL credit_id is rejected."""
+    elems = crew_elements(credits)
     bad = F.col("credit_id").isNull()
     return elems.filter(~bad), elems.filter(bad).withColumn("reason", F.lit("null_key"))
 
@@ -218,11 +246,16 @@ def flatten_crew(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def review_elements(fetches: DataFrame) -> DataFrame:
-    """Every review element of the given responses; movie_id from the envelope."""
+    """Every review of the responses that say they hold reviews."""
+    return all_review_elements(fetches.filter(F.col("doc.total_results") > 0))
+
+
+def all_review_elements(fetches: DataFrame, *also: str) -> DataFrame:
+    """Every review element of the given responses; movie_id from the envelope, and the columns named in ``also``."""
     return (
-        fetches.filter(F.col("doc.total_results") > 0)
-        .select("movie_id", F.inline("doc.results"))
+        fetches.select(*also, "movie_id", F.inline("doc.results"))
         .select(
+            *also,
             "movie_id",
             F.col("id").alias("review_id"),
             "author",

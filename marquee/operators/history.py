@@ -39,17 +39,6 @@ def genre_counts_all_days(
     )
 
 
-GENRE_COUNTS_ALL_DAYS_SQL = """
-select t.country_code, n.now_playing_date, gt.genre_name, count(distinct n.movie_id) as movie_count
-from now_playing n
-join tracked_country_list t on t.country_id = n.country_id
-join genre g on g.movie_id = n.movie_id
-join genre_type gt on gt.genre_id = g.genre_id
-where n.movie_id in (select movie_id from movie)
-group by 1, 2, 3
-"""
-
-
 def daily_listing_counts(now_playing: DataFrame, movie: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per tracked country and date: distinct movies listed, and how many have details."""
     detailed = movie.select("movie_id").distinct().withColumn("_has", F.lit(1))

@@ -82,18 +82,6 @@ def genre_counts(
     )
 
 
-GENRE_COUNTS_SQL = """
-select t.country_code, n.now_playing_date, gt.genre_name, count(distinct n.movie_id) as movie_count
-from now_playing n
-join tracked_country_list t on t.country_id = n.country_id
-join genre g on g.movie_id = n.movie_id
-join genre_type gt on gt.genre_id = g.genre_id
-where t.country_code = 'GB' and n.now_playing_date = DATE '2019-06-06'
-  and n.movie_id in (select movie_id from movie)
-group by 1, 2, 3
-"""
-
-
 def top_review_authors(
     now_playing: DataFrame,
     movie: DataFrame,
@@ -140,16 +128,6 @@ def top_review_authors(
     )
 
 
-TOP_REVIEW_AUTHORS_SQL = """
-select r.author, t.country_code, n.now_playing_date, count(distinct r.review_id) as count_country_reviews
-from now_playing n
-join tracked_country_list t on t.country_id = n.country_id
-join reviews r on r.movie_id = n.movie_id
-where n.movie_id in (select movie_id from movie)
-group by 1, 2, 3
-"""
-
-
 def production_countries(movie: DataFrame, production_company: DataFrame) -> DataFrame:
     """Production countries ranked by distinct movies made by companies from there.
 

@@ -4,6 +4,7 @@ The daily load for a run date turns that day's landed responses into table
 changes, step by step, in an order that keeps every intermediate state
 consistent:
 
+0. report the rules that the day's rows break, or stop if asked to be strict;
 1. on the first of a month, store the previous month's rollup (it reads only
    stored history, so it does not wait for this day's listings);
 2. stop if any tracked country's listing is incomplete (history stays as is);
@@ -36,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import as_date
-from marquee.operators import checks, flatten, maintain
+from marquee.operators import checks, flatten, landing_checks, maintain
 from marquee.plans.warehouse import BEGIN, SET_UP, Warehouse
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources import responses
@@ -114,23 +115,12 @@ def _step(wh: Warehouse, run_date: dt.date, name: str, done: set[str], fn) -> No
     done.add(name)
 
 
-def check_batches(wh: Warehouse, known: DataFrame, run_date: dt.date) -> None:
-    """Raise ``ConstraintViolation`` if a row about to be loaded breaks a key, NULL or length constraint."""
-    details, credits = (maintain.added_details(wh.read("movie"), known), maintain.added_credits(wh.read("movie"), known))
-    listings = responses.current(known.filter(F.col("run_date") == as_date(run_date)), "now_playing")
-    batches = {
-        "now_playing": maintain.listing_batch(known, wh.read("tracked_country_list"), run_date)[0],
-        "genre": flatten.explode_genres(listings).select("movie_id", "genre_id"),
-        "genre_type": flatten.genre_list(maintain.latest_genre_list(known, run_date))[0],
-        "movie": flatten.flatten_movies(details)[0],
-        "production_company": flatten.flatten_companies(details)[0],
-        "movie_cast": flatten.flatten_cast(credits)[0],
-        "crew": flatten.flatten_crew(credits)[0],
-        "reviews": flatten.review_elements(responses.complete_review_fetches(known, newest_only=True)).distinct(),
-    }
-    checks.assert_no_rows(checks.check_not_null(batches), "NULL in required columns")
-    checks.assert_no_rows(checks.check_length(batches), "text longer than declared")
-    checks.assert_no_rows(checks.check_primary_key(batches), "duplicate keys")
+def check_batch(wh: Warehouse, landed: DataFrame, run_date: dt.date, strict: bool) -> None:
+    """Report which rules the run date's landed rows break; with ``strict``, raise ``ConstraintViolation`` if any."""
+    day = landed.filter(F.col("run_date") == as_date(run_date))
+    wh.report_broken_rules(landing_checks.check_landed_batch(day, wh.read("tracked_country_list")).drop("run_date"), run_date)
+    if strict:
+        checks.assert_no_rows(wh.broken_rules().filter(F.col("run_date") == as_date(run_date)), "the landed rows break rules")
 
 
 def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo: bool = False, strict: bool = False) -> set[str]:
@@ -139,8 +129,8 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     ``landed`` is every landed response; those of run dates after ``run_date`` are
     used only as far as later days are already loaded. Raises ``IncompleteListing``
     before changing any table when a tracked listing is incomplete. ``redo`` loads a
-    finished day again. ``strict`` first checks the day's rows, and raises
-    ``ConstraintViolation`` before any table changes.
+    finished day again. Rules that the day's landed rows break are reported first, in
+    ``wh.broken_rules()``; with ``strict`` they raise ``ConstraintViolation`` before any table changes.
     """
     spark = wh.spark
     run_date = _date(run_date)
@@ -154,8 +144,9 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     month_closed = next_month in wh.dates_of("monthly_close")
     known_later = landed.filter(F.col("run_date") <= as_date(max([run_date, *later])))
     tracked = wh.read("tracked_country_list")
-    if strict and "listing" not in done:
-        check_batches(wh, known, run_date)
+    if "listing" not in done and (strict or "check_batch" not in done):
+        check_batch(wh, known, run_date, strict)
+        wh.log(run_date, "check_batch")
 
     # The close reads only the stored history of the month before, so it does
     # not wait for this day's listings.

@@ -116,6 +116,15 @@ class Warehouse:
         """Keep the rows of one load that were rejected; loading it again replaces them."""
         rejected.write.mode("overwrite").parquet(f"{self.root}/_quarantine/{name}.parquet/load={load}")
 
+    def report_broken_rules(self, report: DataFrame, load: dt.date) -> None:
+        """Keep which rules the rows landed for a run date break; loading it again replaces the report."""
+        report.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_broken_rules.parquet/run_date={load}")
+
+    def broken_rules(self) -> DataFrame:
+        """The reports of all loads."""
+        schema = "table_name string, rule string, column_name string, failed_rows long, run_date date"
+        return self.spark.read.schema(schema).parquet(f"{self.root}/_broken_rules.parquet")
+
     def stage(self, name: str, df: DataFrame) -> None:
         """Write a complete new version of a table to staging."""
         spec = TABLES[name]

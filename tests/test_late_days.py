@@ -98,6 +98,11 @@ def test_a_strict_load_with_a_long_value_changes_nothing(spark):
     landed = _landed(spark, [*LANDED, *added])
     wh, _ = _warehouse(spark, landed)
     before = _state(wh)
-    with pytest.raises(checks.ConstraintViolation, match="longer than declared"):
+    with pytest.raises(checks.ConstraintViolation, match="length"):
         daily.daily_load(wh, landed, SECOND, strict=True)
     assert _state(wh) == before
+
+    # Otherwise the load reports the value and goes on.
+    daily.daily_load(wh, landed, SECOND)
+    assert [tuple(r) for r in wh.broken_rules().collect()] == [("movie_cast", "length", "character_name", 1, SECOND)]
+    assert [r.character_name for r in wh.read("movie_cast").collect()] == [role]

@@ -5,7 +5,6 @@ from marquee.operators import diffs, history, people
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
-    (jobs.genre_counts_all_days, history.GENRE_COUNTS_ALL_DAYS_SQL),
     (jobs.daily_listing_counts, history.DAILY_LISTING_COUNTS_SQL),
     (jobs.listing_summary, history.LISTING_SUMMARY_SQL),
     (jobs.listing_runs, history.LISTING_RUNS_SQL),
