@@ -27,6 +27,9 @@ BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 LONGEST, LEAST, TOP = 5, 100, 2000
 #: The bitmap of frequent fingerprints has two to this power bits, 8 MB.
 BITS = 26
+#: Leading bits by which fingerprints are counted; shorter numbers make for a smaller shuffle. Phrases that agree in them only
+#: pass for frequent too soon.
+COUNTED_BITS = 40
 #: Bytes of text in which phrases are read back at once.
 READ_BYTES = 1 << 18
 #: Spark's bitmap functions work on this many bits at a time.
@@ -58,7 +61,7 @@ def phrase_prints(words: Words, seeds: np.ndarray, bitmap: np.ndarray, bits: int
 
 
 def count_prints(rows: DataFrame, sizes: Sequence[int], bitmap: np.ndarray, bits: int) -> DataFrame:
-    """Columns ``print`` and ``n``: how often each phrase of the given sizes occurs that may be frequent."""
+    """Columns ``print`` and ``n``: how often the phrases of each fingerprint, cut to ``COUNTED_BITS``, occur, of the given sizes and possibly frequent."""
     known = rows.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +69,7 @@ def count_prints(rows: DataFrame, sizes: Sequence[int], bitmap: np.ndarray, bits
             words = hash_words(batch["text"], BLANKS, BREAKS)
             seeds = batch["seed"].to_numpy().view(np.uint64)
             found = phrase_prints(words, seeds, known.value, bits, min(sizes) - 1, max(sizes))
-            prints, counts = np.unique(np.concatenate([found[size - 1] for size in sizes]), return_counts=True)
+            prints, counts = np.unique(np.concatenate([found[size - 1] for size in sizes]) >> np.uint64(64 - COUNTED_BITS), return_counts=True)
             real = prints != 0
             yield pa.RecordBatch.from_arrays([pa.array(prints[real].view(np.int64)), pa.array(counts[real])], names=["print", "n"])
 
@@ -75,7 +78,7 @@ def count_prints(rows: DataFrame, sizes: Sequence[int], bitmap: np.ndarray, bits
 
 def add_frequent(bitmap: np.ndarray, counted: DataFrame, least: int, bits: int) -> np.ndarray:
     """The bitmap with the bits of all fingerprints that occur at least ``least`` times. Spark sets the bits; at most the whole bitmap is fetched."""
-    place = F.shiftrightunsigned("print", 64 - bits)
+    place = F.shiftrightunsigned("print", COUNTED_BITS - bits)
     parts = counted.where(F.col("n") >= least).select(F.floor(place / BITMAP_BITS).alias("part"), (place % BITMAP_BITS).alias("bit"))
     parts = parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("set"))
     bitmap = bitmap.copy()
