@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import text_length
@@ -27,35 +27,40 @@ def staged_rows(landed: DataFrame, tracked: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def broken_rules(rows: DataFrame, table: str) -> DataFrame:
-    """How many distinct rows of each run date break each rule of one table.
+def table_rules(table: str) -> list[tuple[str, str]]:
+    """The rules that a single row can break, as pairs of rule and column."""
+    spec = TABLES[table]
+    return [("not_null", c) for c in spec.key] + [("length", c) for c in spec.lengths]
 
-    All rules are counted in one pass. Of a row only its key, a digest, and which rules it breaks are moved, never its texts.
-    """
+
+def judged_rows(rows: DataFrame, table: str, most: int) -> DataFrame:
+    """Each row's run date, table, key, digest, and in ``broken_0`` to ``broken_{most - 1}`` which rules it breaks; never its texts."""
     spec = TABLES[table]
-    key = list(spec.key)
-    broken = {("not_null", c): F.col(c).isNull() for c in key} | {("length", c): text_length(c) > limit for c, limit in spec.lengths.items()}
-    flags = [F.coalesce(test, F.lit(False)).cast("int").alias(f"broken_{k}") for k, test in enumerate(broken.values())]
-    whole = F.sha2(F.to_json(F.struct(*spec.column_names), {"ignoreNullFields": "false"}), 256).alias("whole")
-    distinct = rows.select("run_date", *(F.col(c).alias(f"key_{k}") for k, c in enumerate(key)), whole, *flags).distinct()
-    keys = [f"key_{k}" for k in range(len(key))]
-    per_key = distinct.groupBy("run_date", *keys).agg(F.count("*").alias("sharing"), *(F.sum(f"broken_{k}").alias(f"broken_{k}") for k in range(len(broken))))
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    clashes = F.sum(F.when(complete & (F.col("sharing") > 1), F.col("sharing")).otherwise(0))
-    counts = [F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.sum(f"broken_{k}").alias("failed_rows")) for k, (rule, c) in enumerate(broken)]
-    counts.append(F.struct(F.lit("key").alias("rule"), F.lit(None).cast("string").alias("column_name"), clashes.alias("failed_rows")))
-    return (
-        per_key.groupBy("run_date")
-        .agg(F.array(*counts).alias("counts"))
-        .select("run_date", F.lit(table).alias("table_name"), F.inline("counts"))
-        .filter(F.col("failed_rows") > 0)
-    )
+    tests = [F.col(c).isNull() if rule == "not_null" else F.coalesce(text_length(c) > spec.lengths[c], F.lit(False)) for rule, c in table_rules(table)]
+    tests += [F.lit(False)] * (most - len(tests))
+    digest = F.sha2(F.to_json(F.struct(*spec.column_names), {"ignoreNullFields": "false"}), 256)
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.key])
+    named = [F.lit(table).alias("table_name"), F.when(complete, F.to_json(F.struct(*spec.key))).alias("key"), digest.alias("digest")]
+    return rows.select("run_date", *named, *(test.cast("int").alias(f"broken_{k}") for k, test in enumerate(tests)))
 
 
 def check_landed_batch(landed: DataFrame, tracked: DataFrame) -> DataFrame:
     """Rules broken by what landed, per run date and table: ``run_date``, ``table_name``, ``rule``, ``column_name``, ``failed_rows``.
 
     ``not_null`` counts rows without a key column, ``length`` rows with a text longer than declared, and ``key`` all different rows that
-    share a key. Exact repeats count once.
+    share a key. Exact repeats count once. The rows of all tables are judged in one pass.
     """
-    return reduce(DataFrame.unionByName, [broken_rules(rows, table) for table, rows in staged_rows(landed, tracked).items()])
+    staged = staged_rows(landed, tracked)
+    rules = {table: table_rules(table) for table in staged}
+    most = max(map(len, rules.values()))
+    distinct = reduce(DataFrame.unionByName, [judged_rows(rows, table, most) for table, rows in staged.items()]).distinct()
+    flags = [f"broken_{k}" for k in range(most)]
+    per_key = distinct.groupBy("run_date", "table_name", "key").agg(F.count("*").alias("sharing"), *(F.sum(f).alias(f) for f in flags))
+    clashes = F.sum(F.when(F.col("key").isNotNull() & (F.col("sharing") > 1), F.col("sharing")).otherwise(0)).alias("clashes")
+    totals = per_key.groupBy("run_date", "table_name").agg(clashes, *(F.sum(f).alias(f) for f in flags))
+
+    def found(rule: str, column: str | None, count: str) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column_name"), F.col(count).alias("failed_rows"))
+
+    by_table = [F.when(F.col("table_name") == table, F.array(found("key", None, "clashes"), *(found(*r, f) for r, f in zip(own, flags)))) for table, own in rules.items()]
+    return totals.select("run_date", "table_name", F.inline(F.coalesce(*by_table))).filter(F.col("failed_rows") > 0)

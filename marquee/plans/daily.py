@@ -144,9 +144,8 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     month_closed = next_month in wh.dates_of("monthly_close")
     known_later = landed.filter(F.col("run_date") <= as_date(max([run_date, *later])))
     tracked = wh.read("tracked_country_list")
-    if "listing" not in done and (strict or "check_batch" not in done):
+    if strict and "listing" not in done:
         check_batch(wh, known, run_date, strict)
-        wh.log(run_date, "check_batch")
 
     # The close reads only the stored history of the month before, so it does
     # not wait for this day's listings.
@@ -163,8 +162,9 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     # check passes, so a stopped day computes them again when it is rerun.
     if "listing" not in done:
         pending = [] if "added_ids" in done else [added_ids]
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            early = [pool.submit(fn) for fn in pending]
+        report = [] if strict else [lambda: check_batch(wh, known, run_date, strict)]
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            early = [pool.submit(fn) for fn in pending + report]
             incomplete = not maintain.incomplete_listings(known, tracked, run_date).isEmpty()
         if incomplete:
             raise IncompleteListing(str(run_date))

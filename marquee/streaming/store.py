@@ -9,12 +9,17 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.schemas import TABLES
 from marquee.sources import responses
 from marquee.streaming.listings import landed_stream
 
 
+#: Tasks that share the responses of one run date and endpoint.
+WRITERS = 8
+
+
 class ResponseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -24,7 +29,8 @@ class ResponseStore:
         """Parse and keep what has landed under ``source`` since the last call."""
 
         def keep(batch: DataFrame, number: int) -> None:
-            rows = responses.parsed(batch).repartitionByRange("run_date", "endpoint", "response_id")
+            # A few tasks write each day's endpoint: one would be slow for a large endpoint, all would leave many small files.
+            rows = responses.parsed(batch.repartition("run_date", "endpoint", F.pmod("response_id", F.lit(WRITERS))))
             rows.write.mode("overwrite").partitionBy("run_date", "endpoint").parquet(f"{self.path}/batch={number}")
 
         stream = landed_stream(self.spark, source).writeStream.foreachBatch(keep)
