@@ -99,10 +99,10 @@ def score_quality(docs: DataFrame, training_docs: int = TRAINING_DOCS, limit: fl
     """
     spark, names = docs.sparkSession, list(labellers())
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counted = with_counts(texts, "counts").select("row", "doc_id", "text", F.array(*labellers().values()).alias("votes"))
+    counted = with_counts(texts, "counts").select("row", F.xxhash64("doc_id", "text").alias("lot"), "doc_id", "text", F.array(*labellers().values()).alias("votes"))
     stored = staged(counted, "document-votes")
     # At most 3 to the number of labellers patterns exist.
-    patterns = stored.groupBy("votes").count().collect()
+    patterns = sorted(stored.groupBy("votes").count().collect())
     if not patterns:
         return stored.select("doc_id", F.lit(0.0).alias("label"), F.lit(0.0).alias("score"), F.lit(False).alias("kept"))
     votes = np.array([p.votes for p in patterns]).reshape(-1, len(names))
@@ -110,9 +110,11 @@ def score_quality(docs: DataFrame, training_docs: int = TRAINING_DOCS, limit: fl
     known = spark.createDataFrame([(p.votes, float(g)) for p, g in zip(patterns, good, strict=True)], "votes array<int>, label double")
     labelled = stored.join(F.broadcast(known), "votes")
 
-    drawn = labelled.select("row", "label").orderBy(F.xxhash64("row"), "row").limit(training_docs)
+    # Drawn by id and text, and in one order, so that the scorer is the same however the rows are split into files.
+    drawn = labelled.select("row", "label", "lot").orderBy("lot", "row").limit(training_docs).drop("lot")
     sample = stored.select("row", "text").join(F.broadcast(drawn), "row").select("label", "text")
     rows = sample.mapInArrow(_trigram_shares, "label double, shares binary").collect()
+    rows = sorted(rows, key=lambda r: (r.label, bytes(r.shares)))
     features = np.stack([np.frombuffer(r.shares, np.float32) for r in rows]) * np.float32(SCALE)
     weights, bias = train_scorer(features, np.array([r.label for r in rows]))
     weights = (weights * SCALE).astype(np.float32)

@@ -206,3 +206,14 @@ def test_secrets_in_long_texts(spark):
     places = {(s.start, s.end) for s in found[0]}
     wanted = [(m.start(), m.end()) for m in re.finditer(r"\S+", texts[0])]
     assert places <= set(wanted) and len(places) > 0.98 * len(wanted)
+
+
+def test_quality_scores_do_not_depend_on_how_rows_are_split(spark):
+    """Made-up texts, of which the scorer learns from a third."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(PROSE.split(), k=80)) if k % 2 else "BUY!!! $$$ " * rng.randrange(1, 40) for k in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, other = (
+        {r.doc_id: (round(r.score, 6), r.kept) for r in quality_model.score_quality(rows.repartition(n, "text"), training_docs=20).collect()} for n in (1, 7)
+    )
+    assert one == other and len(one) == 60
