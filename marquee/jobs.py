@@ -197,12 +197,15 @@ def missing_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _append_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    wh = _warehouse_copy(spark, folder, f"append-{table}", ["movie", "production_company", "movie_cast", "crew"])
+    """A stored table with the rows of new movies. Only new rows are written; the others are read where they are stored."""
+    stored = {n: read_table(spark, folder, n) for n in ("movie", "production_company", "movie_cast", "crew")}
+    wh = Warehouse(spark, new_run_dir(spark, f"append-{table}"))
+    for name in stored:
+        wh.create_empty(name)
     landed = read_table(spark, folder, "landed_responses")
-    added_path = f"{wh.root}/_work/added_movie_ids.parquet"
-    maintain.added_movie_ids(wh.read("movie"), landed).write.parquet(added_path)
-    daily.append_new_movies(wh, landed, spark.read.schema("movie_id bigint").parquet(added_path), "all")
-    return wh.read(table)
+    added = staged(maintain.added_movie_ids(stored["movie"], landed), "added-movie-ids")
+    daily.append_new_movies(wh, landed, added, "all", stored)
+    return stored[table].unionByName(wh.read(table))
 
 
 def append_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +228,7 @@ def refresh_genres(spark: SparkSession, folder: str, run_date: str = "2021-06-03
     """Genre sets of the run date's listed movies replaced; staged before the swap."""
     wh = _warehouse_copy(spark, folder, "refresh-genres", ["genre"])
     landed = read_table(spark, folder, "landed_responses")
-    wh.stage("genre", maintain.refresh_genres(wh.read("genre"), landed, run_date))
+    wh.stage_movies("genre", *maintain.listed_genres(landed, run_date))
     wh.swap_in("genre")
     return wh.read("genre")
 
@@ -236,7 +239,7 @@ def refresh_reviews(spark: SparkSession, folder: str) -> DataFrame:
     landed = read_table(spark, folder, "landed_responses")
     fetches = responses.complete_review_fetches(landed, newest_only=True)
     fetched = flatten.review_elements(fetches).distinct()
-    wh.stage("reviews", maintain.replace_by_scope(wh.read("reviews"), fetched, fetches.select("movie_id")))
+    wh.stage_movies("reviews", fetched, fetches.select("movie_id"))
     wh.swap_in("reviews")
     return wh.read("reviews")
 
@@ -334,6 +337,26 @@ def rerun_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     return daily.table_summary(spark, wh)
 
 
+def daily_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed run date loaded in order; per date and table the rows added, replaced and kept."""
+    wh = _warehouse_copy(spark, folder, "load-summary", WAREHOUSE_TABLES)
+    landed = _parsed_responses(spark, folder)
+    daily.load_days(wh, landed, _run_dates(landed), catch_up=False)
+    return wh.changes()
+
+
+def reload_run_date(spark: SparkSession, folder: str, run_date: str = "2021-05-28") -> DataFrame:
+    """Every landed run date loaded, then one of them again; that date's listing and its movies' genres, as then stored.
+
+    Fails if that date's listing is incomplete.
+    """
+    wh = _warehouse_copy(spark, folder, "reload-run-date", WAREHOUSE_TABLES)
+    landed = _parsed_responses(spark, folder)
+    daily.load_days(wh, landed, _run_dates(landed))
+    daily.daily_load(wh, landed, run_date, redo=True)
+    return history.listing_with_genres(wh.read("now_playing"), wh.read("genre"), run_date)
+
+
 # ---------------------------------------------------------- listing history
 
 

@@ -177,6 +177,16 @@ def company_elements(details: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def listed_companies(details: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every distinct company element of each details response, and those rejected for a NULL id.
+
+    A company that one movie lists twice with different values gives two rows.
+    """
+    elems = company_elements(details)
+    null_id = F.col("company_id").isNull()
+    return elems.filter(~null_id).distinct(), elems.filter(null_id).withColumn("reason", F.lit("null_key"))
+
+
 def flatten_companies(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per movie and production company of each details response.
 

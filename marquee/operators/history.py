@@ -8,10 +8,12 @@ Everything else is a combining aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions import year_month
+from marquee.functions import as_date, year_month
 from marquee.operators.checks import clean_now_playing
 from marquee.operators.common import tracked_listings, with_details
 
@@ -62,6 +64,15 @@ group by 1, 2
 """
 
 
+def listing_with_genres(now_playing: DataFrame, genre: DataFrame, run_date: str | dt.date) -> DataFrame:
+    """The listing rows of one date, each with its movie's stored genre ids, distinct and ascending (none: an empty array)."""
+    day = now_playing.filter(F.col("now_playing_date") == as_date(run_date))
+    listed = genre.join(day.select("movie_id"), "movie_id", "left_semi")
+    genres = listed.groupBy("movie_id").agg(F.array_sort(F.collect_set("genre_id")).alias("genre_ids"))
+    none = F.array().cast("array<long>")
+    return day.join(genres, "movie_id", "left").select(*now_playing.columns, F.coalesce("genre_ids", none).alias("genre_ids"))
+
+
 def listing_reach(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per date: how many movies were listed in exactly 1, 2, ... tracked countries.
 

@@ -89,6 +89,12 @@ def refresh_genres(genre: DataFrame, landed: DataFrame, run_date: str | dt.date,
     a movie listed on one of the ``later`` run dates, which were loaded before.
     """
 
+    return replace_by_scope(genre, *listed_genres(landed, run_date, later))
+
+
+def listed_genres(landed: DataFrame, run_date: str | dt.date, later: Sequence[dt.date] = ()) -> tuple[DataFrame, DataFrame]:
+    """The genres that ``run_date``'s listing gives, and the movies whose stored genres they replace."""
+
     def listed(days: DataFrame) -> DataFrame:
         return flatten.listing_elements(days).filter(F.col("id").isNotNull()).select(F.col("id").alias("movie_id"))
 
@@ -97,7 +103,7 @@ def refresh_genres(genre: DataFrame, landed: DataFrame, run_date: str | dt.date,
     if later:
         newer = listed(responses.current(landed.filter(F.col("run_date").isin(*later)), "now_playing")).distinct()
         scope, pairs = (rows.join(newer, "movie_id", "left_anti") for rows in (scope, pairs))
-    return replace_by_scope(genre, pairs, scope)
+    return pairs, scope
 
 
 def latest_genre_list(landed: DataFrame, run_date: str | dt.date | None = None) -> DataFrame:
@@ -242,7 +248,7 @@ select * from movie_rows where movie_id in (select movie_id from added)
 APPEND_COMPANIES_SQL = LATEST_DETAILS_CTE + COMPANY_ROWS_CTE + _ADDED_CTE + """
 select * from production_company
 union all
-select c.* from companies c
+select distinct c.* from company_rows c
 where c.movie_id in (select movie_id from added)
   and not exists (select 1 from production_company p where p.movie_id = c.movie_id and p.company_id = c.company_id)
 """

@@ -9,7 +9,7 @@ consistent:
    stored history, so it does not wait for this day's listings);
 2. stop if any tracked country's listing is incomplete (history stays as is);
 3. replace the run date's partition of the listing history;
-4. replace the genre sets of the listed movies (staged, then swapped in);
+4. replace the genre sets of the listed movies (their buckets staged, then swapped in);
 5. reload the genre names from the latest genre list;
 6. write the ids of the movies to add (details and credits both arrived) —
    once, before any table they depend on changes;
@@ -17,7 +17,8 @@ consistent:
    run that stops midway leaves them missing and the rerun repairs them;
 8. replace the reviews of every completely fetched movie (staged, swapped).
 
-Steps 3 to 8 touch disjoint tables and run as concurrent branches.
+Steps 3 to 8 touch disjoint tables and run as concurrent branches. Last, the load reports
+how many rows of each table it added, replaced and kept.
 
 Each step is logged when it finishes. A rerun skips finished steps and redoes
 the rest; every step is also idempotent on its own (partition overwrite,
@@ -38,7 +39,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import as_date
 from marquee.operators import checks, flatten, landing_checks, maintain
-from marquee.plans.warehouse import BEGIN, SET_UP, Warehouse
+from marquee.plans.warehouse import BEGIN, SET_UP, Warehouse, count_rows
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources import responses
 
@@ -123,7 +124,31 @@ def check_batch(wh: Warehouse, landed: DataFrame, run_date: dt.date, strict: boo
         checks.assert_no_rows(wh.broken_rules().filter(F.col("run_date") == as_date(run_date)), "the landed rows break rules")
 
 
-def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo: bool = False, strict: bool = False) -> set[str]:
+def report_changes(wh: Warehouse, run_date: dt.date, before: DataFrame, loaded: bool) -> None:
+    """Report what a load did to each table, from the rows stored ``before`` it and now.
+
+    Rows written again unchanged count as replaced and as added. A load that stopped early changed nothing.
+    """
+    if not loaded:
+        kept = before.select("table_name", F.lit(0).cast("long").alias("rows_added"), F.lit(0).cast("long").alias("rows_replaced"), F.col("rows").alias("rows_kept"))
+        wh.report_changes(kept, run_date)
+        return
+    listed = wh.read("now_playing").filter(F.col("now_playing_date") == as_date(run_date))
+    written = count_rows({"now_playing": listed, "genre": wh.staged_rows("genre"), "reviews": wh.staged_rows("reviews")})
+    counts = wh.row_counts().withColumnRenamed("rows", "after").join(before, "table_name").join(written.withColumnRenamed("rows", "written"), "table_name", "left")
+    # Other tables only grow.
+    added = F.coalesce("written", F.col("after") - F.col("rows"))
+    wh.report_changes(
+        counts.select(
+            "table_name", added.alias("rows_added"), (F.col("rows") + added - F.col("after")).alias("rows_replaced"), (F.col("after") - added).alias("rows_kept")
+        ),
+        run_date,
+    )
+
+
+def daily_load(
+    wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo: bool = False, strict: bool = False, catch_up: bool = True
+) -> set[str]:
     """Load one run date into the warehouse; returns the steps finished (this run or before).
 
     ``landed`` is every landed response; those of run dates after ``run_date`` are
@@ -131,6 +156,8 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     before changing any table when a tracked listing is incomplete. ``redo`` loads a
     finished day again. Rules that the day's landed rows break are reported first, in
     ``wh.broken_rules()``; with ``strict`` they raise ``ConstraintViolation`` before any table changes.
+    With ``catch_up``, reviews fetched on earlier run dates count too, as after a day that stopped; otherwise only
+    those of ``run_date``. What the load changed is reported in ``wh.changes()``.
     """
     spark = wh.spark
     run_date = _date(run_date)
@@ -152,6 +179,12 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     if run_date.day == 1:
         _step(wh, run_date, "monthly_close", done, lambda: store_month(wh, run_date))
 
+    counts_path = wh.work_path(run_date, "rows_before")
+    before = spark.read.schema("table_name string, rows long")
+
+    def count_before() -> None:
+        _step(wh, run_date, "count_rows", done, lambda: wh.row_counts().coalesce(1).write.mode("overwrite").parquet(counts_path))
+
     added_path = wh.work_path(run_date, "added_movie_ids")
 
     def added_ids() -> None:
@@ -163,13 +196,14 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     if "listing" not in done:
         pending = [] if "added_ids" in done else [added_ids]
         report = [] if strict else [lambda: check_batch(wh, known, run_date, strict)]
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            early = [pool.submit(fn) for fn in pending + report]
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            early = [pool.submit(fn) for fn in [count_before, *pending, *report]]
             incomplete = not maintain.incomplete_listings(known, tracked, run_date).isEmpty()
-        if incomplete:
-            raise IncompleteListing(str(run_date))
         for f in early:
             f.result()
+        if incomplete:
+            report_changes(wh, run_date, before.parquet(counts_path), loaded=False)
+            raise IncompleteListing(str(run_date))
         if pending:
             wh.log(run_date, "added_ids")
             done.add("added_ids")
@@ -191,14 +225,16 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
         added = spark.read.schema("movie_id bigint").parquet(added_path)
         _step(wh, run_date, "append_movies", done, lambda: append_new_movies(wh, known, added, run_date))
 
-    def reviews_table() -> DataFrame:
-        fetches = responses.complete_review_fetches(known_later, loads=[run_date, *later])
-        refreshed = fetches.select("movie_id").distinct()
-        fetched = flatten.review_elements(fetches).distinct()
-        return maintain.replace_by_scope(wh.read("reviews"), fetched, refreshed)
+    def fetched_reviews() -> tuple[DataFrame, DataFrame]:
+        if catch_up:
+            fetches = responses.complete_review_fetches(known_later, loads=[run_date, *later])
+        else:
+            fetches = responses.complete_review_fetches(known.filter(F.col("run_date") == as_date(run_date)))
+        rows = flatten.review_elements(fetches).filter(F.col("movie_id").isNotNull() & F.col("review_id").isNotNull())
+        return rows.distinct(), fetches.select("movie_id")
 
-    def replace(name: str, build) -> None:
-        _step(wh, run_date, f"stage_{name}", done, lambda: wh.stage(name, build()))
+    def replace(name: str, stage) -> None:
+        _step(wh, run_date, f"stage_{name}", done, stage)
         _step(wh, run_date, f"swap_{name}", done, lambda: wh.swap_in(name))
 
     # Once the listings are known complete, the branches below read and write
@@ -206,52 +242,54 @@ def daily_load(wh: Warehouse, landed: DataFrame, run_date: str | dt.date, redo:
     # steps, and a branch that fails leaves the others' work logged for the rerun.
     branches = [
         lambda: _step(wh, run_date, "listing", done, listing),
-        lambda: replace("genre", lambda: maintain.refresh_genres(wh.read("genre"), known_later, run_date, later)),
-        lambda: replace("genre_type", lambda: maintain.reload_genre_types(wh.read("genre_type"), known_later)),
+        lambda: replace("genre", lambda: wh.stage_movies("genre", *maintain.listed_genres(known_later, run_date, later))),
+        lambda: replace("genre_type", lambda: wh.stage("genre_type", maintain.reload_genre_types(wh.read("genre_type"), known_later))),
         new_movies,
-        lambda: replace("reviews", reviews_table),
+        lambda: replace("reviews", lambda: wh.stage_movies("reviews", *fetched_reviews())),
     ]
     _run_all(branches)
+    _step(wh, run_date, "report_changes", done, lambda: report_changes(wh, run_date, before.parquet(counts_path), loaded=True))
     return done
 
 
-def append_new_movies(wh: Warehouse, landed: DataFrame, added: DataFrame, load: dt.date | str) -> None:
+def append_new_movies(wh: Warehouse, landed: DataFrame, added: DataFrame, load: dt.date | str, stored: dict[str, DataFrame] | None = None) -> None:
     """Append companies, cast and crew of the ``added`` movies, then the movies themselves.
 
     Every append keeps stored rows and adds only keys not yet stored, so a
     rerun after a stop anywhere in here adds nothing twice. ``load`` names the load whose rejected rows are kept.
+    ``stored`` may hold tables kept elsewhere, whose keys count as stored too.
     """
     # The parsed responses of the added movies feed seven writes; keep them for this step.
     details = maintain.details_of(landed, added).persist()
     credits = maintain.credits_of(landed, added).persist()
     try:
-        _append_parsed(wh, details, credits, load)
+        _append_parsed(wh, details, credits, load, stored or {})
     finally:
         details.unpersist()
         credits.unpersist()
 
 
-def _append_parsed(wh: Warehouse, details: DataFrame, credits: DataFrame, load: dt.date | str) -> None:
-    companies, bad_c = flatten.flatten_companies(details)
+def _append_parsed(wh: Warehouse, details: DataFrame, credits: DataFrame, load: dt.date | str, stored: dict[str, DataFrame]) -> None:
+    companies, bad_c = flatten.listed_companies(details)
     cast, bad_cast = flatten.flatten_cast(credits)
     crew, bad_crew = flatten.flatten_crew(credits)
 
-    def append_child(name: str, rows: DataFrame, bad: DataFrame, key: list[str]) -> None:
+    def append(name: str, rows: DataFrame, bad: DataFrame, key: list[str]) -> None:
         wh.quarantine(name, bad, load)
-        stored = wh.read(name)
-        wh.append(name, rows.join(stored.select(*key).distinct(), key, "left_anti"))
+        for known in [wh.read(name), *([stored[name]] if name in stored else [])]:
+            rows = rows.join(known.select(*key), key, "left_anti")
+        wh.append(name, rows)
 
     # The three child tables are independent of each other; the movies go last.
     _run_all(
         [
-            lambda: append_child("production_company", companies, bad_c, ["movie_id", "company_id"]),
-            lambda: append_child("movie_cast", cast, bad_cast, ["movie_id", "cast_id"]),
-            lambda: append_child("crew", crew, bad_crew, ["movie_id", "credit_id"]),
+            lambda: append("production_company", companies, bad_c, ["movie_id", "company_id"]),
+            lambda: append("movie_cast", cast, bad_cast, ["movie_id", "cast_id"]),
+            lambda: append("crew", crew, bad_crew, ["movie_id", "credit_id"]),
         ]
     )
     rows, bad_m = flatten.flatten_movies(details)
-    wh.quarantine("movie", bad_m, load)
-    wh.append("movie", rows.join(wh.read("movie").select("movie_id"), "movie_id", "left_anti"))
+    append("movie", rows, bad_m, ["movie_id"])
 
 
 def store_month(wh: Warehouse, run_date: str | dt.date) -> None:
@@ -261,12 +299,12 @@ def store_month(wh: Warehouse, run_date: str | dt.date) -> None:
     wh.overwrite_partition("monthly_country_movie_count", month, rows)
 
 
-def load_days(wh: Warehouse, landed: DataFrame, run_dates: list[dt.date]) -> list[tuple[dt.date, str]]:
-    """Run the daily load for each date in order; a stopped day is reported and skipped."""
+def load_days(wh: Warehouse, landed: DataFrame, run_dates: list[dt.date], **settings) -> list[tuple[dt.date, str]]:
+    """Run the daily load for each date in order, with its ``settings``; a stopped day is reported and skipped."""
     outcome = []
     for d in run_dates:
         try:
-            daily_load(wh, landed, d)
+            daily_load(wh, landed, d, **settings)
             outcome.append((d, "loaded"))
         except IncompleteListing:
             wh.log(d, "stopped_incomplete_listing")

@@ -1,8 +1,9 @@
 """A warehouse folder of Parquet tables, and the safe ways to change it.
 
 Layout under ``root``: one ``<name>.parquet`` table per warehouse table (the
-listing history partitioned by date, the monthly rollup by month),
-``_staging/<name>.parquet`` for whole-table replacements, ``_work/`` for
+listing history partitioned by date, the monthly rollup by month, genres and reviews
+in buckets of movies),
+``_staging/`` for new versions of tables or of buckets, ``_work/`` for
 per-run intermediate results, and ``_run_log.parquet`` recording each finished
 step (one folder per run date and step, so steps running at the same time
 never write to one path) so a stopped run resumes where it left off.
@@ -11,15 +12,18 @@ Spark cannot overwrite a path the same plan reads from, so a whole-table
 replacement first writes the new table to staging, logs that, and then copies
 it over the table. A run that dies between the two steps finds the staged copy
 logged and finishes the copy; it never recomputes from a half-written table.
+In a table with buckets, only those that hold a changed movie are read, staged and copied.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources.tables import read_table, table_path
@@ -27,12 +31,19 @@ from marquee.sources.tables import read_table, table_path
 RUN_LOG_SCHEMA = "finished_at timestamp_ntz, arrived string, run_date date, step string"
 #: Log entries after which earlier ones no longer count: of the whole warehouse, and of one run date.
 SET_UP, BEGIN = "set_up", "begin"
+#: Tables that a daily load fills with movie data, whose changes it reports.
+LOADED_TABLES = ("now_playing", "genre", "movie", "production_company", "movie_cast", "crew", "reviews")
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """``buckets`` is the number of buckets of bucketed tables. It belongs to the stored data and never changes for a
+    folder; choose it so that one bucket of reviews fits a task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     # ---------------------------------------------------------------- paths
 
@@ -73,7 +84,9 @@ class Warehouse:
         """Write a whole table (or append to it), partitioned as its spec says."""
         spec = TABLES[name]
         df = df.select(*spec.column_names)
-        if spec.partition_by:
+        if spec.bucketed:
+            self._in_buckets(df).repartitionByRange("bucket", *spec.key).write.mode(mode).partitionBy("bucket").parquet(self.path(name))
+        elif spec.partition_by:
             # Range-partitioning on (partition column, key) puts each task on a
             # few adjacent partitions and splits a large one over several
             # tasks, so files stay few and no task holds a whole hot day.
@@ -130,11 +143,69 @@ class Warehouse:
         spec = TABLES[name]
         df.select(*spec.column_names).write.mode("overwrite").parquet(self.staging_path(name))
 
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("movie_id"), F.lit(self.buckets)).cast("int"))
+
+    def _bucket_rows(self, name: str, path: str, *also: str) -> DataFrame:
+        """Rows of a bucketed table or its staged version, with their ``bucket`` and the boolean columns ``also``."""
+        schema = TABLES[name].schema
+        for column in also:
+            schema = schema.add(column, "boolean")
+        return self.spark.read.schema(schema.add("bucket", "integer")).parquet(path)
+
+    def stage_movies(self, name: str, rows: DataFrame, movies: DataFrame) -> None:
+        """Stage ``rows`` in place of all stored rows of ``movies`` (a ``movie_id`` column), which must cover them.
+
+        Only buckets that hold one of these movies are read and staged.
+        """
+        scope_path = self.staging_path(f"{name}_movies")
+        self._in_buckets(movies.distinct()).write.mode("overwrite").parquet(scope_path)
+        scope = self.spark.read.schema("movie_id long, bucket int").parquet(scope_path)
+        touched = [r.bucket for r in scope.select("bucket").distinct().collect()]
+        stored = self._bucket_rows(name, self.path(name)).filter(F.col("bucket").isin(touched))
+        kept = stored.join(scope.select("movie_id"), "movie_id", "left_anti").withColumn("added", F.lit(False))
+        added = self._in_buckets(rows.select(*TABLES[name].column_names)).withColumn("added", F.lit(True))
+        kept.unionByName(added).write.mode("overwrite").parquet(self.staging_path(name))
+
+    def staged_rows(self, name: str) -> DataFrame:
+        """What the last staging of a bucketed table added to it."""
+        return self._bucket_rows(name, self.staging_path(name), "added").filter("added")
+
+    def _swap_buckets(self, name: str) -> None:
+        staged = self._bucket_rows(name, self.staging_path(name), "added").drop("added")
+        touched = self.spark.read.schema("movie_id long, bucket int").parquet(self.staging_path(f"{name}_movies")).select("bucket")
+        stored = self._bucket_rows(name, self.path(name)).select("bucket").distinct()
+        emptied = stored.join(touched, "bucket", "left_semi").join(staged.select("bucket"), "bucket", "left_anti").collect()
+        by_bucket = staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        by_bucket.partitionBy("bucket").parquet(self.path(name))
+        # An overwrite by partition leaves those without new rows as they were.
+        for r in emptied:
+            self.spark.createDataFrame([], TABLES[name].schema).write.mode("overwrite").parquet(f"{self.path(name)}/bucket={r.bucket}")
+
     def swap_in(self, name: str) -> None:
-        """Copy the staged version over the table."""
+        """Copy the staged version over the table, or its staged buckets over those stored."""
+        if TABLES[name].bucketed:
+            self._swap_buckets(name)
+            return
         staged = self.spark.read.schema(TABLES[name].schema).parquet(self.staging_path(name))
         self.write(name, staged)
 
+    # ---------------------------------------------------------------- what loads changed
+
+    def row_counts(self) -> DataFrame:
+        """Rows stored per loaded table (``table_name``, ``rows``), as the files' footers tell."""
+        return count_rows({n: self.read(n) for n in LOADED_TABLES})
+
+    def report_changes(self, changes: DataFrame, load: dt.date) -> None:
+        """Keep how many rows a load added, replaced and kept; loading it again replaces the report."""
+        changes.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_changes.parquet/run_date={load}")
+
+    def changes(self) -> DataFrame:
+        """Per run date and table the rows that its last load added, replaced and kept."""
+        schema = "table_name string, rows_added long, rows_replaced long, rows_kept long, run_date date"
+        kept = self.spark.read.schema(schema).parquet(f"{self.root}/_changes.parquet")
+        return kept.select("run_date", "table_name", "rows_added", "rows_replaced", "rows_kept")
+
     # ---------------------------------------------------------------- run log
 
     def log(self, run_date: dt.date | str, step: str, arrived: str | None = None) -> None:
@@ -173,6 +244,12 @@ class Warehouse:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
 
 
+def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table: ``table_name`` and ``rows``."""
+    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def copy_warehouse(spark: SparkSession, source: str, root: str, names=None) -> Warehouse:
     """A new warehouse at ``root`` holding the tables found in ``source``, in the warehouse layout."""
     wh = Warehouse(spark, root)

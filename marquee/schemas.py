@@ -30,6 +30,8 @@ class TableSpec:
     required: tuple[str, ...] = ()
     lengths: dict[str, int] = field(default_factory=dict)
     partition_by: str | None = None
+    #: Stored in buckets of movies, so that changing some movies rewrites only their buckets.
+    bucketed: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -118,6 +120,7 @@ TABLES: dict[str, TableSpec] = {
             "genre",
             (("movie_id", LONG), ("genre_id", LONG)),
             key=("movie_id", "genre_id"),
+            bucketed=True,
         ),
         TableSpec(
             "production_company",
@@ -165,6 +168,7 @@ TABLES: dict[str, TableSpec] = {
             ),
             key=("movie_id", "review_id"),
             lengths={"review_id": 25, "author": 50, "url": 75},
+            bucketed=True,
         ),
         TableSpec(
             "monthly_country_movie_count",
