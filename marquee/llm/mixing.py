@@ -91,7 +91,10 @@ def source_schedule(sources: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix(rows: DataFrame, sources: DataFrame, seed: int, most: int, block_words: int) -> DataFrame:
-    """The mix as parts of documents: ``slot``, ``row``, ``first_word`` and ``n_words`` within the document."""
+    """The mix as parts of documents: ``slot``, ``row``, ``first_word`` and ``n_words`` within the document.
+
+    ``whole`` marks the first part of each copy of a document of which the mix takes at least half.
+    """
     chunks = max(1, rows.count() // CHUNK_ROWS)
     shuffled = rows.withColumn("place", F.xxhash64("doc_id", F.lit(seed))).withColumn("chunk", F.expr(f"pmod(place, {chunks})"))
     placed = running_sum(shuffled, "source_key", "chunk", ["place", "doc_id", "size", "row"], "size", "start")
@@ -104,7 +107,11 @@ def mix(rows: DataFrame, sources: DataFrame, seed: int, most: int, block_words:
     first = F.greatest(F.col("begin"), F.col("block") * block_words)
     last = F.least(F.col("end"), (F.col("block") + 1) * block_words)
     return parts.join(source_schedule(sources, block_words), ["source_key", "block"]).select(
-        "slot", "row", (first - F.col("begin")).alias("first_word"), (last - first).alias("n_words")
+        "slot",
+        "row",
+        (first - F.col("begin")).alias("first_word"),
+        (last - first).alias("n_words"),
+        ((first == F.col("begin")) & ((F.col("end") - F.col("begin")) * 2 >= F.col("size"))).alias("whole"),
     )
 
 
@@ -121,8 +128,8 @@ def mix_sources(
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``. The first result has the parts of documents in the
     order of ``slot`` (see ``mix``). The second has one row per input row: ``row``, ``doc_id``,
-    ``size`` in words, ``source_size``, ``target`` and ``taken``, the words that the mix takes with
-    repeats counted. A null source is a source of its own; a null or blank text has no words and is never
+    ``size`` in words, ``source_size``, ``target``, ``taken``, the words that the mix takes with
+    repeats counted, and ``first_slot``, where the schedule first takes it (null if never). A null source is a source of its own; a null or blank text has no words and is never
     taken. ``row`` names a column that tells rows apart; by default they are numbered. The order of documents depends only on ``seed``, ids and sizes, so reruns agree.
     """
     rows = staged(
@@ -137,22 +144,22 @@ def mix_sources(
     )
     sources = staged(source_targets(rows, weights, share, most), "source-targets")
     parts = staged(mix(rows, sources, seed, most, block_words), "mix-parts")
-    taken = parts.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    taken = parts.groupBy("row").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     sizes = join_groups(rows.drop("source"), sources, "source_key", "n_docs")
     return parts, sizes.join(taken, "row", "left").select(
-        "row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The documents that the mix takes, whole and as often as it takes them, with their columns unchanged.
+    """The documents that the mix takes, whole and as often as it takes them, with their columns unchanged, in the schedule's order.
 
-    A document that the end of a source's target cuts is kept if at least half of it is taken.
+    Each copy stands at the slot that takes its first word, so written to files, every stretch of a file holds the sources
+    nearly in proportion to their targets. A document that the end of a source's target cuts is kept if at least half of it is taken.
     """
     row = fresh_name(docs, "row")
     keyed = with_row_key(docs, row)
-    _, taken = mix_sources(keyed, row=row, **settings)
-    copies = fresh_name(keyed, "copies")
-    counted = taken.where("size > 0").select(F.col("row").alias(row), F.round(F.col("taken") / F.col("size")).cast("int").alias(copies)).where(F.col(copies) > 0)
-    repeated = keyed.join(counted, row).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
-    return repeated.select(*docs.columns)
+    parts, _ = mix_sources(keyed, row=row, **settings)
+    slot, tie = fresh_name(keyed, "slot"), fresh_name(keyed, "tie")
+    copies = parts.where("whole").select(F.col("row").alias(row), F.col("slot").alias(slot), F.xxhash64("row").alias(tie))
+    return keyed.join(copies, row).repartitionByRange(slot, tie).sortWithinPartitions(slot, tie).select(*docs.columns)

@@ -81,7 +81,7 @@ def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def mix_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
     _, taken = mixing.mix_sources(_table(spark, folder, "documents"))
-    return taken.select("doc_id", "size", "source_size", "target", "taken")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
