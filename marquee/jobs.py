@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators import catalogue, checks, diffs, flatten, history, landing_checks, maintain, people, questions, relational
+from marquee.operators import catalogue, checks, diffs, erasure, flatten, history, landing_checks, maintain, people, questions, relational
 from marquee.plans import daily
+from marquee.plans.recent_counts import RecentCounts
 from marquee.plans.warehouse import Warehouse, copy_warehouse
 from marquee.schemas import CHECKED_TABLES, TABLES, WAREHOUSE_TABLES
 from marquee.session import new_run_dir, shared_dir, staged
@@ -389,6 +390,17 @@ def genre_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return history.genre_share_by_month(*_t(spark, folder, "now_playing", "tracked_country_list", "genre", "genre_type"))
 
 
+def rolling_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct movies listed in the last 7, 28 and 365 days per tracked country and date, stored and read back."""
+    counts = RecentCounts(spark, new_run_dir(spark, "recent-counts"))
+    counts.build(*_t(spark, folder, "now_playing", "tracked_country_list"))
+    return counts.read()
+
+
+def listing_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return history.listing_survival(*_t(spark, folder, "now_playing", "tracked_country_list"))
+
+
 def approx_monthly_movie_count(spark: SparkSession, folder: str) -> DataFrame:
     return history.approx_monthly_movie_count(*_t(spark, folder, "now_playing", "tracked_country_list"))
 
@@ -434,6 +446,10 @@ def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     return people.collaboration_components(*_t(spark, folder, "movie_cast", "crew"))
 
 
+def degrees_of_separation(spark: SparkSession, folder: str, person_id: int | None = None) -> DataFrame:
+    return people.degrees_of_separation(*_t(spark, folder, "movie_cast", "crew"), person_id=person_id)
+
+
 # ---------------------------------------------------------- landing and refresh reports
 
 
@@ -441,6 +457,10 @@ def landing_report(spark: SparkSession, folder: str) -> DataFrame:
     return diffs.landing_report(read_table(spark, folder, "landed_responses"))
 
 
+def requests_to_retry(spark: SparkSession, folder: str) -> DataFrame:
+    return diffs.requests_to_retry(read_table(spark, folder, "landed_responses"))
+
+
 def genre_type_changes(spark: SparkSession, folder: str) -> DataFrame:
     return diffs.genre_type_changes(*_t(spark, folder, "genre_type", "landed_responses"))
 
@@ -453,6 +473,18 @@ def listing_diff(spark: SparkSession, folder: str) -> DataFrame:
     return diffs.listing_diff(*_t(spark, folder, "now_playing", "landed_responses", "tracked_country_list"))
 
 
+def erase_review_author(spark: SparkSession, folder: str, author: str = "reelwatcher_dorn", target: str | None = None) -> DataFrame:
+    """Stored reviews and landed responses written to ``target`` (default: a new folder) without an author's reviews; what was erased.
+
+    ``target`` must not hold these tables yet. Responses parsed into a store before hold the reviews too; take in the rewritten ones anew.
+    """
+    reviews, landed = _t(spark, folder, "reviews", "landed_responses")
+    target = target or new_run_dir(spark, "without-author")
+    erasure.without_author(reviews, author).write.parquet(table_path(target, "reviews"))
+    erasure.landed_without_author(landed, author).write.parquet(table_path(target, "landed_responses"))
+    return erasure.reviews_of(reviews, landed, author)
+
+
 # ---------------------------------------------------------- delimited files
 
 
@@ -654,3 +686,9 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_popularity(spark: SparkSession, folder: str, cutoff: str = "2021-05-24") -> DataFrame:
     """Popularity a week after ``cutoff`` of every movie playing then, per tracked country."""
     return catalogue.forecast_popularity(*_t(spark, folder, "now_playing", "tracked_country_list"), cutoff)
+
+
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Which movies hold a word in title, tagline or overview, and how much it counts for each."""
+    movie = read_table(spark, folder, "movie")
+    return catalogue.search_index(staged(catalogue.movie_terms(movie), "movie-terms"), movie)

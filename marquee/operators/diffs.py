@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import flatten
+from marquee.schemas import ENDPOINTS, REQUEST_KEY
 from marquee.sources import responses
 from marquee.sources.responses import ACCEPTED_CTE
 
@@ -158,3 +159,58 @@ select coalesce(f.movie_id, s.movie_id) as movie_id, coalesce(f.review_id, s.rev
 from fetched_ids f full join stored_ids s on s.movie_id = f.movie_id and s.review_id = f.review_id
 where f.movie_id is null or s.movie_id is null
 """
+
+
+def requests_to_retry(landed: DataFrame) -> DataFrame:
+    """The requests to make again, because no usable response arrived or their page never landed.
+
+    Listings and reviews have as many pages as any accepted page of theirs tells. Each expected page is added as a request without
+    attempts, so that one aggregation per request finds both kinds of gaps. What can be fetched at any time (all but listings)
+    needs no retry once a later run date got it.
+    """
+    every = landed if responses.is_parsed(landed) else responses.parsed(landed)
+    rows = every.filter(F.col("endpoint").isin(*ENDPOINTS)).withColumn("accepted", F.col("reason").isNull())
+    of_all_pages = [c for c in REQUEST_KEY if c != "page"]
+    paged = rows.filter(F.col("accepted") & F.col("endpoint").isin("now_playing", "reviews"))
+    pages = paged.groupBy(*of_all_pages).agg(F.max(F.coalesce("doc_now_playing.total_pages", "doc_reviews.total_pages")).alias("pages"))
+    expected = pages.filter("pages >= 1").select(*of_all_pages, F.explode(F.sequence(F.lit(1), F.col("pages").cast("int"))).alias("page"))
+
+    newest = F.struct("fetched_at", "response_id", "http_status")
+    attempts = rows.select(*REQUEST_KEY, F.lit(1).alias("attempt"), "accepted", newest.alias("newest"))
+    none = expected.select(*REQUEST_KEY, F.lit(0).alias("attempt"), F.lit(False).alias("accepted"), F.lit(None).alias("newest"))
+    asked = attempts.unionByName(none).groupBy(*REQUEST_KEY)
+    open_ones = asked.agg(F.sum("attempt").alias("attempts"), F.max("accepted").alias("accepted"), F.max("newest")["http_status"].alias("last_status"))
+
+    answered = rows.filter(F.col("accepted") & (F.col("endpoint") != "now_playing"))
+    answered = answered.groupBy(F.col("endpoint").alias("of"), F.col("movie_id").alias("id")).agg(F.max("run_date").alias("answered"))
+    later = (F.col("endpoint") == F.col("of")) & F.col("movie_id").eqNullSafe(F.col("id")) & (F.col("answered") > F.col("run_date"))
+    return open_ones.filter(~F.col("accepted")).join(answered, later, "left_anti").select(*REQUEST_KEY, "attempts", "last_status")
+
+
+REQUESTS_TO_RETRY_SQL = ACCEPTED_CTE + """,
+pages as (
+  select batch_id, endpoint, run_date, region, movie_id, max(try_cast(json_extract_string(body, '$.total_pages') as int)) as pages
+  from accepted_responses where endpoint in ('now_playing', 'reviews') group by all
+),
+asked as (
+  select batch_id, endpoint, run_date, region, movie_id, page, count(*) as attempts,
+         arg_max(http_status, (fetched_at, response_id)) as last_status,
+         bool_or(response_id in (select response_id from accepted_responses)) as accepted
+  from landed_responses where endpoint in ('genres', 'now_playing', 'details', 'credits', 'reviews') group by all
+),
+missing as (
+  select * from (select batch_id, endpoint, run_date, region, movie_id, unnest(generate_series(1, pages))::int as page from pages) p
+  where not exists (
+    select 1 from asked a where a.batch_id = p.batch_id and a.endpoint = p.endpoint and a.run_date = p.run_date
+      and a.region is not distinct from p.region and a.movie_id is not distinct from p.movie_id and a.page = p.page)
+),
+gaps as (
+  select batch_id, endpoint, run_date, region, movie_id, page, attempts, last_status from asked where not accepted
+  union all
+  select batch_id, endpoint, run_date, region, movie_id, page, 0, null from missing
+)
+select * from gaps g
+where endpoint = 'now_playing' or not exists (
+  select 1 from accepted_responses a
+  where a.endpoint = g.endpoint and a.movie_id is not distinct from g.movie_id and a.run_date > g.run_date)
+"""

@@ -545,3 +545,48 @@ select f.movie_id, f.country_code, r.release_date, f.first_listed,
        (f.first_listed - r.release_date)::int as lag_days
 from first f join release r using (movie_id)
 """
+
+
+def listing_survival(now_playing: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Per tracked country, the share of movies still playing after each number of days (the Kaplan-Meier estimate).
+
+    A movie's stay runs from its first to its last date. Stays that reach the country's latest date are unfinished: they count as
+    playing up to their length, and not as ended. Those that begin on its earliest date are left out, as they may have begun before.
+    After one aggregation per movie, everything is as small as the number of different lengths.
+    """
+    listed = tracked_listings(now_playing.select("movie_id", "country_id", "now_playing_date"), tracked)
+    stays = listed.groupBy("country_code", "movie_id").agg(F.min("now_playing_date").alias("first"), F.max("now_playing_date").alias("last"))
+    history = listed.groupBy("country_code").agg(F.min("now_playing_date").alias("earliest"), F.max("now_playing_date").alias("latest"))
+    lengths = (
+        stays.join(history, "country_code")
+        .filter(F.col("first") > F.col("earliest"))
+        .groupBy("country_code", (F.date_diff("last", "first") + 1).alias("day"))
+        .agg(F.count("*").alias("stays"), F.count_if(F.col("last") < F.col("latest")).alias("ended"))
+    )
+    by_length = Window.partitionBy("country_code").orderBy("day")
+    at_risk = F.sum("stays").over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    ends = lengths.withColumn("at_risk", at_risk).filter("ended > 0")
+    still_playing = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_length.rowsBetween(Window.unboundedPreceding, 0))
+    return ends.select("country_code", "day", "at_risk", "ended", still_playing.alias("still_playing"))
+
+
+LISTING_SURVIVAL_SQL = """
+with listed as (
+  select t.country_code, n.movie_id, n.now_playing_date as day
+  from now_playing n join tracked_country_list t on t.country_id = n.country_id
+),
+history as (select country_code, min(day) as earliest, max(day) as latest from listed group by 1),
+stays as (select country_code, movie_id, min(day) as first, max(day) as last from listed group by 1, 2),
+judged as (
+  select country_code, (last - first + 1)::int as length, last < latest as finished
+  from stays join history using (country_code) where first > earliest
+),
+ends as (select country_code, length as day, count(*) as ended from judged where finished group by 1, 2),
+risk as (
+  select e.country_code, e.day, count(*) as at_risk, any_value(e.ended) as ended
+  from ends e join judged j on j.country_code = e.country_code and j.length >= e.day group by 1, 2
+)
+select country_code, day, at_risk, ended,
+       product(1 - ended / at_risk) over (partition by country_code order by day) as still_playing
+from risk
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.components import connected_components
 from marquee.operators.common import directing_credits, tracked_listings, with_details
+from marquee.session import staged
 
 
 def director_movie_counts(crew: DataFrame, movie: DataFrame) -> DataFrame:
@@ -174,3 +175,31 @@ def collaboration_components(movie_cast: DataFrame, crew: DataFrame) -> DataFram
     people = nodes.where("node >= 0")
     sizes = people.groupBy("component").agg(F.min("node").alias("component_id"), F.count(F.lit(1)).alias("size"))
     return people.join(sizes, "component").select(F.col("node").alias("person_id"), "component_id", "size")
+
+
+def degrees_of_separation(movie_cast: DataFrame, crew: DataFrame, person_id: int | None = None) -> DataFrame:
+    """How many shared movies lie between one person and everyone they can be linked to, and through whom the shortest way leads.
+
+    Without ``person_id``, the start is the person credited on the most movies (then the smallest id). The search widens by one movie a round. Each
+    movie first picks the smallest id among the people reached last, so a round costs the credits of its movies, never pairs of people.
+    Each round is stored; there are as many as the largest distance.
+    """
+    credits = movie_cast.select("person_id", "movie_id").unionByName(crew.select("person_id", "movie_id")).dropna().distinct()
+    credits = staged(credits, "credits")
+    if person_id is None:
+        busiest = credits.groupBy("person_id").agg(F.count("*").alias("movies")).orderBy(F.desc("movies"), "person_id").select("person_id").limit(1)
+    else:
+        busiest = credits.filter(F.col("person_id") == person_id).select("person_id").limit(1)
+    nobody, distance = F.lit(None).cast("long"), 0
+    latest = staged(busiest.select("person_id", F.lit(0).alias("distance"), nobody.alias("via_person_id"), nobody.alias("via_movie_id")), "reached")
+    reached = latest
+    while not latest.isEmpty():
+        distance += 1
+        movies = credits.join(latest.select("person_id"), "person_id").groupBy("movie_id").agg(F.min("person_id").alias("via_person_id"))
+        linked = credits.join(movies, "movie_id").join(reached.select("person_id"), "person_id", "left_anti")
+        way = F.min(F.struct("via_person_id", "movie_id"))
+        nearest = linked.groupBy("person_id").agg(way.alias("way"))
+        latest = nearest.select("person_id", F.lit(distance).alias("distance"), "way.via_person_id", F.col("way.movie_id").alias("via_movie_id"))
+        latest = staged(latest, "reached")
+        reached = reached.unionByName(latest)
+    return reached

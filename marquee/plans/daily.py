@@ -8,7 +8,8 @@ consistent:
 1. on the first of a month, store the previous month's rollup (it reads only
    stored history, so it does not wait for this day's listings);
 2. stop if any tracked country's listing is incomplete (history stays as is);
-3. replace the run date's partition of the listing history;
+3. replace the run date's partition of the listing history, and correct the
+   recent movie counts, if the warehouse keeps them (``RecentCounts``);
 4. replace the genre sets of the listed movies (their buckets staged, then swapped in);
 5. reload the genre names from the latest genre list;
 6. write the ids of the movies to add (details and credits both arrived) —
@@ -39,6 +40,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import as_date
 from marquee.operators import checks, flatten, landing_checks, maintain
+from marquee.plans.recent_counts import RecentCounts
 from marquee.plans.warehouse import BEGIN, SET_UP, Warehouse, count_rows
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources import responses
@@ -219,6 +221,9 @@ def daily_load(
             pages.unpersist()
         if month_closed:
             store_month(wh, next_month)
+        counts = RecentCounts(spark, wh.root)
+        if counts.exists():
+            counts.correct(wh.read("now_playing"), tracked, run_date)
 
     def new_movies() -> None:
         _step(wh, run_date, "added_ids", done, added_ids)

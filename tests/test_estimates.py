@@ -125,3 +125,35 @@ def test_popularity_trend_by_genre_matches_brute_force(spark, odd_dir, small_dir
             else:
                 want = avg[(ym, c, g)] - avg[max(earlier)]
                 assert abs(r.avg_change - want) <= 1e-9 * max(1.0, abs(want)), (r, want)
+
+
+def _distances_brute(folder, start):
+    credits = duckdb.sql(
+        f"""select distinct person_id, movie_id from (
+              select person_id, movie_id from '{folder}/movie_cast.parquet'
+              union all select person_id, movie_id from '{folder}/crew.parquet')
+            where person_id is not null and movie_id is not null"""
+    ).fetchall()
+    movies, people = defaultdict(set), defaultdict(set)
+    for p, m in credits:
+        movies[p].add(m)
+        people[m].add(p)
+    start = start or min(movies, key=lambda p: (-len(movies[p]), p))
+    found, latest = {start: (0, None, None)}, {start}
+    while latest:
+        ways = defaultdict(list)
+        for p in latest:
+            for m in movies[p]:
+                for q in people[m] - found.keys():
+                    ways[q].append((p, m))
+        distance = found[next(iter(latest))][0] + 1
+        latest = set(ways)
+        found |= {q: (distance, *min(w)) for q, w in ways.items()}
+    return found
+
+
+def test_degrees_of_separation_match_a_plain_search(spark, small_dir, odd_dir):
+    for folder, start in ((small_dir, None), (odd_dir, None)):
+        got = {r.person_id: tuple(r[1:]) for r in jobs.degrees_of_separation(spark, folder, start).collect()}
+        assert got == _distances_brute(folder, start)
+    assert jobs.degrees_of_separation(spark, small_dir, -5).isEmpty()

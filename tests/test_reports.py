@@ -1,7 +1,7 @@
 import pytest
 
 from marquee import jobs
-from marquee.operators import diffs, history, people
+from marquee.operators import catalogue, diffs, history, people, recent
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
@@ -26,6 +26,10 @@ CASES = [
     (jobs.genre_type_changes, diffs.GENRE_TYPE_CHANGES_SQL),
     (jobs.review_refresh_diff, diffs.REVIEW_REFRESH_DIFF_SQL),
     (jobs.listing_diff, diffs.LISTING_DIFF_SQL),
+    (jobs.requests_to_retry, diffs.REQUESTS_TO_RETRY_SQL),
+    (jobs.listing_survival, history.LISTING_SURVIVAL_SQL),
+    (jobs.rolling_movie_counts, recent.ROLLING_MOVIE_COUNTS_SQL),
+    (jobs.search_index, catalogue.SEARCH_INDEX_SQL),
 ]
 
 
