@@ -4,7 +4,7 @@ The daily load for a run date turns that day's landed responses into table
 changes, step by step, in an order that keeps every intermediate state
 consistent:
 
-0. report the rules that the day's rows break, or stop if asked to be strict;
+0. if asked to be strict, stop if the day's rows break a rule; otherwise these are reported beside the load;
 1. on the first of a month, store the previous month's rollup (it reads only
    stored history, so it does not wait for this day's listings);
 2. stop if any tracked country's listing is incomplete (history stays as is);
@@ -41,11 +41,15 @@ from pyspark.sql import functions as F
 from marquee.functions import as_date
 from marquee.operators import checks, flatten, landing_checks, maintain
 from marquee.plans.recent_counts import RecentCounts
-from marquee.plans.warehouse import BEGIN, SET_UP, Warehouse, count_rows
+from marquee.plans.warehouse import BEGIN, LOADED_TABLES, SET_UP, Warehouse, count_rows
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources import responses
 
 
+#: Entry of the row counts before a load for the rows it will replace in the listing history.
+REPLACED_LISTING = "replaced listing"
+
+
 class IncompleteListing(Exception):
     """A tracked country's listing for the run date did not fully arrive."""
 
@@ -126,26 +130,30 @@ def check_batch(wh: Warehouse, landed: DataFrame, run_date: dt.date, strict: boo
         checks.assert_no_rows(wh.broken_rules().filter(F.col("run_date") == as_date(run_date)), "the landed rows break rules")
 
 
+def rows_before(wh: Warehouse, run_date: dt.date) -> DataFrame:
+    """Rows of each loaded table, and in ``REPLACED_LISTING`` those of the run date's listing."""
+    return count_rows({n: wh.read(n) for n in LOADED_TABLES} | {REPLACED_LISTING: wh.read_partition("now_playing", run_date)})
+
+
 def report_changes(wh: Warehouse, run_date: dt.date, before: DataFrame, loaded: bool) -> None:
-    """Report what a load did to each table, from the rows stored ``before`` it and now.
+    """Report what a load did to each table, from the rows counted ``before`` it and now.
 
-    Rows written again unchanged count as replaced and as added. A load that stopped early changed nothing.
+    Rows written again unchanged count as replaced and as added. A load that stopped early changed nothing. Of the listing history
+    only the run date is counted again.
     """
-    if not loaded:
-        kept = before.select("table_name", F.lit(0).cast("long").alias("rows_added"), F.lit(0).cast("long").alias("rows_replaced"), F.col("rows").alias("rows_kept"))
-        wh.report_changes(kept, run_date)
-        return
-    listed = wh.read("now_playing").filter(F.col("now_playing_date") == as_date(run_date))
-    written = count_rows({"now_playing": listed, "genre": wh.staged_rows("genre"), "reviews": wh.staged_rows("reviews")})
-    counts = wh.row_counts().withColumnRenamed("rows", "after").join(before, "table_name").join(written.withColumnRenamed("rows", "written"), "table_name", "left")
-    # Other tables only grow.
-    added = F.coalesce("written", F.col("after") - F.col("rows"))
-    wh.report_changes(
-        counts.select(
-            "table_name", added.alias("rows_added"), (F.col("rows") + added - F.col("after")).alias("rows_replaced"), (F.col("after") - added).alias("rows_kept")
-        ),
-        run_date,
-    )
+    stored = {r.table_name: r.rows for r in before.collect()}
+    replaced_listing = stored.pop(REPLACED_LISTING)
+    added, after = dict.fromkeys(stored, 0), stored
+    if loaded:
+        written = count_rows({"now_playing": wh.read_partition("now_playing", run_date), "genre": wh.staged_rows("genre"), "reviews": wh.staged_rows("reviews")})
+        others = count_rows({n: wh.read(n) for n in LOADED_TABLES if n != "now_playing"})
+        changed = {r.table_name: r.rows for r in written.collect()}
+        after = {r.table_name: r.rows for r in others.collect()}
+        after["now_playing"] = stored["now_playing"] - replaced_listing + changed["now_playing"]
+        # Other tables only grow.
+        added = {n: changed.get(n, after[n] - stored[n]) for n in stored}
+    rows = [(n, added[n], stored[n] + added[n] - after[n], after[n] - added[n]) for n in stored]
+    wh.report_changes(wh.spark.createDataFrame(rows, "table_name string, rows_added long, rows_replaced long, rows_kept long"), run_date)
 
 
 def daily_load(
@@ -156,7 +164,7 @@ def daily_load(
     ``landed`` is every landed response; those of run dates after ``run_date`` are
     used only as far as later days are already loaded. Raises ``IncompleteListing``
     before changing any table when a tracked listing is incomplete. ``redo`` loads a
-    finished day again. Rules that the day's landed rows break are reported first, in
+    finished day again. Rules that the day's landed rows break are reported in
     ``wh.broken_rules()``; with ``strict`` they raise ``ConstraintViolation`` before any table changes.
     With ``catch_up``, reviews fetched on earlier run dates count too, as after a day that stopped; otherwise only
     those of ``run_date``. What the load changed is reported in ``wh.changes()``.
@@ -181,11 +189,15 @@ def daily_load(
     if run_date.day == 1:
         _step(wh, run_date, "monthly_close", done, lambda: store_month(wh, run_date))
 
+    def report_rules() -> None:
+        if not strict:
+            _step(wh, run_date, "check_batch", done, lambda: check_batch(wh, known, run_date, strict))
+
     counts_path = wh.work_path(run_date, "rows_before")
     before = spark.read.schema("table_name string, rows long")
 
     def count_before() -> None:
-        _step(wh, run_date, "count_rows", done, lambda: wh.row_counts().coalesce(1).write.mode("overwrite").parquet(counts_path))
+        _step(wh, run_date, "count_rows", done, lambda: rows_before(wh, run_date).coalesce(1).write.mode("overwrite").parquet(counts_path))
 
     added_path = wh.work_path(run_date, "added_movie_ids")
 
@@ -197,13 +209,13 @@ def daily_load(
     # check passes, so a stopped day computes them again when it is rerun.
     if "listing" not in done:
         pending = [] if "added_ids" in done else [added_ids]
-        report = [] if strict else [lambda: check_batch(wh, known, run_date, strict)]
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            early = [pool.submit(fn) for fn in [count_before, *pending, *report]]
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            early = [pool.submit(fn) for fn in [count_before, *pending]]
             incomplete = not maintain.incomplete_listings(known, tracked, run_date).isEmpty()
         for f in early:
             f.result()
         if incomplete:
+            report_rules()
             report_changes(wh, run_date, before.parquet(counts_path), loaded=False)
             raise IncompleteListing(str(run_date))
         if pending:
@@ -251,6 +263,7 @@ def daily_load(
         lambda: replace("genre_type", lambda: wh.stage("genre_type", maintain.reload_genre_types(wh.read("genre_type"), known_later))),
         new_movies,
         lambda: replace("reviews", lambda: wh.stage_movies("reviews", *fetched_reviews())),
+        report_rules,
     ]
     _run_all(branches)
     _step(wh, run_date, "report_changes", done, lambda: report_changes(wh, run_date, before.parquet(counts_path), loaded=True))

@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.schemas import TABLES, WAREHOUSE_TABLES
 from marquee.sources.tables import read_table, table_path
@@ -65,6 +66,20 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def read_partition(self, name: str, value) -> DataFrame:
+        """One partition of a table, without listing the others; no rows if it was never written."""
+        spec = TABLES[name]
+        own = [c for c in spec.column_names if c != spec.partition_by]
+        schema = StructType([f for f in spec.schema if f.name != spec.partition_by])
+        try:
+            rows = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{spec.partition_by}={value}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = self.spark.createDataFrame([], schema)
+        kept = F.lit(str(value)).cast(spec.schema[spec.partition_by].dataType).alias(spec.partition_by)
+        return rows.select(*own, kept).select(*spec.column_names)
+
     def tables(self, names=None) -> dict[str, DataFrame]:
         return {n: self.read(n) for n in (names or WAREHOUSE_TABLES)}
 
@@ -192,10 +207,6 @@ class Warehouse:
 
     # ---------------------------------------------------------------- what loads changed
 
-    def row_counts(self) -> DataFrame:
-        """Rows stored per loaded table (``table_name``, ``rows``), as the files' footers tell."""
-        return count_rows({n: self.read(n) for n in LOADED_TABLES})
-
     def report_changes(self, changes: DataFrame, load: dt.date) -> None:
         """Keep how many rows a load added, replaced and kept; loading it again replaces the report."""
         changes.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_changes.parquet/run_date={load}")
@@ -214,8 +225,8 @@ class Warehouse:
         ``arrived`` tells which responses the day had when its load began.
         """
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(now, arrived)], "finished_at timestamp_ntz, arrived string")
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self.log_path}/run_date={run_date}/step={step}")
+        entry = [F.lit(now).cast("timestamp_ntz").alias("finished_at"), F.lit(arrived).cast("string").alias("arrived")]
+        self.spark.range(1, numPartitions=1).select(*entry).write.mode("overwrite").parquet(f"{self.log_path}/run_date={run_date}/step={step}")
 
     def _valid_log(self) -> list[Row]:
         """Log entries since the last set-up (a handful of rows per loaded day)."""
@@ -245,7 +256,7 @@ class Warehouse:
 
 
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: ``table_name`` and ``rows``."""
+    """One row per table: ``table_name`` and ``rows``, as the files' footers tell."""
     counts = [df.agg(F.count("*").alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
 
