@@ -40,6 +40,16 @@ def test_awkward_text_survives(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_large_tables_are_read_by_several_tasks(spark):
+    df = spark.range(100, numPartitions=1).selectExpr("id as company_id", "id as movie_id", "'two\nlines' as name", "'GB' as origin_country")
+    df = df.select(*TABLES["production_company"].column_names)
+    path = new_run_dir(spark, "parts")
+    delimited.write_delimited(df, path, "|", rows_per_file=30)
+    back = delimited.read_delimited(spark, path, TABLES["production_company"].schema, "|")
+    assert len(back.inputFiles()) == 4
+    assert normalize(back.collect()) == normalize(df.collect())
+
+
 def test_malformed_line_fails(spark, tmp_path):
     # made-up file with a line that does not fit the schema
     p = tmp_path / "bad"
