@@ -108,8 +108,8 @@ def block_links(sets: list[np.ndarray], percent: int, queries: np.ndarray | None
 
     One row of the product at a time gives the overlaps of a set with all others. Rows may be skipped:
     distances (1 - similarity) obey the triangle inequality, so a set linked to an earlier one needs no
-    row of its own, as long as all sets within twice the distance of that one get theirs. With ``queries`` exactly those
-    sets get a row.
+    row of its own, as long as all sets within twice the distance of that one get theirs. With ``queries`` only those
+    sets get a row, so none is skipped because of a set that has others within twice the distance.
     """
     sizes = np.array([len(s) for s in sets])
     every = np.concatenate(sets)
@@ -127,8 +127,10 @@ def block_links(sets: list[np.ndarray], percent: int, queries: np.ndarray | None
         chosen[own] = 0
         either = sizes + sizes[k] - shared
         linked = 100 * shared >= percent * either
-        skipped |= linked
-        needed |= ~linked & (100 * shared >= (2 * percent - 100) * either)
+        within = ~linked & (100 * shared >= (2 * percent - 100) * either)
+        needed |= within
+        if queries is None or not (within & ~queries).any():
+            skipped |= linked
         if k == 0:
             first = linked
         others = np.flatnonzero(linked & (groups != groups[k]))

@@ -76,3 +76,10 @@ def test_odd_rows(spark):
     found = shingle_join.similar_documents(docs).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [(0, 0, 0), (0, 2, 2), (2, 2, 2), (2, 2, 2), (3, 0, 3)]
     assert shingle_join.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_a_link_between_a_query_and_another_set_is_found():
+    """The second query is linked to the first, and a set that is no query only to the second."""
+    sets = [np.arange(start, start + 100, dtype=np.uint64) for start in (0, 7, 14)]
+    a, b, _ = shingle_join.block_links(sets, 85, np.array([True, True, False]))
+    assert {frozenset(link) for link in zip(a.tolist(), b.tolist(), strict=True)} == {frozenset((0, 1)), frozenset((1, 2))}
