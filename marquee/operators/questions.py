@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import as_date, matches
-from marquee.operators.common import directing_credits, tracked_listings, with_details
+from marquee.operators.common import directing_credits, spread, tracked_listings, with_details
 
 
 def movies_playing(
@@ -103,7 +103,7 @@ def top_review_authors(
     if date is not None:
         listings = listings.filter(F.col("now_playing_date") == as_date(date))
     listed = (
-        with_details(tracked_listings(listings.select("movie_id", "country_id", "now_playing_date"), tracked, country), movie)
+        with_details(tracked_listings(spread(listings.select("movie_id", "country_id", "now_playing_date"), "movie_id"), tracked, country), movie)
         .select("movie_id", "country_code", "now_playing_date")
         .distinct()
     )
