@@ -29,7 +29,7 @@ def listings_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name, rows", [("genre_counts_all_days", 10), ("top_review_authors", 10), ("listing_summary", 40)])
+@pytest.mark.parametrize("name, rows", [("genre_counts_all_days", 10), ("top_review_authors", 10), ("listing_summary", 40), ("distinct_rows", 400)])
 def test_tasks_grow_in_number_with_the_listings(spark, listings_dir, monkeypatch, name, rows):
     monkeypatch.setattr(common, "TASK_ROWS", 20)
     found = getattr(jobs, name)(spark, listings_dir)
