@@ -82,6 +82,38 @@ def test_similar_movies_have_exact_scores_and_miss_little(spark, request, which,
     assert good >= (0.999 if partners == 100 else 0.95) * wanted > 0
 
 
+def shuffled_bytes(df):
+    """Bytes of all rows that a query moved between tasks."""
+    df.collect()
+    nodes, total = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            total += node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+            nodes += [node.children().apply(k) for k in range(node.children().size())]
+    return total
+
+
+def test_movies_of_a_busy_person_are_not_all_paired(spark):
+    """Half of 800 movies share a person, and each movie has 20 people of its own."""
+    own = spark.range(800).selectExpr("id AS movie_id", "explode(sequence(1, 20)) AS k").selectExpr("movie_id", "concat('p', movie_id, '-', k) AS trait", "1L AS holders")
+    busy = spark.range(400).selectExpr("id AS movie_id", "'p0' AS trait", "400L AS holders")
+    traits = own.unionByName(busy).withColumn("weight", F.log(800 / F.col("holders"))).cache()
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = catalogue.similar_movies(traits)
+        assert shuffled_bytes(found) < 4_000_000
+        assert found.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_forecasts_beat_standing_still(spark, data_root):
     """On days apart, some of them not looked at when the model was chosen."""
     folder = str(data_root / "sf0.1")
