@@ -17,6 +17,8 @@ HOT_KEYS = 1000
 #: ASCII blanks (space, tab to carriage return) as a regular expression class, and as bytes.
 BLANK_CLASS = r"[\x20\x09-\x0D]"
 BLANKS = b" \t\n\x0b\x0c\r"
+#: Bits that a filter of keys has for each key, and the most it has in all.
+KEY_BITS, MOST_BITS = 16, 1 << 28
 
 
 def fresh_name(df: DataFrame, wanted: str) -> str:
@@ -55,6 +57,22 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return spread.unionByName(rest)
 
 
+def likely_partners(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in the stored table ``few``, and a small share of the others, chosen where they are read.
+
+    Wide rows are filtered so before a join with few of them, which then shuffles only these. Each key in ``few``
+    sets one bit, chosen by its hash; rows whose bit isn't set are left out.
+    """
+    bits = min(KEY_BITS * few.count() + 1, MOST_BITS)
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    bucket, position = F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place)
+    filled = few.groupBy(bucket).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.substring("_bits", (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), position.bitwiseAND(7).cast("int")) == 1
+    likely = rows.withColumn("_bucket", bucket).join(F.broadcast(filled), "_bucket").where(is_set)
+    return likely.drop("_bucket", "_bits")
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what Python makes of a batch stays small."""
     for batch in batches:

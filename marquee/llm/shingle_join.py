@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import BLANKS, fresh_name, join_groups, with_row_key
+from marquee.llm.common import BLANKS, fresh_name, join_groups, likely_partners, with_row_key
 from marquee.llm.word_hashes import hash_words, mixed, sequence_hashes, text_slices
 from marquee.operators.components import connected_components
 from marquee.session import staged
@@ -196,9 +196,9 @@ def set_links(docs: DataFrame, row: str, described_docs: DataFrame, width: int,
     firsts = groups.select(F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "near", "first.*")
     unit = F.struct("near", "block", F.lit(0).alias("part")).alias("unit")
     rest = placed.where("id != first.id").select("row", unit, "id", F.lit(1).alias("flag"))
-    units = rest.unionByName(firsts.select("row", unit, "id", F.lit(0).alias("flag")))
+    units = staged(rest.unionByName(firsts.select("row", unit, "id", F.lit(0).alias("flag"))), "places-in-blocks")
     texts = docs.select(F.col(row).alias("row"), "text")
-    links = staged(compared(texts.join(units, "row").drop("row"), percent, width), "similar-sets")
+    links = staged(compared(likely_partners(texts, units, "row").join(units, "row").drop("row"), percent, width), "similar-sets")
 
     # What isn't linked to the first document of a group of several blocks is compared with all blocks.
     several = placed.where("blocks > 1")
@@ -211,8 +211,8 @@ def set_links(docs: DataFrame, row: str, described_docs: DataFrame, width: int,
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = F.struct("near", "block", "part").alias("unit")
     others = several.select("id", "row", "near", "block").join(tiles, "near").withColumn("part", F.explode(F.sequence(F.lit(1), F.col("tiles"))))
-    cells = others.select("row", cell, "id", F.lit(1).alias("flag")).unionByName(asked.select("row", cell, "id", F.lit(2).alias("flag")))
-    further = staged(compared(texts.join(cells, "row").drop("row"), percent, width), "further-similar-sets")
+    cells = staged(others.select("row", cell, "id", F.lit(1).alias("flag")).unionByName(asked.select("row", cell, "id", F.lit(2).alias("flag"))), "places-in-tiles")
+    further = staged(compared(likely_partners(texts, cells, "row").join(cells, "row").drop("row"), percent, width), "further-similar-sets")
     return links.unionByName(further).where("b IS NOT NULL AND a != b")
 
 

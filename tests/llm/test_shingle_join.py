@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from marquee.llm import shingle_join
+from marquee.llm import common, shingle_join
 
 
 def expected(docs, width=4, percent=85):
@@ -83,3 +83,12 @@ def test_a_link_between_a_query_and_another_set_is_found():
     sets = [np.arange(start, start + 100, dtype=np.uint64) for start in (0, 7, 14)]
     a, b, _ = shingle_join.block_links(sets, 85, np.array([True, True, False]))
     assert {frozenset(link) for link in zip(a.tolist(), b.tolist(), strict=True)} == {frozenset((0, 1)), frozenset((1, 2))}
+
+
+def test_texts_without_a_partner_are_left_out_before_a_join(spark):
+    docs = spark.range(20000).selectExpr("struct(id) AS row", "id AS doc_id")
+    few = spark.range(0, 20000, 100).selectExpr("struct(id) AS row", "explode(array(1, 2)) AS place")
+    found = {r.doc_id for r in common.likely_partners(docs, few, "row").collect()}
+    assert found >= set(range(0, 20000, 100))
+    assert len(found) < 3000
+    assert common.likely_partners(docs, few.limit(0), "row").isEmpty()
