@@ -12,7 +12,7 @@ from marquee.session import new_run_dir
 from marquee.sources import responses
 from marquee.sources.tables import read_table
 from tests.oracle import normalize
-from tests.test_late_days import FIRST, LANDED, SECOND, _landed, _listing, _warehouse
+from tests.test_late_days import FIRST, LANDED, LATE, SECOND, _landed, _listing, _reviews, _warehouse
 
 THIRD = dt.date(2021, 6, 2)
 
@@ -100,3 +100,18 @@ def test_reloading_an_incomplete_day_fails(spark):
     with pytest.raises(daily.IncompleteListing):
         daily.daily_load(wh, landed, FIRST, redo=True)
     assert wh.read("now_playing").isEmpty()
+
+
+def test_reloading_a_day_leaves_reviews_of_later_days(spark):
+    # Without movie 20, whose reviews were fetched on the first day only.
+    landed = _landed(spark, [*(r for r in LANDED if r[4] != 20), LATE])
+    wh, _ = _warehouse(spark, landed)
+    daily.load_days(wh, landed, [FIRST, SECOND])
+    files, rows = set(wh.read("reviews").inputFiles()), normalize(wh.read("reviews").collect())
+    daily.daily_load(wh, landed, FIRST, redo=True)
+    assert set(wh.read("reviews").inputFiles()) == files and normalize(wh.read("reviews").collect()) == rows
+
+    # A made-up review of the second day that landed since is still stored.
+    corrected = landed.union(_landed(spark, [(31, SECOND, "reviews", None, 10, 1, _reviews("corrected text"))]))
+    daily.daily_load(wh, corrected, FIRST, redo=True)
+    assert [r.review_text for r in wh.read("reviews").collect()] == ["corrected text"]

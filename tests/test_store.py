@@ -38,6 +38,21 @@ def test_only_new_files_are_taken_in(spark):
     assert normalize(responses.current(again.read(), "details").collect()) == normalize(responses.current(raw, "details").collect())
 
 
+def test_many_tasks_parse_a_large_endpoint(spark):
+    landed, store = new_run_dir(spark, "landed"), ResponseStore(spark, new_run_dir(spark, "store"))
+    _rows(spark, [(k, k, 1, 200, DETAILS) for k in range(500)]).write.parquet(landed)
+    settings = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        store.take_in(landed)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(store.read().inputFiles()) > 20
+
+
 def test_a_day_is_read_from_its_own_folders(spark, small_dir):
     stored = jobs._parsed_responses(spark, small_dir)
     day = responses.current(stored.filter("run_date = DATE '2021-05-30'"), "now_playing")
