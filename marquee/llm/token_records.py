@@ -20,7 +20,6 @@ records in any order without scanning the shards.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from array import array
@@ -30,22 +29,24 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import file_system, slices
+from marquee.llm.common import BLANKS, file_system, slices
 
 INDEX = "shard int, offset long, length long, doc_id long, n_tokens long"
 RECORDS = "shard int, offset long, doc_id long, n_tokens long, ids binary"
 #: White space as the tokenizer sees it; Python also counts the separators U+001C to U+001F.
-SPACE, SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-#: No token spans the place where white space follows another character, or where one of these
-#: marks follows a Latin letter or digit. So the pieces between such places are encoded on
-#: their own, each distinct one once.
-PIECES = re.compile(f"{SPACE}*(?:[0-9A-Za-zÀ-ÖØ-öø-ɏ]+(?=[,.;:!?|*#$%&])|{SOLID}+)|{SPACE}+")
+SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"]
+#: Latin letters and digits, and marks that never share a token with one before them.
+LATIN = [c for c in map(chr, range(0x250)) if c.isalnum() and (c.isascii() or c >= "À")]
+MARKS = b",.;:!?|*#$%&"
 #: Distinct pieces whose ids a task remembers at a time; it bounds memory, not results.
 REMEMBERED = 600_000
+#: Bytes of text that are cut and looked up together; it bounds memory, not results.
+TOGETHER = 4 << 20
 HEAD, CHECK, ID = "<Q", "<I", "<BqB"
 
 
@@ -77,6 +78,39 @@ def read_frame(stream) -> bytes | None:
     return body[:size]
 
 
+def ends_with(characters: list[str]) -> np.ndarray:
+    """Whether text may end with one of these characters, by its last two bytes in UTF-8."""
+    found = np.zeros((256, 256), bool)
+    for code in map(str.encode, characters):
+        found[code[-2] if len(code) > 1 else slice(None), code[-1]] = True
+    return found
+
+
+#: Bytes before which a text may be cut: 1 for white space, 2 for marks. CUTS tells, by this
+#: number and the two bytes before, whether it is.
+KINDS = np.zeros(256, np.uint8)
+KINDS[list(BLANKS)], KINDS[list(MARKS)] = 1, 2
+CUTS = np.stack([np.zeros((256, 256), bool), ~ends_with(SPACES), ends_with(LATIN)])
+
+
+def cut_texts(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts in order, and the number of pieces before each text and after the last.
+
+    No token spans the place where white space follows another character, or where a mark
+    follows a Latin letter or digit. Texts are cut there, so each distinct piece can be
+    encoded on its own, once.
+    """
+    joined = b"".join((b"\0\0", *texts))
+    data, bounds = np.frombuffer(joined, np.uint8), np.cumsum([2, *map(len, texts)])
+    at = np.flatnonzero(KINDS[data])
+    starts = np.zeros(len(data) + 1, bool)
+    starts[at[CUTS[KINDS[data[at]], data[at - 2], data[at - 1]]]] = True
+    starts[bounds] = True
+    offsets = np.flatnonzero(starts)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+    return pieces.dictionary_encode(), np.searchsorted(offsets, bounds)
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, remembering the ids of repeated pieces."""
 
@@ -89,17 +123,21 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         #: Bytes of an id, and the array type of so wide unsigned numbers.
         self.width, self.kind = (2, "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else (4, "I")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, ``width`` bytes each."""
-        pieces, known = [PIECES.findall(text) for text in texts], self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        missing = list(set().union(*pieces).difference(known))
-        for piece, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-            known[piece] = array(self.kind, found.ids).tobytes()
-        return [b"".join(map(known.__getitem__, parts)) for parts in pieces]
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text in UTF-8, ``width`` bytes each."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        pieces, bounds = cut_texts(texts)
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, distinct))
+        new = [k for k, found in enumerate(ids) if found is None]
+        encoded = self.tokenizer.encode_batch_fast([distinct[k].decode() for k in new], add_special_tokens=False)
+        for k, found in zip(new, encoded, strict=True):
+            ids[k] = self.known[distinct[k]] = array(self.kind, found.ids).tobytes()
+        in_order = pa.array(ids, pa.large_binary()).take(pieces.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, in_order), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -124,13 +162,13 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_json: str, end_i
         store, root = file_system(folder)
         part = f"{root}/.{uuid4().hex}.part"
         out = None
-        for batch in slices(batches):
+        for batch in (part for b in batches for part in slices([b], 1 + TOGETHER * b.num_rows // (b.nbytes + 1))):
             if out is None:
                 encoder = piece_encoder(tokenizer_json)
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(part)
             rows = []
-            encoded = encoder.encode(batch["text"].to_pylist())
+            encoded = encoder.encode(batch["text"].cast(pa.binary()).to_pylist())
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 head = struct.pack(ID, doc_id is not None, doc_id or 0, encoder.width)
                 record = frame(head + ids + end_id.to_bytes(encoder.width, "little"))

@@ -26,6 +26,21 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[5]], SCHEMA)
 
 
+def test_each_distinct_piece_is_encoded_once():
+    pieces, bounds = token_records.cut_texts([b"To be, or not to be, or", b"", "été\u2003 or\u00a0 be".encode()])
+    assert pieces.to_pylist() == [b"To", b" be", b",", b" or", b" not", b" to", b" be", b",", b" or", "été\u2003 or\u00a0 be".encode()]
+    assert len(pieces.dictionary) == 7 and bounds.tolist() == [0, 9, 9, 10]
+
+
+def test_pieces_have_the_ids_of_whole_texts():
+    """Random mixtures of letters, marks and every kind of white space, made up for this test."""
+    encoder, rng = token_records.PieceEncoder((TOKENIZERS / "byte_bpe_50k.json").read_text()), random.Random(1)
+    parts = [*token_records.SPACES, *"abcZ019é×÷ɏɐ'’—,.;:!?|*#$%&\"()-_\x00\x1c\x1f一〇　ªЖ😀䀀", *[" "] * 12, "'s", "<|endoftext|>", " of"]
+    texts = ["".join(rng.choices(parts, k=k % 30)) for k in range(20_000)]
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert encoder.encode([text.encode() for text in texts]) == [np.array(found.ids, "<u2").tobytes() for found in whole]
+
+
 def test_token_records_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
