@@ -78,6 +78,12 @@ def read_frame(stream) -> bytes | None:
     return body[:size]
 
 
+def slices_by_size(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about so many bytes at most, or of one row."""
+    for batch in batches:
+        yield from slices([batch], 1 + size * batch.num_rows // (batch.nbytes + 1))
+
+
 def ends_with(characters: list[str]) -> np.ndarray:
     """Whether text may end with one of these characters, by its last two bytes in UTF-8."""
     found = np.zeros((256, 256), bool)
@@ -162,7 +168,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_json: str, end_i
         store, root = file_system(folder)
         part = f"{root}/.{uuid4().hex}.part"
         out = None
-        for batch in (part for b in batches for part in slices([b], 1 + TOGETHER * b.num_rows // (b.nbytes + 1))):
+        for batch in slices_by_size(batches, TOGETHER):
             if out is None:
                 encoder = piece_encoder(tokenizer_json)
                 store.create_dir(root, recursive=True)
